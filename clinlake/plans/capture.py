@@ -98,18 +98,26 @@ EVENT_COLUMNS = ["topic", "partition", "offset", "record_time", "db", "table_nam
                  "before_json", "after_json", "source_ts_ms"]
 
 
-def latest_images(events: DataFrame) -> DataFrame:
-    """For each (table_name, key_json) the record with the highest offset; keys whose
-    latest record is a delete or tombstone are absent.
+def latest_changes(events: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """For each key the change with the highest offset: keys, offset, op, after_json, deleted.
 
-    ``max`` over a struct led by the offset is a partial aggregate, so each task
-    reduces its keys before the shuffle.
+    ``deleted`` is true for a delete or a tombstone.  ``max`` over a struct led
+    by the offset is a partial aggregate, so each task reduces its keys before
+    the shuffle and a hot key costs no more than a cold one.
     """
-    latest = events.groupBy("table_name", "key_json").agg(
-        F.max(F.struct("offset", "op", "after_json")).alias("_last"))
-    return latest.where(F.col("_last.op").isNotNull() & (F.col("_last.op") != "d")).select(
-        "table_name", "key_json", F.col("_last.after_json").alias("after_json"),
-        F.col("_last.offset").alias("offset"))
+    keys = keys or ["table_name", "key_json"]
+    latest = events.groupBy(*keys).agg(F.max(F.struct("offset", "op", "after_json")).alias("_last"))
+    return latest.select(
+        *keys, F.col("_last.offset").alias("offset"), F.col("_last.op").alias("op"),
+        F.col("_last.after_json").alias("after_json"),
+        (F.col("_last.op").isNull() | (F.col("_last.op") == "d")).alias("deleted"))
+
+
+def latest_images(events: DataFrame) -> DataFrame:
+    """For each (table_name, key_json) the after image of the record with the highest
+    offset; keys whose latest record is a delete or tombstone are absent."""
+    return latest_changes(events).where(~F.col("deleted")).select(
+        "table_name", "key_json", "after_json", "offset")
 
 
 def utc_time(value: str | dt.datetime) -> dt.datetime:

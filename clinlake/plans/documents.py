@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.text import orderer_label, provider_label, to_json_utc, visit_label
 from clinlake.operators.nesting import attach_arrays, nest_json_array
 from clinlake.plans import dimensions as dim
+from clinlake.sources import versioned
 from clinlake.sources.tables import Tables
 
 DOCUMENT_COLUMNS = [
@@ -152,9 +153,10 @@ def encounter_wide(t: Tables) -> DataFrame:
     """
     visits, patients, staffing, orders = _parts(t)
     context = encounter_context(t.encounter, t.metadata_entry, visits, patients)
-    staff = staffing.withColumnRenamed("person_id", "provider_person_id").select(
-        "encounter_id", *[F.col(c).alias(f"staff_{c}") if c.startswith("provider") else F.col(c)
-                          for c in staffing.columns if c != "encounter_id"])
+    staff = staffing.select(
+        "encounter_id", "encounter_provider_uuid",
+        *[F.col(c).alias(f"staff_{c}") for c in staffing.columns
+          if c not in ("encounter_id", "encounter_provider_uuid")])
     order_rows = orders.select(
         "encounter_id", *[F.col(c).alias(f"order_{c}") if not c.startswith("order_") else F.col(c)
                           for c in orders.columns if c not in ("encounter_id",)])
@@ -238,6 +240,40 @@ def dropped_orders(t: Tables) -> DataFrame:
     return checked.select("order_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def merge_documents(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The document table after merging a fresh build into the stored one.
+
+    Exactly the fresh rows; a document equal to its stored version in every
+    column but build_date keeps the stored build_date.  Stored documents that
+    were not rebuilt disappear.  One left join on encounter_id.
+    """
+    if stored is None:
+        return fresh.select(*DOCUMENT_COLUMNS)
+    content = [c for c in DOCUMENT_COLUMNS if c not in ("encounter_id", "build_date")]
+    old = stored.select(F.col("encounter_id").alias("_stored_id"),
+                        *[F.col(c).alias(f"_stored_{c}") for c in content],
+                        F.col("build_date").alias("_stored_build_date"))
+    joined = fresh.join(old, fresh["encounter_id"] == old["_stored_id"], "left")
+    same = F.col("_stored_id").isNotNull()
+    for c in content:
+        same = same & F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
+    return joined.select(*[
+        F.when(same, F.col("_stored_build_date")).otherwise(F.col("build_date")).alias("build_date")
+        if c == "build_date" else F.col(c) for c in DOCUMENT_COLUMNS])
+
+
+def upsert_documents(fresh: DataFrame, table_path: str) -> DataFrame:
+    """Merge a fresh build into the versioned document table at ``table_path``.
+
+    The merged table is committed as one new version: readers see the old
+    table or the new one, never a mix.  Returns the committed table.
+    """
+    spark = fresh.sparkSession
+    merged = merge_documents(fresh, versioned.read_latest(spark, table_path))
+    version = versioned.commit(merged, table_path)
+    return spark.read.parquet(versioned.version_path(table_path, version))
+
+
 # Queries over an exported table folder -------------------------------------------------
 
 def encounter_documents_query(spark: SparkSession, root: str) -> DataFrame:

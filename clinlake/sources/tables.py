@@ -84,13 +84,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables under one folder: ``Tables(spark, root).encounter``."""
+    """Lazy access to the tables under one folder: ``Tables(spark, root).encounter``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``overrides`` replaces some tables by other DataFrames of the same shape,
+    for example tables brought up to date from change records.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in TABLE_SCHEMAS:
+        if name in ("spark", "root", "overrides") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.root, name)
+
+    def with_overrides(self, **frames: DataFrame) -> "Tables":
+        return Tables(self.spark, self.root, {**self.overrides, **frames})

@@ -58,12 +58,17 @@ def read_kafka(spark: SparkSession, servers: str, topic: str | None = None, patt
 
 
 def read_archive(spark: SparkSession, path: str, streaming: bool = False,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Records archived as Parquet with the record schema, as a table or as a file stream."""
-    if not streaming:
-        return spark.read.schema(RECORD_SCHEMA).parquet(path)
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if max_files_per_trigger:
+                 max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+    """Records archived as Parquet with the record schema, as a table or as a file stream.
+
+    ``path`` is a folder; ``file_glob`` keeps only the files whose names match
+    it (a file stream watches folders, not single files).
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.schema(RECORD_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
 
