@@ -273,3 +273,97 @@ def late_change_records_query(spark: SparkSession, root: str) -> DataFrame:
 
 def route_changes_query(spark: SparkSession, root: str) -> DataFrame:
     return route_records(_records(spark, root), ["clinicdb"])
+
+
+# Reference SQL (DuckDB over tables registered under their names) -------------------------
+
+DEDUPLICATE_RECORDS_SQL = 'SELECT DISTINCT ON (topic, partition, "offset") * FROM change_records'
+
+TOPIC_SUMMARY_SQL = """
+SELECT topic, partition, CAST(sum(n) AS BIGINT) AS rows, count(*) AS positions,
+       CAST(sum(t) AS BIGINT) AS tombstones, min("offset") AS min_offset, max("offset") AS max_offset,
+       min(mn) AS min_time, max(mx) AS max_time
+FROM (SELECT topic, partition, "offset", count(*) AS n, max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS t,
+             min(timestamp) AS mn, max(timestamp) AS mx
+      FROM change_records GROUP BY topic, partition, "offset") positions
+GROUP BY topic, partition
+"""
+
+LATE_CHANGE_RECORDS_SQL = """
+SELECT topic, partition, "offset", timestamp, prior - epoch_ms(timestamp) AS lateness_ms
+FROM (SELECT *, max(epoch_ms(timestamp)) OVER (
+                  PARTITION BY topic, partition ORDER BY "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM (SELECT DISTINCT topic, partition, "offset", timestamp FROM change_records) d) w
+WHERE prior - epoch_ms(timestamp) > 10000
+"""
+
+SCHEMA_HISTORY_SQL = """
+SELECT v->>'$.databaseName' AS database,
+       row_number() OVER (PARTITION BY v->>'$.databaseName' ORDER BY "offset") AS seq,
+       "offset", record_time, v->>'$.ddl' AS ddl
+FROM (SELECT decode(value) AS v, "offset", timestamp AS record_time
+      FROM (SELECT DISTINCT ON (partition, "offset") * FROM change_records WHERE topic = 'ehrsrv7') d
+      WHERE value IS NOT NULL AND json_valid(decode(value))
+        AND json_type(decode(value)) = 'OBJECT') parsed
+"""
+
+ROUTE_CHANGES_SQL = """
+SELECT topic, partition, "offset", split_part(topic, '.', 1) AS server, split_part(topic, '.', 2) AS database,
+       split_part(topic, '.', 3) AS table_name, decode(value) AS value
+FROM change_records
+WHERE len(string_split(topic, '.')) = 3 AND split_part(topic, '.', 2) IN ('clinicdb')
+"""
+
+# Valid envelopes of distinct table-topic records, with their parsed payload.
+_ENVELOPES_SQL = """
+SELECT *, CASE WHEN value IS NULL THEN NULL
+               WHEN NOT json_valid(decode(value)) OR json_type(decode(value)) <> 'OBJECT' THEN 'not_json'
+               WHEN json_type(json_extract(decode(value), '$.payload')) IS DISTINCT FROM 'OBJECT'
+                 THEN 'bad_envelope'
+               WHEN coalesce(json_extract_string(decode(value), '$.payload.op'), '') NOT IN ('c', 'u', 'd', 'r')
+                 THEN 'bad_envelope'
+               WHEN json_extract_string(decode(value), '$.payload.op') IN ('c', 'u', 'r')
+                    AND coalesce(json_type(json_extract(decode(value), '$.payload.after')), 'NULL') = 'NULL'
+                 THEN 'bad_envelope'
+               WHEN json_extract_string(decode(value), '$.payload.op') = 'd'
+                    AND coalesce(json_type(json_extract(decode(value), '$.payload.before')), 'NULL') = 'NULL'
+                 THEN 'bad_envelope'
+          END AS reason
+FROM (SELECT DISTINCT ON (topic, partition, "offset") * FROM change_records
+      WHERE len(string_split(topic, '.')) = 3) d
+"""
+
+CHANGE_RECORD_QUARANTINE_SQL = f"""
+SELECT topic, partition, "offset", reason FROM ({_ENVELOPES_SQL}) e WHERE reason IS NOT NULL
+"""
+
+CHANGE_EVENTS_DECODED_SQL = f"""
+SELECT topic, partition, "offset", timestamp AS record_time, split_part(topic, '.', 2) AS db,
+       split_part(topic, '.', 3) AS table_name,
+       json_extract_string(decode(value), '$.payload.op') AS op,
+       CASE WHEN json_type(json_extract(decode(value), '$.payload.before')) = 'OBJECT'
+            THEN CAST(json_extract(decode(value), '$.payload.before') AS VARCHAR) END AS before_json,
+       CASE WHEN json_type(json_extract(decode(value), '$.payload.after')) = 'OBJECT'
+            THEN CAST(json_extract(decode(value), '$.payload.after') AS VARCHAR) END AS after_json,
+       TRY_CAST(json_extract(decode(value), '$.payload.ts_ms') AS BIGINT) AS source_ts_ms
+FROM ({_ENVELOPES_SQL}) e WHERE reason IS NULL
+"""
+
+
+def latest_state_sql(as_of: str | None = None) -> str:
+    time_filter = f"WHERE record_time <= TIMESTAMPTZ '{as_of}+00'" if as_of else ""
+    return f"""
+SELECT table_name, key_json, after_json, "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, key_json ORDER BY "offset" DESC) AS rn
+  FROM (SELECT d.*, CAST(json_extract(decode(c.key), '$.payload') AS VARCHAR) AS key_json
+        FROM ({CHANGE_EVENTS_DECODED_SQL}) d
+        JOIN (SELECT DISTINCT ON (topic, partition, "offset") * FROM change_records) c
+          USING (topic, partition, "offset")
+        {time_filter}) events) ranked
+WHERE rn = 1 AND op IS NOT NULL AND op <> 'd'
+"""
+
+
+CURRENT_STATE_SQL = latest_state_sql()
+STATE_AS_OF_SQL = latest_state_sql("2024-01-01 00:00:00")

@@ -68,3 +68,11 @@ def records_from_position_query(spark: SparkSession, root: str, starting: str |
 
 def typed_observation_stream_query(spark: SparkSession, root: str) -> DataFrame:
     return typed_observation_changes(_records(spark, root), read_table(spark, root, "obs"))
+
+
+# Reference SQL (DuckDB over tables registered under their names) -------------------------
+
+TOPIC_RECORDS_RAW_SQL = r"SELECT * FROM change_records WHERE regexp_full_match(topic, 'ehrsrv7\.clinicdb\..*')"
+
+TOPIC_VALUES_AS_TEXT_SQL = (r"SELECT decode(value) AS value FROM change_records "
+                            r"WHERE regexp_full_match(topic, 'ehrsrv7\.clinicdb\..*')")

@@ -31,6 +31,8 @@ def norm(value):
         return None if math.isnan(value) else round(value, 9)
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(norm(v) for v in value.values())
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
     if hasattr(value, "asDict"):
