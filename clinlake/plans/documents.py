@@ -64,13 +64,19 @@ def order_element() -> Column:
     ))
 
 
+def _named(name: str, uuid: str) -> Column:
+    """``{name, uuid}``, or null (left out of the JSON) when both are missing."""
+    return F.when(F.col(name).isNotNull() | F.col(uuid).isNotNull(),
+                  F.struct(F.col(name).alias("name"), F.col(uuid).alias("uuid")))
+
+
 def visit_json() -> Column:
     return to_json_utc(F.struct(
         F.col("visit_uuid").alias("uuid"),
         F.col("date_started").alias("dateStarted"),
         F.col("date_stopped").alias("dateStopped"),
-        F.struct(F.col("visit_type_name").alias("name"), F.col("visit_type_uuid").alias("uuid")).alias("visitType"),
-        F.struct(F.col("visit_location_name").alias("name"), F.col("visit_location_uuid").alias("uuid")).alias("location"),
+        _named("visit_type_name", "visit_type_uuid").alias("visitType"),
+        _named("visit_location_name", "visit_location_uuid").alias("location"),
         visit_label("visit_type_name", "visit_location_name", "date_started").alias("display"),
     ))
 
