@@ -15,6 +15,7 @@ than a cold one; order-dependent work within a topic partition goes through
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampT
 from clinlake.functions.changes import (GENERIC_PAYLOAD, OPERATIONS, database_of, is_table_topic,
                                         key_payload, server_of, table_of, text)
 from clinlake.operators.sequence import max_before, number_rows
+from clinlake.session import shared_work_dir
 from clinlake.sources.tables import read_table
 from clinlake.sources.topics import RECORD_COLUMNS
 
@@ -79,9 +81,10 @@ def quarantined_records(records: DataFrame) -> DataFrame:
         *POSITION, F.col("_reason").alias("reason"))
 
 
-def decoded_events(records: DataFrame) -> DataFrame:
+def decoded_events(records: DataFrame, validated: DataFrame | None = None) -> DataFrame:
     """The generic change-event table: one row per valid distinct table-topic record."""
-    return validated_records(records).where(F.col("_reason").isNull()).select(
+    validated = validated_records(records) if validated is None else validated
+    return validated.where(F.col("_reason").isNull()).select(
         *POSITION,
         F.col("timestamp").alias("record_time"),
         database_of().alias("db"),
@@ -195,6 +198,40 @@ def write_routed(routed: DataFrame, path: str, mode: str = "append") -> None:
     routed.write.mode(mode).partitionBy("database", "table_name").parquet(path)
 
 
+ROUTED_COLUMNS = ["topic", "partition", "offset", "server", "database", "table_name", "value"]
+
+
+def read_routed(spark: SparkSession, path: str, database: str | None = None,
+                table: str | None = None) -> DataFrame:
+    """Routed records, optionally of one database and table (only that folder is listed and read)."""
+    reader = spark.read.option("basePath", path).schema(
+        "topic string, partition int, offset bigint, server string, value string, "
+        "database string, table_name string")
+    folder = path
+    if database:
+        folder += f"/database={database}"
+        if table:
+            folder += f"/table_name={table}"
+    return reader.parquet(folder).select(*ROUTED_COLUMNS)
+
+
+def write_validated(records: DataFrame, events_path: str, quarantine_path: str) -> None:
+    """Write decoded events (one folder per table) and quarantined records (with their raw value) apart.
+
+    The validated records are materialised once in the work folder so both
+    outputs come from the same single decoding pass.
+    """
+    validated = validated_records(records)
+    spark = records.sparkSession
+    staged = f"{shared_work_dir(spark)}/clinlake-jobs/staged-{uuid.uuid4().hex}"
+    validated.select(*RECORD_COLUMNS, "_reason", "_payload").write.parquet(staged)
+    staged_df = spark.read.parquet(staged)
+    decoded_events(records, validated=staged_df).write.partitionBy("table_name").parquet(events_path)
+    (staged_df.where(F.col("_reason").isNotNull())
+     .select(*POSITION, F.col("_reason").alias("reason"), "timestamp", F.col("value").cast("string").alias("value"))
+     .write.parquet(quarantine_path))
+
+
 def _image_value(field) -> Column:
     """A snapshot column as it appears in a change image: times as epoch ms, dates as epoch days."""
     col = F.col(field.name)
@@ -244,7 +281,10 @@ def change_events_decoded_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_record_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
-    return quarantined_records(_records(spark, root))
+    """Split the records into decoded events and quarantine folders; return the quarantine."""
+    path = f"{shared_work_dir(spark)}/clinlake-jobs/validated-{uuid.uuid4().hex}"
+    write_validated(_records(spark, root), f"{path}/events", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/quarantine").select(*POSITION, "reason")
 
 
 def current_state_query(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +312,10 @@ def late_change_records_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_changes_query(spark: SparkSession, root: str) -> DataFrame:
-    return route_records(_records(spark, root), ["clinicdb"])
+    """Route the records into one folder per table under the work folder and read them back."""
+    path = f"{shared_work_dir(spark)}/clinlake-jobs/routed-{uuid.uuid4().hex}"
+    write_routed(route_records(_records(spark, root), ["clinicdb"]), path)
+    return read_routed(spark, path)
 
 
 # Reference SQL (DuckDB over tables registered under their names) -------------------------

@@ -93,3 +93,13 @@ def patient_mirror_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def person_mirror_upsert(spark: SparkSession, root: str) -> DataFrame:
     return _mirror(spark, root, mirrors.PERSON_MIRROR)
+
+
+def topic_records_queryable(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS) -> DataFrame:
+    """Subscribe to the matching topics from the earliest record into a table queryable by name."""
+    work = job_folder(spark, "topic-records")
+    name = f"topic_records_{uuid.uuid4().hex[:8]}"
+    records = topic_records_raw(archived_stream(spark, root), pattern)
+    finish(relay.start_queryable_table(records, name, f"{work}/table", f"{work}/checkpoint",
+                                       available_now=True))
+    return spark.table(name)

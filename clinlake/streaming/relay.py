@@ -8,6 +8,7 @@ stop, restart and fall behind independently of the others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,10 +24,44 @@ def archive_frame(records: DataFrame) -> DataFrame:
                           F.col("value").cast("string").alias("value"))
 
 
+def start_queryable_table(records: DataFrame, name: str, path: str, checkpoint: str, text: bool = False,
+                          available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Keep records (or their values as text) queryable by ``name`` with ``spark.sql`` while the
+    stream runs.
+
+    Records go to Parquet files through the file sink, whose commit log makes
+    every query see whole micro-batches only; ``name`` is a view over the
+    folder, re-listed by each query, so it grows as the stream runs.  Nothing
+    is held in driver memory.
+    """
+    frame = values_as_text(require_stream(records)) if text else require_stream(records)
+    writer = frame.writeStream.outputMode("append").format("parquet").option("path", path)
+    query = checkpointed(writer, checkpoint, None, available_now, processing_time).start()
+    query.processAllAvailable()
+    register_file_view(frame.sparkSession, name, path, frame.schema)
+    return query
+
+
+def register_file_view(spark, name: str, path: str, schema) -> None:
+    """A view over a file-sink folder that each query re-lists (it is SQL text, not a plan).
+
+    Until the first micro-batch has committed files, the view is an empty
+    table with the right columns; call again to pick up the folder.
+    """
+    columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
+    try:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}`")
+    except AnalysisException:
+        spark.createDataFrame([], schema).createOrReplaceTempView(name)
+
+
 def start_memory_table(records: DataFrame, name: str, checkpoint: str | None = None,
                        text: bool = False, available_now: bool = False) -> StreamingQuery:
-    """Keep records (or their values as text) in a table that ``spark.sql`` can query by ``name``
-    while the stream runs."""
+    """Keep records (or their values as text) in an in-memory table ``name`` on the driver.
+
+    For inspecting small streams only: every row is collected to the driver.
+    ``start_queryable_table`` serves the same purpose at any volume.
+    """
     frame = values_as_text(require_stream(records)) if text else require_stream(records)
     writer = frame.writeStream.outputMode("append").format("memory").queryName(name)
     if checkpoint:
@@ -71,16 +106,18 @@ def start_fan_out(records: DataFrame, checkpoint_root: str, raw_table: str | Non
                   relay: dict | None = None, available_now: bool = False) -> dict[str, StreamingQuery]:
     """Feed one subscription into several independent outputs.
 
-    ``relay`` is ``{"servers": ..., "topic": ...}`` for a Kafka target or
+    The raw and text tables are queryable by name (their files live under
+    ``checkpoint_root/tables``).  ``relay`` is ``{"servers": ..., "topic": ...}`` for a Kafka target or
     ``{"path": ...}`` for files.  Returns the started queries by output name.
     """
     root = checkpoint_root.rstrip("/")
     queries = {}
     if raw_table:
-        queries["raw"] = start_memory_table(records, raw_table, f"{root}/raw", available_now=available_now)
+        queries["raw"] = start_queryable_table(records, raw_table, f"{root}/tables/raw", f"{root}/raw",
+                                               available_now=available_now)
     if text_table:
-        queries["text"] = start_memory_table(records, text_table, f"{root}/text", text=True,
-                                             available_now=available_now)
+        queries["text"] = start_queryable_table(records, text_table, f"{root}/tables/text", f"{root}/text",
+                                                text=True, available_now=available_now)
     if archive_path:
         queries["archive"] = start_archive(records, archive_path, f"{root}/archive", available_now)
     if relay and "servers" in relay:

@@ -135,3 +135,18 @@ def test_unmatched_patients_stream_form_runs(spark, sf001, tmp_path):
                                                      reg.patient_changes(batch_records))))
     assert got and not (got - want)
     assert sum(got.values()) >= sum(want.values()) - 5
+
+
+def test_queryable_table_grows_while_the_stream_runs(spark, sf001, tmp_path):
+    split_records(sf001, tmp_path / "in", parts=2, last=1)
+    records = read_archive(spark, str(tmp_path / "in"), streaming=True)
+    query = relay.start_queryable_table(records, "live_records", str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    try:
+        first = spark.sql("SELECT count(*) FROM live_records").first()[0]
+        split_records(sf001, tmp_path / "in", parts=2, first=1)
+        query.processAllAvailable()
+        second = spark.sql("SELECT count(*) FROM live_records").first()[0]
+    finally:
+        query.stop()
+    total = spark.read.parquet(f"{sf001}/change_records.parquet").count()
+    assert 0 < first < second == total
