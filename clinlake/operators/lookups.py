@@ -31,3 +31,22 @@ def parent_concepts(obs: DataFrame) -> DataFrame:
 def with_parent_concept(rows: DataFrame, all_obs: DataFrame) -> DataFrame:
     """Add parent_concept_id: the concept of the observation named by obs_group_id (any row)."""
     return left_lookup(rows, "obs_group_id", parent_concepts(all_obs), "_parent_obs_id")
+
+
+# Largest lookup, in rows, that is broadcast to every task of a join.  A
+# dictionary of this many narrow rows stays well under a hundred megabytes.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``lookup`` for broadcasting after checking that it has at most ``max_rows`` rows.
+
+    For lookups derived by joins or aggregations Spark cannot estimate the
+    size before running, so without this the large side would be shuffled
+    first.  The check is one small counting job; a lookup over the limit (or
+    a stream) is returned unchanged and joined by shuffling both sides.
+    """
+    if lookup.isStreaming:
+        return lookup
+    within = lookup.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(lookup) if within else lookup

@@ -4,11 +4,12 @@ Each builder takes DataFrames and returns a DataFrame, so it runs unchanged on
 any source; the ``*_query`` wrappers read an exported table folder.
 
 Join strategy: the dictionary tables (``metadata_entry``, ``concept_name``,
-``provider``) stay the same size as the facts grow, so Spark's size-checked
-automatic broadcast (``spark.sql.autoBroadcastJoinThreshold``, re-checked at
-run time by adaptive execution) turns those joins into map-side hash joins.
-Joins between growing tables are left to sort-merge with adaptive skew
-splitting.  No join is hinted by hand.
+``provider``) stay the same size as the facts grow.  A plain dictionary scan
+is broadcast by Spark's size-checked automatic broadcast
+(``spark.sql.autoBroadcastJoinThreshold``, re-checked at run time by adaptive
+execution); a lookup derived by a join (concept names, provider names) is
+broadcast only after ``broadcast_if_small`` has counted its rows.  Joins
+between growing tables are left to sort-merge with adaptive skew splitting.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import full_name
+from clinlake.operators.lookups import broadcast_if_small
 from clinlake.sources.tables import Tables
 
 # Kinds of entries held in the metadata_entry dictionary table.
@@ -87,7 +89,7 @@ def encounter_staffing(encounter_provider: DataFrame, directory: DataFrame) -> D
     """Encounter-provider links with the provider's identity; links to unknown providers drop."""
     links = encounter_provider.select(
         F.col("uuid").alias("encounter_provider_uuid"), "encounter_id", "provider_id")
-    return links.join(directory, "provider_id").select(
+    return links.join(broadcast_if_small(directory), "provider_id").select(
         "encounter_provider_uuid", "encounter_id", "provider_id", "person_id", "provider_uuid",
         "provider_identifier", "provider_name")
 
@@ -144,10 +146,12 @@ def order_details(clinical_orders: DataFrame, metadata_entry: DataFrame, concept
     orders = active_orders(clinical_orders).select(
         F.col("uuid").alias("order_uuid"), "encounter_id", "concept_id", "orderer", "order_action",
         "date_activated", "date_created", "urgency", "order_type_id", "order_number")
+    concepts = broadcast_if_small(concept_dictionary(metadata_entry, concept_name))
+    staff = broadcast_if_small(directory)
     return (
         orders.join(order_type_lookup(metadata_entry), "order_type_id")
-        .join(concept_dictionary(metadata_entry, concept_name), "concept_id")
-        .join(directory, F.col("orderer") == directory["provider_id"])
+        .join(concepts, "concept_id")
+        .join(staff, F.col("orderer") == staff["provider_id"])
         .select("order_uuid", "encounter_id", "orderer", "order_action", "date_activated",
                 "date_created", "urgency", "order_number", "order_type_name", "concept_uuid",
                 "concept_name", "provider_id", "provider_uuid", "provider_identifier",

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import to_json_utc
-from clinlake.operators.lookups import left_lookup
+from clinlake.operators.lookups import broadcast_if_small, left_lookup
 from clinlake.operators.nesting import nest_json_array
 from clinlake.plans.dimensions import entries_of_kind, preferred_names
 from clinlake.plans.reporting import tag_value
@@ -72,7 +72,7 @@ def encounter_observations(obs: DataFrame, encounter: DataFrame, metadata_entry:
     """encounter_id, obs: the JSON list of the encounter's observations (sorted by element text)."""
     in_encounters = obs.where(F.col("encounter_id").isNotNull()).join(
         encounter.select("encounter_id"), "encounter_id", "left_semi")
-    rows = _labelled(in_encounters, concept_labels(metadata_entry, concept_name))
+    rows = _labelled(in_encounters, broadcast_if_small(concept_labels(metadata_entry, concept_name)))
     members = (rows.where(F.col("obs_group_id").isNotNull())
                .groupBy(F.col("obs_group_id").alias("_parent_id"))
                .agg(F.sort_array(F.collect_list(_element())).alias("_members")))
