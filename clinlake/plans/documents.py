@@ -15,12 +15,15 @@ Plan shape (per document build):
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import orderer_label, provider_label, to_json_utc, visit_label
 from clinlake.operators.nesting import attach_arrays, nest_json_array
 from clinlake.plans import dimensions as dim
+from clinlake.session import shared_work_dir
 from clinlake.sources import versioned
 from clinlake.sources.tables import Tables
 
@@ -282,8 +285,18 @@ def upsert_documents(fresh: DataFrame, table_path: str) -> DataFrame:
 
 # Queries over an exported table folder -------------------------------------------------
 
+def build_document_table(t: Tables, path: str, keep_all: bool = False) -> DataFrame:
+    """Build the documents once (one build_date for the run), write them as a new version of
+    the table at ``path`` and return the written table."""
+    spark = t.spark
+    version = versioned.commit(encounter_documents(t, keep_all=keep_all), path)
+    return spark.read.parquet(versioned.version_path(path, version))
+
+
 def encounter_documents_query(spark: SparkSession, root: str) -> DataFrame:
-    return encounter_documents(Tables(spark, root))
+    """Build the document table into a fresh folder under the shared work folder."""
+    path = f"{shared_work_dir(spark)}/clinlake-jobs/documents-{uuid.uuid4().hex}"
+    return build_document_table(Tables(spark, root), path)
 
 
 def encounter_documents_all_encounters_query(spark: SparkSession, root: str) -> DataFrame:

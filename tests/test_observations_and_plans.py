@@ -117,3 +117,36 @@ def test_filters_and_projections_reach_the_scan(spark, sf001):
     assert "order_id" not in orders_scan.split("ReadSchema:")[1]
     meta_scans = [block for block in plan.split("\n\n") if "metadata_entry.parquet" in block]
     assert meta_scans and all("EqualTo(kind," in b and "description" not in b for b in meta_scans)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_typed_observation_stream_against_brute_force(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    concept_of = {r["obs_id"]: r["concept_id"] for r in obs_rows(root)}
+    want = Counter()
+    for rec in pq.read_table(f"{root}/change_records.parquet").to_pylist():
+        if rec["topic"] != "ehrsrv7.clinicdb.obs" or rec["value"] is None:
+            continue
+        try:
+            after = json.loads(rec["value"].decode("utf-8"))["payload"]["after"]
+        except (ValueError, KeyError, TypeError):
+            continue
+        if not after:
+            continue
+        value, tag = None, None
+        for column, name in (("value_coded", "coded"), ("value_numeric", "numeric"), ("value_text", "text")):
+            if after.get(column) is not None:
+                value, tag = after[column], name
+                break
+        stamp = after.get("obs_datetime")
+        when = None if stamp is None else dt.datetime.fromtimestamp(stamp / 1000, dt.timezone.utc).replace(tzinfo=None)
+        voided = {1: True, 0: False}.get(after.get("voided"))
+        want[(after.get("obs_id"), voided, after.get("concept_id"), when, tag,
+              float(value) if tag == "numeric" else (None if value is None else str(value)),
+              after.get("obs_group_id"), concept_of.get(after.get("obs_group_id")))] += 1
+    got = Counter()
+    for r in topics.typed_observation_stream_query(spark, root).collect():
+        value = float(r.value) if r.value_type == "numeric" else r.value
+        got[(r.obs_id, r.voided, r.concept_id, r.obs_datetime, r.value_type, value, r.obs_group_id,
+             r.parent_concept_id)] += 1
+    assert got == want
