@@ -11,6 +11,7 @@ import pytest
 
 from clinlake.plans import documents, observation_documents, reporting, topics
 from clinlake.plans import registrations as reg
+from clinlake.sources.tables import Tables
 
 
 def obs_rows(root):
@@ -99,8 +100,12 @@ def plan_text(df) -> str:
     return buffer.getvalue()
 
 
+def encounter_documents_plan(spark, root):
+    return documents.encounter_documents(Tables(spark, root))
+
+
 @pytest.mark.parametrize("query", [
-    documents.encounter_documents_query, documents.dropped_orders_query, reporting.all_observations_query,
+    encounter_documents_plan, documents.dropped_orders_query, reporting.all_observations_query,
     observation_documents.encounter_observations_query, reg.hourly_registrations_query,
     topics.typed_observation_stream_query,
 ], ids=lambda q: q.__name__)
@@ -111,7 +116,7 @@ def test_plans_have_no_python_and_no_cartesian_product(spark, sf001, query):
 
 
 def test_filters_and_projections_reach_the_scan(spark, sf001):
-    plan = plan_text(documents.encounter_documents_query(spark, sf001))
+    plan = plan_text(encounter_documents_plan(spark, sf001))
     orders_scan = next(block for block in plan.split("\n\n") if "clinical_orders.parquet" in block)
     assert "EqualTo(voided," in orders_scan.split("PushedFilters:")[1].split("\n")[0]
     assert "order_id" not in orders_scan.split("ReadSchema:")[1]
