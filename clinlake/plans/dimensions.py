@@ -85,11 +85,20 @@ def provider_directory(provider: DataFrame, person_name: DataFrame) -> DataFrame
     )
 
 
+def staff_directory(provider: DataFrame, person_name: DataFrame) -> DataFrame:
+    """``provider_directory`` prepared as a join lookup: broadcast once its size is checked."""
+    return broadcast_if_small(provider_directory(provider, person_name))
+
+
 def encounter_staffing(encounter_provider: DataFrame, directory: DataFrame) -> DataFrame:
-    """Encounter-provider links with the provider's identity; links to unknown providers drop."""
+    """Encounter-provider links with the provider's identity; links to unknown providers drop.
+
+    ``directory`` is a ``provider_directory``; pass ``staff_directory`` to have
+    it broadcast after a size check.
+    """
     links = encounter_provider.select(
         F.col("uuid").alias("encounter_provider_uuid"), "encounter_id", "provider_id")
-    return links.join(broadcast_if_small(directory), "provider_id").select(
+    return links.join(directory, "provider_id").select(
         "encounter_provider_uuid", "encounter_id", "provider_id", "person_id", "provider_uuid",
         "provider_identifier", "provider_name")
 
@@ -147,11 +156,10 @@ def order_details(clinical_orders: DataFrame, metadata_entry: DataFrame, concept
         F.col("uuid").alias("order_uuid"), "encounter_id", "concept_id", "orderer", "order_action",
         "date_activated", "date_created", "urgency", "order_type_id", "order_number")
     concepts = broadcast_if_small(concept_dictionary(metadata_entry, concept_name))
-    staff = broadcast_if_small(directory)
     return (
         orders.join(order_type_lookup(metadata_entry), "order_type_id")
         .join(concepts, "concept_id")
-        .join(staff, F.col("orderer") == staff["provider_id"])
+        .join(directory, F.col("orderer") == directory["provider_id"])
         .select("order_uuid", "encounter_id", "orderer", "order_action", "date_activated",
                 "date_created", "urgency", "order_number", "order_type_name", "concept_uuid",
                 "concept_name", "provider_id", "provider_uuid", "provider_identifier",
@@ -168,7 +176,7 @@ def provider_directory_query(spark: SparkSession, root: str) -> DataFrame:
 
 def encounter_staffing_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return encounter_staffing(t.encounter_provider, provider_directory(t.provider, t.person_name))
+    return encounter_staffing(t.encounter_provider, staff_directory(t.provider, t.person_name))
 
 
 def encounter_type_lookup_query(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +213,7 @@ def concept_dictionary_query(spark: SparkSession, root: str) -> DataFrame:
 def order_details_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return order_details(t.clinical_orders, t.metadata_entry, t.concept_name,
-                         provider_directory(t.provider, t.person_name))
+                         staff_directory(t.provider, t.person_name))
 
 
 # Reference SQL (DuckDB or Spark SQL over tables registered under their names) ------------

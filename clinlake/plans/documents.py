@@ -140,7 +140,7 @@ def assemble_documents(context: DataFrame, staffing: DataFrame, orders: DataFram
 
 
 def _parts(t: Tables):
-    directory = dim.provider_directory(t.provider, t.person_name)
+    directory = dim.staff_directory(t.provider, t.person_name)
     visits = dim.visit_details(t.visit, t.metadata_entry)
     patients = dim.patient_identities(t.person, t.patient)
     staffing = dim.encounter_staffing(t.encounter_provider, directory)
