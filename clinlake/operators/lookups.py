@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_lookup(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str) -> DataFrame:
+def left_lookup(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
+                split_nulls: bool = True) -> DataFrame:
     """Left-join ``lookup`` onto ``rows`` where ``rows[key] = lookup[lookup_key]``.
 
     Rows whose key is null can never match, yet a hash shuffle would send all
-    of them to a single reducer.  They are split off before the shuffle and
-    unioned back with null lookup columns, so the join only moves rows that
-    can match.  ``lookup`` must not carry a column named like one in ``rows``
-    except ``lookup_key``.
+    of them to a single reducer.  With ``split_nulls`` they are split off
+    before the shuffle and unioned back with null lookup columns, so the join
+    only moves rows that can match (the filters reach the scan, so each row is
+    read by one branch only).  Keys that are never null, and broadcast
+    lookups, which shuffle nothing, need no split.  ``lookup`` must not carry
+    a column named like one in ``rows`` except ``lookup_key``.
     """
     extra = [c for c in lookup.columns if c != lookup_key]
+    if not split_nulls:
+        return rows.join(lookup, F.col(key) == lookup[lookup_key], "left").select(*rows.columns, *extra)
     matched = rows.where(F.col(key).isNotNull()).join(
         lookup, F.col(key) == lookup[lookup_key], "left").select(*rows.columns, *extra)
     nulls = rows.where(F.col(key).isNull()).select(

@@ -43,8 +43,8 @@ def _labelled(obs: DataFrame, labels: DataFrame) -> DataFrame:
     value, value_type = tag_value(obs)
     rows = obs.select("obs_id", "uuid", "encounter_id", "obs_group_id", "obs_datetime", "concept_id",
                       "value_coded", value.alias("_value"), value_type.alias("_value_type"))
-    rows = left_lookup(rows, "concept_id", question, "_q_id")
-    return left_lookup(rows, "value_coded", answer, "_a_id")
+    rows = left_lookup(rows, "concept_id", question, "_q_id", split_nulls=False)
+    return left_lookup(rows, "value_coded", answer, "_a_id", split_nulls=False)
 
 
 def _value() -> Column:
@@ -72,14 +72,15 @@ def encounter_observations(obs: DataFrame, encounter: DataFrame, metadata_entry:
     """encounter_id, obs: the JSON list of the encounter's observations (sorted by element text)."""
     in_encounters = obs.where(F.col("encounter_id").isNotNull()).join(
         encounter.select("encounter_id"), "encounter_id", "left_semi")
-    rows = _labelled(in_encounters, broadcast_if_small(concept_labels(metadata_entry, concept_name)))
+    labels = broadcast_if_small(concept_labels(metadata_entry, concept_name))
+    rows = _labelled(in_encounters, labels)
     members = (rows.where(F.col("obs_group_id").isNotNull())
                .groupBy(F.col("obs_group_id").alias("_parent_id"))
                .agg(F.sort_array(F.collect_list(_element())).alias("_members")))
     parents = obs.select(F.col("obs_id").alias("_pid"), F.lit(True).alias("_parent_exists"))
     rows = left_lookup(rows, "obs_group_id", parents, "_pid")
     top = rows.where(F.col("_parent_exists").isNull())
-    top = left_lookup(top, "obs_id", members, "_parent_id")
+    top = left_lookup(top, "obs_id", members, "_parent_id", split_nulls=False)
     return nest_json_array(top, "encounter_id", _element(F.col("_members")), "obs")
 
 
