@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.changes import epoch_days_to_date, epoch_millis_to_time, flag
-from clinlake.plans.capture import decoded_events, latest_changes
+from clinlake.plans.capture import CURRENT_STATE_SQL, decoded_events, latest_changes
 from clinlake.sources import versioned
 from clinlake.sources.tables import read_table
 
@@ -113,3 +113,24 @@ def patient_mirror_query(spark: SparkSession, root: str) -> DataFrame:
 
 def person_mirror_query(spark: SparkSession, root: str) -> DataFrame:
     return mirror_from_records(read_table(spark, root, "change_records"), PERSON_MIRROR)
+
+
+# Reference SQL (DuckDB over tables registered under their names) -------------------------
+
+def _mirror_sql(table: str, key: str, columns: str) -> str:
+    return f"""
+SELECT CAST(json_extract(key_json, '$.{key}') AS BIGINT) AS {key}, {columns}
+FROM ({CURRENT_STATE_SQL}) state WHERE table_name = '{table}'
+"""
+
+
+PATIENT_MIRROR_SQL = _mirror_sql("patient", "patient_id", """
+       epoch_ms(TRY_CAST(after_json->>'$.date_created' AS BIGINT)) AS date_created,
+       after_json->>'$.allergy_status' AS allergy_status,
+       TRY_CAST(after_json->>'$.creator' AS BIGINT) AS creator,
+       CASE TRY_CAST(after_json->>'$.voided' AS BIGINT) WHEN 1 THEN true WHEN 0 THEN false END AS voided""")
+
+PERSON_MIRROR_SQL = _mirror_sql("person", "person_id", """
+       after_json->>'$.gender' AS gender,
+       CAST(DATE '1970-01-01' + TRY_CAST(after_json->>'$.birthdate' AS INTEGER) AS DATE) AS birthdate,
+       CASE TRY_CAST(after_json->>'$.dead' AS BIGINT) WHEN 1 THEN true WHEN 0 THEN false END AS dead""")

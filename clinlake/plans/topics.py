@@ -76,3 +76,9 @@ TOPIC_RECORDS_RAW_SQL = r"SELECT * FROM change_records WHERE regexp_full_match(t
 
 TOPIC_VALUES_AS_TEXT_SQL = (r"SELECT decode(value) AS value FROM change_records "
                             r"WHERE regexp_full_match(topic, 'ehrsrv7\.clinicdb\..*')")
+
+TOPIC_ARCHIVE_SQL = (r'SELECT topic, partition, "offset", timestamp, decode(value) AS value FROM change_records '
+                     r"WHERE regexp_full_match(topic, 'ehrsrv7\.clinicdb\..*')")
+
+TOPIC_RELAY_SQL = (r"SELECT decode(key) AS key, decode(value) AS value FROM change_records "
+                   r"WHERE regexp_full_match(topic, 'ehrsrv7\.clinicdb\..*')")
