@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.changes import epoch_days_to_date, epoch_millis_to_time, flag
+from clinlake.operators.lookups import broadcast_if_small
 from clinlake.plans.capture import decoded_events, latest_changes
-from clinlake.plans.documents import encounter_documents
+from clinlake.plans.documents import encounter_documents, merge_documents
+from clinlake.sources import versioned
 from clinlake.sources.tables import Tables, read_table
 
 
@@ -53,12 +55,80 @@ OVERLAYS = (
 )
 
 
-def key_changes(events: DataFrame, overlay: Overlay) -> DataFrame:
-    """Latest change per key of one table: key, deleted, after_json, image keys present."""
-    rows = events.where(F.col("table_name") == overlay.table).withColumn(
-        overlay.key, F.get_json_object("key_json", f"$.{overlay.key}").cast("bigint"))
-    return latest_changes(rows, [overlay.key]).select(
-        overlay.key, "deleted", "after_json", F.json_object_keys("after_json").alias("_fields"))
+# Latest change per captured key, kept between runs of the continuous refresh.
+STATE_COLUMNS = ["table_name", "key", "offset", "deleted", "after_json"]
+
+
+def change_state(events: DataFrame) -> DataFrame:
+    """table_name, key, offset, deleted, after_json: the latest change of every captured key."""
+    tables = [o.table for o in OVERLAYS]
+    rows = events.where(F.col("table_name").isin(*tables)).withColumn(
+        "key", F.coalesce(*[F.when(F.col("table_name") == o.table,
+                                   F.get_json_object("key_json", f"$.{o.key}").cast("bigint"))
+                            for o in OVERLAYS]))
+    return latest_changes(rows, ["table_name", "key"]).select(*STATE_COLUMNS)
+
+
+def merge_state(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Stored latest changes overlaid with newer ones (higher offset wins); idempotent."""
+    if stored is None:
+        return changes
+    new = changes.select(*[F.col(c).alias(f"_n_{c}") for c in STATE_COLUMNS])
+    joined = stored.join(new, (stored["table_name"] == new["_n_table_name"]) & (stored["key"] == new["_n_key"]),
+                         "full_outer")
+    take_new = F.col("_n_offset").isNotNull() & (F.col("offset").isNull() | (F.col("_n_offset") > F.col("offset")))
+    return joined.select(*[F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in STATE_COLUMNS])
+
+
+def overlay_changes(state: DataFrame, overlay: Overlay) -> DataFrame:
+    """The change state of one table in the shape ``apply_changes`` takes."""
+    return state.where(F.col("table_name") == overlay.table).select(
+        F.col("key").alias(overlay.key), "deleted", "after_json",
+        F.json_object_keys("after_json").alias("_fields"))
+
+
+def affected_encounters(current_encounters: DataFrame, changes: DataFrame) -> DataFrame:
+    """encounter_id of encounters whose row, patient or person appears in ``changes`` (a change state)."""
+    people = changes.where(F.col("table_name").isin("patient", "person")).select(F.col("key").alias("_pid"))
+    own = changes.where(F.col("table_name") == "encounter").select(F.col("key").alias("encounter_id"))
+    return (current_encounters.join(people, F.col("patient_id") == F.col("_pid"), "left_semi")
+            .select("encounter_id").unionByName(own).distinct())
+
+
+def documents_for(t: Tables, state: DataFrame, encounter_ids: DataFrame | None, build_date=None) -> DataFrame:
+    """Documents built from the export overlaid with ``state``, for ``encounter_ids`` (all when None)."""
+    current = {o.table: apply_changes(getattr(t, o.table), overlay_changes(state, o), o) for o in OVERLAYS}
+    overlaid = t.with_overrides(patient=current["patient"], person=current["person"])
+    if encounter_ids is None:
+        return encounter_documents(overlaid.with_overrides(encounter=current["encounter"]), build_date=build_date)
+    # Cut the encounters and their child rows to the ones being rebuilt, so the
+    # work follows the number of changes rather than the table sizes.
+    ids = broadcast_if_small(encounter_ids)
+    overlaid = overlaid.with_overrides(
+        encounter=current["encounter"].join(ids, "encounter_id", "left_semi"),
+        encounter_provider=t.encounter_provider.join(ids, "encounter_id", "left_semi"),
+        clinical_orders=t.clinical_orders.join(ids, "encounter_id", "left_semi"))
+    return encounter_documents(overlaid, build_date=build_date)
+
+
+def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path: str) -> None:
+    """Apply one batch of change records: merge the change state, rebuild the documents of the
+    affected encounters, and commit both tables (state first, so a replay rebuilds the same)."""
+    spark = t.spark
+    batch_changes = change_state(decoded_events(batch))
+    stored_state = versioned.read_latest(spark, state_path)
+    state_version = versioned.commit(merge_state(stored_state, batch_changes), state_path)
+    state = spark.read.parquet(versioned.version_path(state_path, state_version))
+    stored_docs = versioned.read_latest(spark, documents_path)
+    if stored_docs is None:
+        versioned.commit(documents_for(t, state, None), documents_path)
+        return
+    current_encounters = apply_changes(t.encounter, overlay_changes(state, OVERLAYS[0]), OVERLAYS[0])
+    affected = affected_encounters(current_encounters, batch_changes)
+    rebuilt = merge_documents(documents_for(t, state, affected),
+                              stored_docs.join(affected, "encounter_id", "left_semi"))
+    kept = stored_docs.join(affected, "encounter_id", "left_anti")
+    versioned.commit(kept.unionByName(rebuilt), documents_path)
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, overlay: Overlay) -> DataFrame:
@@ -83,18 +153,9 @@ def apply_changes(base: DataFrame, changes: DataFrame, overlay: Overlay) -> Data
 
 def refreshed_documents(t: Tables, records: DataFrame, build_date=None) -> DataFrame:
     """Documents of the encounters the change records can affect, built from the overlaid tables."""
-    events = decoded_events(records)
-    changes = {o.table: key_changes(events, o) for o in OVERLAYS}
-    current = {o.table: apply_changes(getattr(t, o.table), changes[o.table], o) for o in OVERLAYS}
-    changed_patients = changes["patient"].select(F.col("patient_id").alias("_pid")).unionByName(
-        changes["person"].select(F.col("person_id").alias("_pid")))
-    affected = (current["encounter"].join(changed_patients, F.col("patient_id") == F.col("_pid"), "left_semi")
-                .select("encounter_id")
-                .unionByName(changes["encounter"].select("encounter_id"))
-                .distinct())
-    encounters = current["encounter"].join(affected, "encounter_id", "left_semi")
-    overlaid = t.with_overrides(encounter=encounters, patient=current["patient"], person=current["person"])
-    return encounter_documents(overlaid, build_date=build_date)
+    state = change_state(decoded_events(records))
+    current_encounters = apply_changes(t.encounter, overlay_changes(state, OVERLAYS[0]), OVERLAYS[0])
+    return documents_for(t, state, affected_encounters(current_encounters, state), build_date)
 
 
 def encounter_documents_from_changes_query(spark: SparkSession, root: str) -> DataFrame:

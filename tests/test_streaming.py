@@ -150,3 +150,24 @@ def test_queryable_table_grows_while_the_stream_runs(spark, sf001, tmp_path):
         query.stop()
     total = spark.read.parquet(f"{sf001}/change_records.parquet").count()
     assert 0 < first < second == total
+
+
+def test_document_refresh_stream_equals_full_overlay(spark, sf001, tmp_path):
+    from clinlake.plans.change_documents import change_state, documents_for
+    from clinlake.plans.documents import DOCUMENT_COLUMNS
+    from clinlake.sources import versioned
+    from clinlake.sources.tables import Tables
+    from clinlake.streaming.documents import start_document_refresh
+
+    tables = Tables(spark, sf001)
+    for first, last in [(0, 1), (1, 3)]:
+        split_records(sf001, tmp_path / "in", parts=3, first=first, last=last)
+        records = read_archive(spark, str(tmp_path / "in"), streaming=True, max_files_per_trigger=1)
+        finish(start_document_refresh(records, tables, str(tmp_path / "state"), str(tmp_path / "docs"),
+                                      str(tmp_path / "ckpt"), available_now=True), 600)
+    content = [c for c in DOCUMENT_COLUMNS if c != "build_date"]
+    got = Counter(spark_rows(versioned.read_latest(spark, str(tmp_path / "docs")).select(*content)))
+    all_records = spark.read.parquet(f"{sf001}/change_records.parquet")
+    want = Counter(spark_rows(documents_for(tables, change_state(capture.decoded_events(all_records)),
+                                            None).select(*content)))
+    assert got == want
