@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.plans import mirrors
+from clinlake.plans.topics import CLINICAL_TOPICS, topic_records_raw
 from clinlake.session import shared_work_dir
+from clinlake.sources import versioned
+from clinlake.sources.tables import Tables
 from clinlake.sources.topics import read_archive
-from clinlake.plans.topics import CLINICAL_TOPICS, topic_records_raw
 from clinlake.streaming import mirror as mirror_stream
 from clinlake.streaming import registrations as reg_stream
 from clinlake.streaming import relay
+from clinlake.streaming.documents import start_document_refresh
 from clinlake.streaming.runner import finish
 
 RECORDS_FILE = "change_records.parquet"
@@ -103,3 +106,11 @@ def topic_records_queryable(spark: SparkSession, root: str, pattern: str = CLINI
     finish(relay.start_queryable_table(records, name, f"{work}/table", f"{work}/checkpoint",
                                        available_now=True))
     return spark.table(name)
+
+
+def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Keep a document table current from the change topics; return it after the last batch."""
+    work = job_folder(spark, "document-refresh")
+    finish(start_document_refresh(archived_stream(spark, root), Tables(spark, root), f"{work}/state",
+                                  f"{work}/documents", f"{work}/checkpoint", available_now=True))
+    return versioned.read_latest(spark, f"{work}/documents")
