@@ -171,3 +171,17 @@ def test_document_refresh_stream_equals_full_overlay(spark, sf001, tmp_path):
     want = Counter(spark_rows(documents_for(tables, change_state(capture.decoded_events(all_records)),
                                             None).select(*content)))
     assert got == want
+
+
+def test_typed_observation_changes_as_a_stream(spark, sf001, tmp_path):
+    from clinlake.plans.topics import typed_observation_changes
+
+    split_records(sf001, tmp_path / "in", parts=3)
+    records = read_archive(spark, str(tmp_path / "in"), streaming=True, max_files_per_trigger=1)
+    obs = spark.read.parquet(f"{sf001}/obs.parquet")
+    q = (typed_observation_changes(records, obs).writeStream.format("memory").queryName("typed_obs_out")
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    finish(q, 300)
+    got = Counter(spark_rows(spark.sql("SELECT * FROM typed_obs_out")))
+    want = Counter(spark_rows(typed_observation_changes(spark.read.parquet(f"{sf001}/change_records.parquet"), obs)))
+    assert got == want
