@@ -71,6 +71,18 @@ def start_memory_table(records: DataFrame, name: str, checkpoint: str | None = N
     return writer.start()
 
 
+def start_console(frame: DataFrame, checkpoint: str | None = None, output_mode: str = "append",
+                  name: str | None = None) -> StreamingQuery:
+    """Print every micro-batch of a stream, untruncated (for watching a live system)."""
+    writer = require_stream(frame).writeStream.outputMode(output_mode).format("console").option(
+        "truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def start_archive(records: DataFrame, path: str, checkpoint: str, available_now: bool = False,
                   processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Append records to Parquet files under ``path``, one folder per topic.

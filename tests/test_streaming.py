@@ -185,3 +185,28 @@ def test_typed_observation_changes_as_a_stream(spark, sf001, tmp_path):
     got = Counter(spark_rows(spark.sql("SELECT * FROM typed_obs_out")))
     want = Counter(spark_rows(typed_observation_changes(spark.read.parquet(f"{sf001}/change_records.parquet"), obs)))
     assert got == want
+
+
+def test_sql_over_a_streaming_view_matches_the_dataframe_form(spark, sf001, tmp_path):
+    split_records(sf001, tmp_path / "in", parts=1)
+    records = read_archive(spark, str(tmp_path / "in"), streaming=True)
+    pairs = reg.match_registrations(reg.person_changes(records), reg.patient_changes(records))
+    stats = reg.hourly_stats_from_view(spark, pairs, "live_pairs")
+    q = (stats.writeStream.format("memory").queryName("sql_stats_out").outputMode("append")
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    finish(q, 300)
+    got = set(spark_rows(spark.sql("SELECT eventWindow.start, creator, num_events, minAge, maxAge FROM sql_stats_out")))
+    batch_records = spark.read.parquet(f"{sf001}/change_records.parquet")
+    batch = reg.hourly_stats(reg.match_registrations(reg.person_changes(batch_records),
+                                                     reg.patient_changes(batch_records)))
+    want = set(spark_rows(batch.select("eventWindow.start", "creator", "num_events", "minAge", "maxAge")))
+    assert got and got <= want and len(got) >= len(want) - 3
+
+
+def test_console_sink_prints_batches(spark, sf001, tmp_path):
+    split_records(sf001, tmp_path / "in", parts=1)
+    records = read_archive(spark, str(tmp_path / "in"), streaming=True)
+    q = relay.start_console(records.select("topic", "offset"), str(tmp_path / "ckpt"))
+    q.processAllAvailable()
+    assert q.lastProgress["numInputRows"] > 0
+    q.stop()
