@@ -12,6 +12,7 @@ stop and restart at any point neither loses nor repeats a window.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinlake.plans import registrations as reg
@@ -32,7 +33,8 @@ def registration_pairs(records: DataFrame, lower: str = reg.LOWER_BOUND,
                        upper: str = reg.UPPER_BOUND, deduplicate: bool = True) -> DataFrame:
     """Streaming registration pairs (person columns, then patient columns)."""
     if deduplicate:
-        records = deduplicated_records(records)
+        # Only the two topics are kept in de-duplication state.
+        records = deduplicated_records(records.where(F.col("topic").isin(reg.PERSON_TOPIC, reg.PATIENT_TOPIC)))
         persons = reg.person_changes(records, delay=None)
         patients = reg.patient_changes(records, delay=None)
     else:
