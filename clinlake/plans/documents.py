@@ -206,9 +206,7 @@ def dropped_encounters(t: Tables) -> DataFrame:
     """Encounters that get no document, with the first missing piece of context."""
     visits = dim.visit_details(t.visit, t.metadata_entry).select("visit_id")
     patients = dim.patient_identities(t.person, t.patient).select("patient_id")
-    context = encounter_context(
-        t.encounter, t.metadata_entry, visits.withColumn("location_uuid", F.lit(None).cast("string"))
-        .withColumn("location_name", F.lit(None).cast("string")), patients, keep_all=True)
+    context = encounter_context(t.encounter, t.metadata_entry, visits, patients, keep_all=True)
     reason = F.lit(None).cast("string")
     for marker, label in reversed(REASONS_ENCOUNTER):
         reason = F.when(F.col(marker).isNull(), F.lit(label)).otherwise(reason)
