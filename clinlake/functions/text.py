@@ -59,5 +59,14 @@ def visit_label(type_name, location_name, started) -> Column:
 
 
 def number_text(col) -> Column:
-    """A double as decimal text that reads back as the same double."""
-    return _c(col).cast("string")
+    """A double as plain decimal text that reads back as the same double.
+
+    Spark writes the shortest text that reads back exactly, switching to an
+    exponent below 0.001 and from ten million up; such values are rewritten
+    without the exponent where a 38-digit decimal holds them exactly.
+    """
+    text = _c(col).cast("string")
+    plain = _c(col).cast("string").try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
+    exact = plain.try_cast("double") == _c(col)
+    return F.when(text.contains("E") & exact, plain).otherwise(text)
