@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import to_json_utc
 from clinlake.operators.lookups import broadcast_if_small, left_lookup
-from clinlake.operators.nesting import nest_json_array
+from clinlake.operators.nesting import attach_arrays, nest_json_array
+from clinlake.plans.documents import DOCUMENT_COLUMNS, encounter_documents
 from clinlake.plans.dimensions import entries_of_kind, preferred_names
 from clinlake.plans.reporting import tag_value
 from clinlake.sources.tables import Tables
@@ -87,3 +88,15 @@ def encounter_observations(obs: DataFrame, encounter: DataFrame, metadata_entry:
 def encounter_observations_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return encounter_observations(t.obs, t.encounter, t.metadata_entry, t.concept_name)
+
+
+def documents_with_observations(t: Tables) -> DataFrame:
+    """Encounter documents with a sixteenth column, ``obs``: the encounter's observation list
+    (``[]`` when it has none).  Both sides are keyed and partitioned by encounter_id."""
+    observations = encounter_observations(t.obs, t.encounter, t.metadata_entry, t.concept_name)
+    return attach_arrays(encounter_documents(t), "encounter_id", observations).select(
+        *DOCUMENT_COLUMNS[:-1], "obs", "build_date")
+
+
+def encounter_documents_with_observations_query(spark: SparkSession, root: str) -> DataFrame:
+    return documents_with_observations(Tables(spark, root))

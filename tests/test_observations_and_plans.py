@@ -155,3 +155,15 @@ def test_typed_observation_stream_against_brute_force(spark, request, folder):
         got[(r.obs_id, r.voided, r.concept_id, r.obs_datetime, r.value_type, value, r.obs_group_id,
              r.parent_concept_id)] += 1
     assert got == want
+
+
+def test_documents_with_observations_add_the_list(spark, sf001):
+    tables = Tables(spark, sf001)
+    with_obs = {r.encounter_id: r for r in observation_documents.documents_with_observations(tables).collect()}
+    lists = {r.encounter_id: r.obs for r in observation_documents.encounter_observations_query(spark, sf001).collect()}
+    plain = {r.encounter_id: r for r in documents.encounter_documents(tables).collect()}
+    assert set(with_obs) == set(plain)
+    assert with_obs[next(iter(with_obs))].__fields__[-2:] == ["obs", "build_date"]
+    for eid, row in with_obs.items():
+        assert row.obs == lists.get(eid, "[]")
+        assert row.orders == plain[eid].orders and row.visit == plain[eid].visit
