@@ -85,16 +85,29 @@ def live_rows(mirror: DataFrame, spec: MirrorSpec) -> DataFrame:
     return mirror.where(~F.col(DELETED)).select(*spec.column_names)
 
 
-def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec) -> int:
-    """Merge one batch of change records into the versioned mirror table; returns the version."""
+def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec,
+                 buckets: int = versioned.DEFAULT_BUCKETS) -> int:
+    """Merge one batch of change records into the bucketed mirror table; returns the version.
+
+    Only the key buckets the batch touches are read, merged and rewritten.
+    The touched bucket numbers (at most ``buckets`` small integers) are the
+    only values brought to the driver.
+    """
     spark = batch.sparkSession
-    changes = mirror_changes(decoded_events(batch), spec)
-    merged = merge_mirror(versioned.read_latest(spark, table_path), changes, spec)
-    return versioned.commit(merged, table_path)
+    changes = mirror_changes(decoded_events(batch), spec).persist()
+    touched = [r[0] for r in changes.select(versioned.bucket_of(spec.key, buckets)).distinct().collect()]
+    if not touched:
+        changes.unpersist()
+        return -1
+    stored = versioned.read_buckets(spark, table_path, changes.schema, touched)
+    merged = merge_mirror(stored, changes, spec)
+    version = versioned.commit_buckets(merged, table_path, spec.key, buckets)
+    changes.unpersist()
+    return version
 
 
 def read_mirror(spark: SparkSession, table_path: str, spec: MirrorSpec) -> DataFrame:
-    stored = versioned.read_latest(spark, table_path)
+    stored = versioned.read_buckets(spark, table_path)
     if stored is None:
         raise FileNotFoundError(f"no committed mirror at {table_path}")
     return live_rows(stored, spec)

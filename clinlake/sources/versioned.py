@@ -73,3 +73,64 @@ def commit(df: DataFrame, table_path: str) -> int:
     version = existing[-1] + 1 if existing else 0
     df.write.mode("errorifexists").parquet(version_path(table_path, version))
     return version
+
+
+# Bucketed tables ---------------------------------------------------------------------------
+#
+# A bucketed table spreads its rows over a fixed number of key buckets.  Each
+# commit writes only the buckets it changes, as ``v=<n>/bucket=<b>/``; the
+# table is, per bucket, the folder of the highest committed version holding
+# that bucket.  A commit is still one write job with one commit marker, so it
+# is all-or-nothing, and a merge that touches few keys rewrites few buckets.
+
+BUCKET_COLUMN = "bucket"
+DEFAULT_BUCKETS = 256
+
+
+def bucket_of(key, buckets: int = DEFAULT_BUCKETS):
+    """The bucket of a key column: a hash of the key modulo ``buckets``."""
+    from pyspark.sql import functions as F
+
+    key = F.col(key) if isinstance(key, str) else key
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def bucket_folders(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """For each bucket, the folder of the highest committed version that holds it."""
+    fs, _, jvm = _fs(spark, table_path)
+    latest: dict[int, str] = {}
+    for version in committed_versions(spark, table_path):
+        folder = jvm.org.apache.hadoop.fs.Path(version_path(table_path, version))
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BUCKET_COLUMN}="):
+                latest[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return latest
+
+
+def read_buckets(spark: SparkSession, table_path: str, schema=None,
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """The current rows of a bucketed table (only ``buckets`` when given); None before any commit.
+
+    Without ``schema`` the columns are taken from the Parquet files; with it,
+    a selection of buckets that holds no rows yet reads as an empty table.
+    """
+    folders = bucket_folders(spark, table_path)
+    if not folders:
+        return None
+    wanted = None if buckets is None else set(buckets)
+    chosen = [path for b, path in sorted(folders.items()) if wanted is None or b in wanted]
+    if not chosen:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*chosen)
+
+
+def commit_buckets(df: DataFrame, table_path: str, key, buckets: int = DEFAULT_BUCKETS) -> int:
+    """Write the rows of ``df`` (whole buckets) as the next version, one folder per bucket."""
+    existing = _versions(df.sparkSession, table_path, committed_only=False)
+    version = existing[-1] + 1 if existing else 0
+    staged = df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+    (staged.repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN)
+     .parquet(version_path(table_path, version)))
+    return version
