@@ -51,7 +51,11 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -
     first.  The check is one small counting job; a lookup over the limit (or
     a stream) is returned unchanged and joined by shuffling both sides.
     """
-    if lookup.isStreaming:
-        return lookup
-    within = lookup.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(lookup) if within else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+
+
+def fits_broadcast(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``frame`` has at most ``max_rows`` rows (never true for a stream)."""
+    if frame.isStreaming:
+        return False
+    return frame.limit(max_rows + 1).count() <= max_rows

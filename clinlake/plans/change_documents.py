@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.changes import epoch_days_to_date, epoch_millis_to_time, flag
-from clinlake.operators.lookups import broadcast_if_small
+from clinlake.operators.lookups import broadcast_if_small, fits_broadcast
 from clinlake.plans.capture import decoded_events, latest_changes
 from clinlake.plans.documents import encounter_documents, merge_documents
 from clinlake.sources import versioned
@@ -95,40 +95,93 @@ def affected_encounters(current_encounters: DataFrame, changes: DataFrame) -> Da
             .select("encounter_id").unionByName(own).distinct())
 
 
+def _restricted(t: Tables, state: DataFrame, overlay: Overlay, keys: DataFrame) -> DataFrame:
+    """One captured table cut to ``keys`` (a one-column frame of its key) and overlaid with ``state``."""
+    base = getattr(t, overlay.table).join(keys, overlay.key, "left_semi")
+    return apply_changes(base, overlay_changes(state, overlay).join(keys, overlay.key, "left_semi"), overlay)
+
+
 def documents_for(t: Tables, state: DataFrame, encounter_ids: DataFrame | None, build_date=None) -> DataFrame:
-    """Documents built from the export overlaid with ``state``, for ``encounter_ids`` (all when None)."""
-    current = {o.table: apply_changes(getattr(t, o.table), overlay_changes(state, o), o) for o in OVERLAYS}
-    overlaid = t.with_overrides(patient=current["patient"], person=current["person"])
+    """Documents built from the export overlaid with ``state``, for ``encounter_ids`` (all when None).
+
+    For a set of encounters every input is first cut to what those encounters
+    reference (their rows, patients, persons, visits, staff links and orders),
+    with the id sets broadcast after a size check, so a refresh shuffles work
+    in proportion to the number of changed encounters, not to the tables.
+    """
+    encounter, patient, person = OVERLAYS
     if encounter_ids is None:
-        return encounter_documents(overlaid.with_overrides(encounter=current["encounter"]), build_date=build_date)
-    # Cut the encounters and their child rows to the ones being rebuilt, so the
-    # work follows the number of changes rather than the table sizes.
-    ids = broadcast_if_small(encounter_ids)
-    overlaid = overlaid.with_overrides(
-        encounter=current["encounter"].join(ids, "encounter_id", "left_semi"),
+        current = {o.table: apply_changes(getattr(t, o.table), overlay_changes(state, o), o) for o in OVERLAYS}
+        overlaid = t.with_overrides(**current)
+        return encounter_documents(overlaid, build_date=build_date)
+    ids = encounter_ids.select("encounter_id").distinct()
+    # An encounter has one patient and one visit, so the patient and visit id
+    # sets are no larger than the encounter id set: one size check covers all.
+    hint = F.broadcast if fits_broadcast(ids) else (lambda frame: frame)
+    ids = hint(ids)
+    encounters = _restricted(t, state, encounter, ids)
+    pids = hint(encounters.select("patient_id").distinct())
+    visit_ids = hint(encounters.select("visit_id").distinct())
+    overlaid = t.with_overrides(
+        encounter=encounters,
+        patient=_restricted(t, state, patient, pids),
+        person=_restricted(t, state, person, pids.withColumnRenamed("patient_id", "person_id")),
+        visit=t.visit.join(visit_ids, "visit_id", "left_semi"),
         encounter_provider=t.encounter_provider.join(ids, "encounter_id", "left_semi"),
         clinical_orders=t.clinical_orders.join(ids, "encounter_id", "left_semi"))
     return encounter_documents(overlaid, build_date=build_date)
 
 
-def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path: str) -> None:
-    """Apply one batch of change records: merge the change state, rebuild the documents of the
-    affected encounters, and commit both tables (state first, so a replay rebuilds the same)."""
+STATE_SCHEMA = "table_name string, key bigint, offset bigint, deleted boolean, after_json string"
+
+
+def batch_affected(t: Tables, state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Encounters a batch of changes can affect: changed encounters, and encounters of changed
+    patients or persons, whether the export or an earlier change links them."""
+    people = broadcast_if_small(
+        changes.where(F.col("table_name").isin("patient", "person")).select(F.col("key").alias("_pid")).distinct())
+    own = changes.where(F.col("table_name") == "encounter").select(F.col("key").alias("encounter_id"))
+    exported = t.encounter.join(people, F.col("patient_id") == F.col("_pid"), "left_semi").select("encounter_id")
+    relinked = (overlay_changes(state, OVERLAYS[0]).where(~F.col("deleted"))
+                .select("encounter_id", F.get_json_object("after_json", "$.patient_id").cast("bigint").alias("_p"))
+                .join(people, F.col("_p") == F.col("_pid"), "left_semi").select("encounter_id"))
+    return own.unionByName(exported).unionByName(relinked).distinct()
+
+
+def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path: str,
+                  buckets: int = versioned.DEFAULT_BUCKETS) -> None:
+    """Apply one batch of change records: merge it into the change state, rebuild the documents
+    of the affected encounters, and commit both (state first, so a replay rebuilds the same).
+
+    Both tables are bucketed by key; only the buckets the batch touches are
+    read, merged and rewritten.  The touched bucket numbers are the only
+    values brought to the driver.
+    """
     spark = t.spark
-    batch_changes = change_state(decoded_events(batch))
-    stored_state = versioned.read_latest(spark, state_path)
-    state_version = versioned.commit(merge_state(stored_state, batch_changes), state_path)
-    state = spark.read.parquet(versioned.version_path(state_path, state_version))
-    stored_docs = versioned.read_latest(spark, documents_path)
-    if stored_docs is None:
-        versioned.commit(documents_for(t, state, None), documents_path)
+    changes = change_state(decoded_events(batch)).persist()
+    touched = [r[0] for r in changes.select(versioned.bucket_of("key", buckets)).distinct().collect()]
+    if not touched:
+        changes.unpersist()
         return
-    current_encounters = apply_changes(t.encounter, overlay_changes(state, OVERLAYS[0]), OVERLAYS[0])
-    affected = affected_encounters(current_encounters, batch_changes)
-    rebuilt = merge_documents(documents_for(t, state, affected),
-                              stored_docs.join(affected, "encounter_id", "left_semi"))
-    kept = stored_docs.join(affected, "encounter_id", "left_anti")
-    versioned.commit(kept.unionByName(rebuilt), documents_path)
+    stored_state = versioned.read_buckets(spark, state_path, STATE_SCHEMA, touched)
+    versioned.commit_buckets(merge_state(stored_state, changes), state_path, "key", buckets)
+    state = versioned.read_buckets(spark, state_path, STATE_SCHEMA)
+    if not versioned.bucket_folders(spark, documents_path):
+        versioned.commit_buckets(documents_for(t, state, None), documents_path, "encounter_id", buckets)
+        changes.unpersist()
+        return
+    affected = batch_affected(t, state, changes).persist()
+    doc_buckets = [r[0] for r in affected.select(versioned.bucket_of("encounter_id", buckets)).distinct().collect()]
+    rebuilt = documents_for(t, state, affected)
+    stored = versioned.read_buckets(spark, documents_path, buckets=doc_buckets)
+    if stored is None:
+        rows = merge_documents(rebuilt, None)
+    else:
+        rows = merge_documents(rebuilt, stored.join(affected, "encounter_id", "left_semi")).unionByName(
+            stored.join(affected, "encounter_id", "left_anti"))
+    versioned.commit_buckets(rows, documents_path, "encounter_id", buckets)
+    affected.unpersist()
+    changes.unpersist()
 
 
 def apply_changes(base: DataFrame, changes: DataFrame, overlay: Overlay) -> DataFrame:

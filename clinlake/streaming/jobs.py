@@ -113,4 +113,4 @@ def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
     work = job_folder(spark, "document-refresh")
     finish(start_document_refresh(archived_stream(spark, root), Tables(spark, root), f"{work}/state",
                                   f"{work}/documents", f"{work}/checkpoint", available_now=True))
-    return versioned.read_latest(spark, f"{work}/documents")
+    return versioned.read_buckets(spark, f"{work}/documents")
