@@ -8,7 +8,8 @@ midway leaves an uncommitted folder that readers ignore; the next write takes
 a fresh number, so nothing is ever overwritten or deleted.
 
 This gives merge jobs an all-or-nothing commit on any Hadoop-compatible file
-system without a transactional table format.  Older versions are kept for
+system without a transactional table format.  Bucketed tables (below) apply
+the same commit to only the key buckets a merge changes.  Older versions are kept for
 audit and time travel; removing them is left to the owner's retention policy.
 """
 
