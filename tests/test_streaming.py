@@ -210,3 +210,48 @@ def test_console_sink_prints_batches(spark, sf001, tmp_path):
     q.processAllAvailable()
     assert q.lastProgress["numInputRows"] > 0
     q.stop()
+
+
+def _records_file(path: Path, rows, stamp_offset: int) -> None:
+    """Write hand-made records (made up for the test) as one Parquet file of the record schema."""
+    import pyarrow as pa
+
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+    stamp = time.time() - 1000 + stamp_offset
+    os.utime(path, (stamp, stamp))
+
+
+def test_records_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    def rec(topic, offset, after, at):
+        value = json.dumps({"payload": {"before": None, "after": after, "op": "c"}}).encode()
+        return {"key": b"{}", "value": value, "topic": topic, "partition": 0, "offset": offset,
+                "timestamp": at, "timestampType": 0}
+
+    def registration(pid, offset, at):
+        return [rec(reg.PATIENT_TOPIC, offset, {"patient_id": pid, "date_created": 0, "creator": 1}, at),
+                rec(reg.PERSON_TOPIC, offset, {"person_id": pid, "gender": "F", "birthdate": 0},
+                    at + dt.timedelta(minutes=1))]
+
+    base = dt.datetime(2024, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+    (tmp_path / "in").mkdir()
+    _records_file(tmp_path / "in" / "part-0.parquet", registration(1, 0, base), 0)
+    _records_file(tmp_path / "in" / "part-1.parquet", registration(2, 1, base + dt.timedelta(hours=2, minutes=30)), 1)
+    _records_file(tmp_path / "in" / "part-2.parquet", registration(4, 2, base + dt.timedelta(hours=2, minutes=40)), 2)
+    # The watermark reached by one batch applies to the batch after next.
+    _records_file(tmp_path / "in" / "part-3.parquet", registration(3, 3, base + dt.timedelta(minutes=5)), 3)
+    records = read_archive(spark, str(tmp_path / "in"), streaming=True, max_files_per_trigger=1)
+    query = reg_stream.start_hourly_registrations(records, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                                                  available_now=True)
+    finish(query, 300)
+    rows = spark.read.parquet(str(tmp_path / "out")).collect()
+    ten = [r for r in rows if r.eventWindow.start.hour == 10]
+    assert len(ten) == 1 and ten[0].num_events == 1 and ten[0].maxAge == 1
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for progress in query.recentProgress for op in progress.get("stateOperators", []))
+    assert dropped > 0
