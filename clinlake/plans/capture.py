@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampT
 
 from clinlake.functions.changes import (GENERIC_PAYLOAD, OPERATIONS, database_of, is_table_topic,
                                         key_payload, server_of, table_of, text)
-from clinlake.operators.sequence import max_before, number_rows
+from clinlake.operators.sequence import BLOCK_COLUMN, clustered_by_block, max_before, number_rows
 from clinlake.session import shared_work_dir
 from clinlake.sources.tables import read_table
 from clinlake.sources.topics import RECORD_COLUMNS
@@ -178,8 +178,10 @@ def schema_history(records: DataFrame, topic: str = "ehrsrv7", database_path: st
 def late_records(records: DataFrame, allowance_ms: int = LATENESS_ALLOWANCE_MS) -> DataFrame:
     """Records whose time is more than the allowance behind the latest time among
     lower offsets of their topic partition, with how late they are (ms)."""
-    distinct = records.dropDuplicates(POSITION).select(
-        *POSITION, "timestamp", F.unix_millis("timestamp").alias("_ms"))
+    # One shuffle places each (topic partition, offset block) in one task; the
+    # de-duplication and the scan below reuse that placement.
+    clustered = clustered_by_block(records.select(*POSITION, "timestamp"), ["topic", "partition"], "offset")
+    distinct = clustered.dropDuplicates([*POSITION, BLOCK_COLUMN]).withColumn("_ms", F.unix_millis("timestamp"))
     scanned = max_before(distinct, ["topic", "partition"], "offset", "_ms", "_prior_ms")
     lateness = F.col("_prior_ms") - F.col("_ms")
     return scanned.where(lateness > allowance_ms).select(
