@@ -70,9 +70,16 @@ def _reason() -> Column:
             .when((op == "d") & F.col("_payload.before").isNull(), F.lit("bad_envelope")))
 
 
-def validated_records(records: DataFrame) -> DataFrame:
-    """Distinct table-topic records with their envelope and a quarantine reason (null when valid)."""
-    return _parsed(deduplicate_records(records)).withColumn("_reason", _reason())
+def validated_records(records: DataFrame, deduplicate: bool = True) -> DataFrame:
+    """Table-topic records with their envelope and a quarantine reason (null when valid).
+
+    Copies of a position are dropped unless ``deduplicate`` is false, which
+    suits callers that reduce per key anyway: copies are identical, so they
+    change no maximum, and skipping the de-duplication saves a shuffle of
+    every record.
+    """
+    rows = deduplicate_records(records) if deduplicate else records
+    return _parsed(rows).withColumn("_reason", _reason())
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
@@ -81,9 +88,11 @@ def quarantined_records(records: DataFrame) -> DataFrame:
         *POSITION, F.col("_reason").alias("reason"))
 
 
-def decoded_events(records: DataFrame, validated: DataFrame | None = None) -> DataFrame:
-    """The generic change-event table: one row per valid distinct table-topic record."""
-    validated = validated_records(records) if validated is None else validated
+def decoded_events(records: DataFrame, validated: DataFrame | None = None,
+                   deduplicate: bool = True) -> DataFrame:
+    """The generic change-event table: one row per valid distinct table-topic record
+    (per valid record, copies included, when ``deduplicate`` is false)."""
+    validated = validated_records(records, deduplicate) if validated is None else validated
     return validated.where(F.col("_reason").isNull()).select(
         *POSITION,
         F.col("timestamp").alias("record_time"),
@@ -290,11 +299,11 @@ def change_record_quarantine_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_state_query(spark: SparkSession, root: str) -> DataFrame:
-    return latest_images(decoded_events(_records(spark, root)))
+    return latest_images(decoded_events(_records(spark, root), deduplicate=False))
 
 
 def state_as_of_query(spark: SparkSession, root: str) -> DataFrame:
-    return state_as_of(decoded_events(_records(spark, root)), "2024-01-01 00:00:00")
+    return state_as_of(decoded_events(_records(spark, root), deduplicate=False), "2024-01-01 00:00:00")
 
 
 def topic_summary_query(spark: SparkSession, root: str) -> DataFrame:

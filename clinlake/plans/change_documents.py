@@ -158,7 +158,7 @@ def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path:
     values brought to the driver.
     """
     spark = t.spark
-    changes = change_state(decoded_events(batch)).persist()
+    changes = change_state(decoded_events(batch, deduplicate=False)).persist()
     touched = [r[0] for r in changes.select(versioned.bucket_of("key", buckets)).distinct().collect()]
     if not touched:
         changes.unpersist()
@@ -206,7 +206,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, overlay: Overlay) -> Data
 
 def refreshed_documents(t: Tables, records: DataFrame, build_date=None) -> DataFrame:
     """Documents of the encounters the change records can affect, built from the overlaid tables."""
-    state = change_state(decoded_events(records))
+    state = change_state(decoded_events(records, deduplicate=False))
     current_encounters = apply_changes(t.encounter, overlay_changes(state, OVERLAYS[0]), OVERLAYS[0])
     return documents_for(t, state, affected_encounters(current_encounters, state), build_date)
 

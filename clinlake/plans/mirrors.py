@@ -94,7 +94,7 @@ def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec,
     only values brought to the driver.
     """
     spark = batch.sparkSession
-    changes = mirror_changes(decoded_events(batch), spec).persist()
+    changes = mirror_changes(decoded_events(batch, deduplicate=False), spec).persist()
     touched = [r[0] for r in changes.select(versioned.bucket_of(spec.key, buckets)).distinct().collect()]
     if not touched:
         changes.unpersist()
@@ -115,7 +115,7 @@ def read_mirror(spark: SparkSession, table_path: str, spec: MirrorSpec) -> DataF
 
 def mirror_from_records(records: DataFrame, spec: MirrorSpec) -> DataFrame:
     """The mirror a full replay of ``records`` produces, computed in one batch."""
-    return live_rows(mirror_changes(decoded_events(records), spec), spec)
+    return live_rows(mirror_changes(decoded_events(records, deduplicate=False), spec), spec)
 
 
 # Queries over an exported table folder (a single full replay) -----------------------------
