@@ -52,16 +52,19 @@ def is_table_topic(col: str = "topic") -> Column:
     return F.size(topic_parts(col)) == 3
 
 
+# Topic parts are read with ``get``, which gives null past the end, so a topic
+# of another shape never fails a query, whatever order Spark evaluates in.
+
 def server_of(col: str = "topic") -> Column:
-    return topic_parts(col).getItem(0)
+    return F.get(topic_parts(col), 0)
 
 
 def database_of(col: str = "topic") -> Column:
-    return topic_parts(col).getItem(1)
+    return F.get(topic_parts(col), 1)
 
 
 def table_of(col: str = "topic") -> Column:
-    return topic_parts(col).getItem(2)
+    return F.get(topic_parts(col), 2)
 
 
 def key_payload(col: str = "key") -> Column:

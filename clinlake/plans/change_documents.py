@@ -64,7 +64,7 @@ def change_state(events: DataFrame) -> DataFrame:
     tables = [o.table for o in OVERLAYS]
     rows = events.where(F.col("table_name").isin(*tables)).withColumn(
         "key", F.coalesce(*[F.when(F.col("table_name") == o.table,
-                                   F.get_json_object("key_json", f"$.{o.key}").cast("bigint"))
+                                   F.get_json_object("key_json", f"$.{o.key}").try_cast("bigint"))
                             for o in OVERLAYS]))
     return latest_changes(rows, ["table_name", "key"]).select(*STATE_COLUMNS)
 
@@ -143,7 +143,7 @@ def batch_affected(t: Tables, state: DataFrame, changes: DataFrame) -> DataFrame
     own = changes.where(F.col("table_name") == "encounter").select(F.col("key").alias("encounter_id"))
     exported = t.encounter.join(people, F.col("patient_id") == F.col("_pid"), "left_semi").select("encounter_id")
     relinked = (overlay_changes(state, OVERLAYS[0]).where(~F.col("deleted"))
-                .select("encounter_id", F.get_json_object("after_json", "$.patient_id").cast("bigint").alias("_p"))
+                .select("encounter_id", F.get_json_object("after_json", "$.patient_id").try_cast("bigint").alias("_p"))
                 .join(people, F.col("_p") == F.col("_pid"), "left_semi").select("encounter_id"))
     return own.unionByName(exported).unionByName(relinked).distinct()
 

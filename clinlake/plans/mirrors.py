@@ -59,7 +59,7 @@ PERSON_MIRROR = MirrorSpec(
 def mirror_changes(events: DataFrame, spec: MirrorSpec) -> DataFrame:
     """The latest change per key of one table as mirror rows (typed columns, offset, deleted)."""
     rows = events.where(F.col("table_name") == spec.table).withColumn(
-        spec.key, F.get_json_object("key_json", f"$.{spec.key}").cast("bigint"))
+        spec.key, F.get_json_object("key_json", f"$.{spec.key}").try_cast("bigint"))
     latest = latest_changes(rows, [spec.key])
     image = F.from_json("after_json", spec.image_ddl).alias("_image")
     return latest.select(spec.key, "offset", "deleted", image).select(
