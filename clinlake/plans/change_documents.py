@@ -164,9 +164,9 @@ def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path:
         changes.unpersist()
         return
     stored_state = versioned.read_buckets(spark, state_path, STATE_SCHEMA, touched)
-    versioned.commit_buckets(merge_state(stored_state, changes), state_path, "key", buckets)
+    versioned.commit_buckets(merge_state(stored_state, changes), state_path, "key", buckets, replaces=touched)
     state = versioned.read_buckets(spark, state_path, STATE_SCHEMA)
-    if not versioned.bucket_folders(spark, documents_path):
+    if versioned.bucket_folders(spark, documents_path) is None:
         versioned.commit_buckets(documents_for(t, state, None), documents_path, "encounter_id", buckets)
         changes.unpersist()
         return
@@ -179,7 +179,7 @@ def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path:
     else:
         rows = merge_documents(rebuilt, stored.join(affected, "encounter_id", "left_semi")).unionByName(
             stored.join(affected, "encounter_id", "left_anti"))
-    versioned.commit_buckets(rows, documents_path, "encounter_id", buckets)
+    versioned.commit_buckets(rows, documents_path, "encounter_id", buckets, replaces=doc_buckets)
     affected.unpersist()
     changes.unpersist()
 

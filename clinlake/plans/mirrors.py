@@ -101,7 +101,7 @@ def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec,
         return -1
     stored = versioned.read_buckets(spark, table_path, changes.schema, touched)
     merged = merge_mirror(stored, changes, spec)
-    version = versioned.commit_buckets(merged, table_path, spec.key, buckets)
+    version = versioned.commit_buckets(merged, table_path, spec.key, buckets, replaces=touched)
     changes.unpersist()
     return version
 

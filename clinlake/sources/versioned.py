@@ -15,6 +15,9 @@ audit and time travel; removing them is left to the owner's retention policy.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -79,13 +82,17 @@ def commit(df: DataFrame, table_path: str) -> int:
 # Bucketed tables ---------------------------------------------------------------------------
 #
 # A bucketed table spreads its rows over a fixed number of key buckets.  Each
-# commit writes only the buckets it changes, as ``v=<n>/bucket=<b>/``; the
-# table is, per bucket, the folder of the highest committed version holding
-# that bucket.  A commit is still one write job with one commit marker, so it
-# is all-or-nothing, and a merge that touches few keys rewrites few buckets.
+# commit writes only the buckets it replaces, as ``v=<n>/bucket=<b>/``, and
+# then a manifest ``v=<n>/_buckets.json`` mapping every bucket to the folder
+# that holds its current rows.  The manifest is written last, under a
+# temporary name and renamed into place, so a version without one was never
+# committed.  Readers open the manifest of the newest committed version: the
+# cost of finding the table does not grow with the number of commits, and a
+# merge that touches few keys rewrites few buckets.
 
 BUCKET_COLUMN = "bucket"
 DEFAULT_BUCKETS = 256
+MANIFEST = "_buckets.json"
 
 
 def bucket_of(key, buckets: int = DEFAULT_BUCKETS):
@@ -96,17 +103,38 @@ def bucket_of(key, buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def bucket_folders(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """For each bucket, the folder of the highest committed version that holds it."""
-    fs, _, jvm = _fs(spark, table_path)
-    latest: dict[int, str] = {}
-    for version in committed_versions(spark, table_path):
-        folder = jvm.org.apache.hadoop.fs.Path(version_path(table_path, version))
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BUCKET_COLUMN}="):
-                latest[int(name.split("=", 1)[1])] = status.getPath().toString()
-    return latest
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath, jvm = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that it appears whole or not at all (write aside, then rename)."""
+    fs, hpath, jvm = _fs(spark, path)
+    aside = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(aside, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(aside, hpath):
+        raise OSError(f"could not commit {path}")
+
+
+def bucket_folders(spark: SparkSession, table_path: str) -> dict[int, str] | None:
+    """Bucket -> folder of the current rows, from the newest committed manifest; None before any."""
+    fs, root, jvm = _fs(spark, table_path)
+    if not fs.exists(root):
+        return None
+    for version in reversed(_versions(spark, table_path, committed_only=False)):
+        manifest = f"{version_path(table_path, version)}/{MANIFEST}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(manifest)):
+            return {int(b): path for b, path in json.loads(_read_text(spark, manifest)).items()}
+    return None
 
 
 def read_buckets(spark: SparkSession, table_path: str, schema=None,
@@ -114,10 +142,10 @@ def read_buckets(spark: SparkSession, table_path: str, schema=None,
     """The current rows of a bucketed table (only ``buckets`` when given); None before any commit.
 
     Without ``schema`` the columns are taken from the Parquet files; with it,
-    a selection of buckets that holds no rows yet reads as an empty table.
+    a selection of buckets that holds no rows reads as an empty table.
     """
     folders = bucket_folders(spark, table_path)
-    if not folders:
+    if folders is None:
         return None
     wanted = None if buckets is None else set(buckets)
     chosen = [path for b, path in sorted(folders.items()) if wanted is None or b in wanted]
@@ -127,11 +155,25 @@ def read_buckets(spark: SparkSession, table_path: str, schema=None,
     return reader.parquet(*chosen)
 
 
-def commit_buckets(df: DataFrame, table_path: str, key, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Write the rows of ``df`` (whole buckets) as the next version, one folder per bucket."""
-    existing = _versions(df.sparkSession, table_path, committed_only=False)
+def commit_buckets(df: DataFrame, table_path: str, key, buckets: int = DEFAULT_BUCKETS,
+                   replaces: list[int] | None = None) -> int:
+    """Commit the rows of ``df`` as the whole content of the buckets in ``replaces`` (all buckets
+    when None); other buckets keep their current rows.  Returns the version number."""
+    spark = df.sparkSession
+    previous = bucket_folders(spark, table_path) or {}
+    existing = _versions(spark, table_path, committed_only=False)
     version = existing[-1] + 1 if existing else 0
+    folder = version_path(table_path, version)
     staged = df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    (staged.repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN)
-     .parquet(version_path(table_path, version)))
+    staged.repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(folder)
+    fs, hfolder, _ = _fs(spark, folder)
+    written = {}
+    for status in fs.listStatus(hfolder):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BUCKET_COLUMN}="):
+            written[int(name.split("=", 1)[1])] = status.getPath().toString()
+    replaced = set(range(buckets)) if replaces is None else set(replaces)
+    current = {b: p for b, p in previous.items() if b not in replaced}
+    current.update(written)
+    _write_text(spark, f"{folder}/{MANIFEST}", json.dumps({str(b): p for b, p in sorted(current.items())}))
     return version
