@@ -255,3 +255,15 @@ def test_records_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
     dropped = sum(op.get("numRowsDroppedByWatermark", 0)
                   for progress in query.recentProgress for op in progress.get("stateOperators", []))
     assert dropped > 0
+
+
+def test_replaying_a_mirror_batch_changes_nothing(spark, sf001, tmp_path):
+    from clinlake.plans import mirrors as plan_mirrors
+
+    records = spark.read.parquet(f"{sf001}/change_records.parquet")
+    table = str(tmp_path / "mirror")
+    plan_mirrors.upsert_batch(records, table, plan_mirrors.PATIENT_MIRROR)
+    once = Counter(spark_rows(plan_mirrors.read_mirror(spark, table, plan_mirrors.PATIENT_MIRROR)))
+    plan_mirrors.upsert_batch(records, table, plan_mirrors.PATIENT_MIRROR)
+    twice = Counter(spark_rows(plan_mirrors.read_mirror(spark, table, plan_mirrors.PATIENT_MIRROR)))
+    assert once == twice and sum(once.values()) > 0
