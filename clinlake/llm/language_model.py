@@ -17,6 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ PIECE, PIECES = 1_000_000, 2 ** 15  # bytes and number of the texts, or parts of
 MOST_COUNTED = 300_000  # distinct words that a task gathers before it passes them on
 MOST_SEQUENCES = 2_000_000  # the same for byte sequences
 ROWS_PER_TREE_TASK = 400_000
-# What every task gets in advance: the most frequent words up to a length, 12 MB
-# at most, and the most frequent sequences with their scores, 32 MB at most.
-COMMON_WORDS, COMMON_BYTES, COMMON_SEQUENCES = 200_000, 40, 2_000_000
+# What every task gets in advance: the most frequent words up to a length, 6 MB
+# at most, and the most frequent sequences with their scores, 12 MB at most.
+COMMON_WORDS, COMMON_BYTES, COMMON_SEQUENCES = 100_000, 40, 1_000_000
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -228,12 +229,13 @@ def _score_sequences(rows: pd.DataFrame, top: np.ndarray) -> pd.DataFrame:
     return rows[["sequence", "count"]].assign(score=scores)
 
 
-def _most_frequent(counted: DataFrame, key: str, most: int) -> pd.DataFrame:
-    """The rows of ``counted`` with the highest counts, ``most`` at most, sorted by ``key``."""
+def _most_frequent(counted: DataFrame, key: str, value: Column, most: int) -> tuple[pa.Array, np.ndarray]:
+    """The keys with the highest counts, ``most`` at most, and their values."""
     steps = F.floor(F.log2(F.col("count") + 1) * 64)  # few distinct values whatever the counts
     sizes = counted.groupBy(steps.alias("step")).agg(F.count("*").alias("rows")).orderBy(F.desc("step")).toPandas()
     fit = sizes["step"][sizes["rows"].cumsum() <= most]
-    return counted.where(steps >= (int(fit.min()) if len(fit) else 2 ** 31)).toPandas().sort_values(key)
+    found = counted.where(steps >= (int(fit.min()) if len(fit) else 2 ** 31)).select(key, value.alias("value")).toArrow()
+    return found[key].combine_chunks(), found["value"].to_numpy()
 
 
 def scored_documents(documents: DataFrame, learn: Column) -> DataFrame:
@@ -253,15 +255,16 @@ def scored_documents(documents: DataFrame, learn: Column) -> DataFrame:
     words = words.withColumn("base", F.log((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))))
     unknown = float(np.log(0.5 / (total + 0.5 * (distinct + 1))))
     sequences = staged(sequence_scores(staged(sequence_counts(own), "sequence_counts")), "sequence_scores")
-    common = _most_frequent(words.where(F.length("word") <= COMMON_BYTES), "word", COMMON_WORDS)
-    scored = _most_frequent(sequences, "sequence", COMMON_SEQUENCES)
     shared = documents.sparkSession.sparkContext.broadcast((
-        common["word"].map(bytes).tolist(), common["base"].to_numpy(),
-        scored["sequence"].to_numpy(), scored["score"].to_numpy()))
+        *_most_frequent(words.where(F.length("word") <= COMMON_BYTES), "word", F.col("base"), COMMON_WORDS),
+        *_most_frequent(sequences, "sequence", F.col("score").cast("float"), COMMON_SEQUENCES)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, base, known, scores = shared.value
-        place = dict(zip(names, range(len(names))))
+        place = {name: k for k, name in enumerate(names.to_pylist())}
+        known = known.to_numpy()
+        order = np.argsort(known)
+        known, scores = known[order], scores[order]
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start:start + 1000]
