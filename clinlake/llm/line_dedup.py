@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.llm.bitmaps import possible_keys
 from clinlake.llm.staging import fresh, staged
 from clinlake.llm.text_words import lowered_words
 
@@ -17,15 +19,35 @@ LEAST_CHARS = 20  # of a line that counts as a repeat; shorter ones recur by nat
 LEAST_WORDS = 10  # of a line that may differ in a word; in shorter ones a word matters more
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 LINES = 2_000  # whose words are held at once
+HALVES = ("first_0", "last_0", "first_1", "last_1")
 
-# A document is known by its id and two hashes of its text; a line also by its number.
-PLACE = ("no_id", "doc_id", "text_1", "text_2")
-PLACE_TYPE = "no_id boolean, doc_id long, text_1 long, text_2 long"
 
 
-def _placed(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("long"),
-                            F.xxhash64("text").alias("text_1"), F.xxhash64(F.lit(1), "text").alias("text_2"), "text")
+def document_key(documents: DataFrame) -> Column:
+    """One number for a row's doc_id and text."""
+    return F.xxhash64(documents["doc_id"].cast("long"), documents["text"])
+
+
+def _whole(number: int) -> Column:
+    return F.lit(Decimal(number)).cast("decimal(38,0)")
+
+
+def _line_at(doc_id: Column, document: Column, line: Column) -> Column:
+    """A decimal that orders lines by doc_id (null last), document key and line number; it ends in the latter's 31 bits."""
+    first = F.coalesce(doc_id.cast("decimal(38,0)") + _whole(2 ** 63),
+                       _whole(2 ** 64) + F.shiftrightunsigned(document, 1).cast("decimal(38,0)"))
+    low = F.shiftleft(document.bitwiseAND(F.lit(2 ** 30 - 1)), 31) + line
+    return (first * _whole(2 ** 61) + low.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
+def line_of(at: Column) -> Column:
+    return (at % _whole(2 ** 31)).cast("int")
+
+
+def doc_id_of(at: Column) -> Column:
+    """The doc_id in a line's place, null if it had none."""
+    first = (at - at % _whole(2 ** 61)) / _whole(2 ** 61)
+    return F.when(first < _whole(2 ** 64), (first - _whole(2 ** 63)).cast("long"))
 
 
 class _LineHashes:
@@ -57,8 +79,8 @@ class _LineHashes:
         return line, at - start, (before + behind * self.powers[at - start]).view(np.int64)
 
 
-def _line_hashes(placed: DataFrame) -> DataFrame:
-    """A row per line of LEAST_CHARS or more: place, line number, words, hash, and hashes of its halves."""
+def _line_hashes(documents: DataFrame) -> DataFrame:
+    """A row per line of LEAST_CHARS or more: document, at, words, hash, and hashes of its halves (null if it is short)."""
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, numbers, lines = [], [], []
@@ -77,24 +99,27 @@ def _line_hashes(placed: DataFrame) -> DataFrame:
     def hashed(batch: pd.DataFrame, rows: list[int], numbers: list[int], lines: list[list[bytes]]) -> pd.DataFrame:
         own = _LineHashes(lines)
         end = own.starts + own.sizes
-        found = batch[list(PLACE)].iloc[rows].assign(line=numbers, words=own.sizes, hash=own.between(own.starts, end))
+        found = batch[["doc_id", "document"]].iloc[rows].assign(line=numbers, words=own.sizes, hash=own.between(own.starts, end))
         # One edit leaves the first or the last half as it is; the half is that of the shorter line of the two.
-        for name, half in (("own", own.sizes // 2), ("shorter", (own.sizes - 1) // 2)):
-            found[f"first_{name}"], found[f"last_{name}"] = own.between(own.starts, own.starts + half), own.between(end - half, end)
+        for k, half in enumerate((own.sizes // 2, (own.sizes - 1) // 2)):
+            found[f"first_{k}"] = own.between(own.starts, own.starts + half) + half
+            found[f"last_{k}"] = ~(own.between(end - half, end) + half)
         return found
 
-    return placed.mapInPandas(hashes, f"{PLACE_TYPE}, line int, words int, hash long, "
-                                      "first_own long, last_own long, first_shorter long, last_shorter long")
+    return documents.select(F.col("doc_id").cast("long"), document_key(documents).alias("document"), "text").mapInPandas(
+        hashes, "doc_id long, document long, line int, words int, hash long, first_0 long, last_0 long, first_1 long, last_1 long"
+    ).select("document", _line_at(F.col("doc_id"), F.col("document"), F.col("line")).alias("at"), "words", "hash",
+             *[F.when(F.col("words") >= LEAST_WORDS, F.col(c)).alias(c) for c in HALVES])
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Lines of ``documents`` (doc_id, text) that repeat an earlier one: place, line, and ``source``, the earlier line.
+    """Lines of ``documents`` (doc_id, text) that repeat an earlier one: document (its key), at, source (the earlier line's at).
 
     Lines are compared by their lower-cased words.  Those of LEAST_WORDS or
     more also count as repeats if one word is added, left out or changed.
-    Earlier means a smaller doc_id (null last), then a smaller hash of the
-    text, then a smaller line number.  Rows alike in both doc_id and text are
-    cut alike; null and empty texts have no lines.
+    Earlier means a smaller doc_id (null last), then a smaller document key,
+    then a smaller line number.  Rows alike in both doc_id and text are cut
+    alike; null and empty texts have no lines.
 
     Near lines meet by deletion neighbourhoods: two lines with one changed
     word are equal without it, and a line with one more word equals the other
@@ -103,63 +128,55 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     variants all that counts is the earliest line, a minimum that is taken
     before the shuffle; no pairs are listed.
     """
-    placed = _placed(documents)
-    lines = staged(_line_hashes(placed).withColumn("at", F.struct(*PLACE, "line")), "lines")
-    halves = ("first_own", "last_own", "first_shorter", "last_shorter")
-    distinct = staged(lines.groupBy("hash", "words").agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in halves]),
-                      "distinct_lines")
-
-    long = distinct.where(F.col("words") >= LEAST_WORDS)
-    size, less = F.floor(F.col("words") / 2), F.floor((F.col("words") - 1) / 2)
-    half = long.select("hash", "words", "at", F.explode(F.array_distinct(F.array(*[
-        F.struct(F.lit(side).alias("side"), length.alias("length"), F.col(f"{side}_{name}").alias("half"))
-        for side in ("first", "last") for name, length in (("own", size), ("shorter", less))]))).alias("key"))
-    shared = half.groupBy("key").agg(F.count("*").alias("lines")).where("lines > 1").select("key")
-    candidates = half.join(shared, "key", "left_semi").select("hash", "words", "at").distinct()
-    texts = staged(_line_texts(placed, candidates), "line_texts")
+    lines = staged(_line_hashes(documents), "lines")
+    long = lines.where(F.col("words") >= LEAST_WORDS)
+    halves = long.select("hash", F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
+    shared = possible_keys(halves.groupBy("half").agg(F.min("hash").alias("one"), F.max("hash").alias("two")).where(
+        "one != two").select("half"))
+    candidates = long.where(shared(*map(F.col, HALVES))).groupBy("hash", "words").agg(
+        F.min("at").alias("at"), F.min_by("document", "at").alias("document"))
+    texts = staged(_line_texts(documents, staged(candidates, "near_lines")), "line_texts")
 
     earlier = _earlier_neighbours(texts).join(
         texts.select(F.col("at").alias("source"), F.col("text").alias("source_text")), "source").where(
-        _one_edit("text", "source_text")).groupBy("hash", "words").agg(F.min("source").alias("near"))
-    firsts = distinct.select("hash", "words", F.col("at").alias("first")).join(earlier, ["hash", "words"], "left")
-    return lines.select("hash", "words", "at").join(firsts, ["hash", "words"]).select(
-        "at.*", F.when(F.col("near").isNull() & (F.col("at") == F.col("first")), None).otherwise(
-            F.least("near", "first")).alias("source")).where("source is not null")
+        _one_edit("text", "source_text")).groupBy("hash").agg(F.min("source").alias("source"))
+    exact = lines.groupBy("hash").agg(F.min("at").alias("source"), F.count("*").alias("lines")).where("lines > 1")
+    sources = staged(exact.select("hash", "source").unionByName(earlier).groupBy("hash").agg(F.min("source").alias("source")),
+                     "line_sources")
+    repeated = possible_keys(sources.select("hash"))
+    return lines.select("document", "at", "hash").where(repeated(F.col("hash"))).join(sources, "hash").where(
+        "source < at").select("document", "at", "source")
 
 
-def _line_texts(placed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add their text to ``lines`` (hash, words, at), read from the documents they are in."""
-    wanted = lines.select("at.*", "hash", "words").groupBy(*PLACE).agg(
-        F.collect_list(F.struct("line", "hash", "words")).alias("wanted"))  # no longer than the document
-    same = [placed[c].eqNullSafe(wanted[c]) for c in PLACE]
-    return placed.join(wanted, same).select(
-        *[placed[c] for c in PLACE], F.split("text", "\n").alias("lines"), F.explode("wanted").alias("own")).select(
-        "own.hash", "own.words", F.struct(*PLACE, "own.line").alias("at"),
-        F.element_at("lines", F.col("own.line") + 1).alias("text")).dropDuplicates(["hash", "words"])
+def _line_texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add their text to ``lines`` (hash, words, at, document), read from the documents they are in."""
+    wanted = lines.groupBy("document").agg(F.collect_list(F.struct("hash", "words", "at")).alias("wanted"))  # no longer than it
+    held = possible_keys(lines.select("document"))
+    return documents.select(document_key(documents).alias("document"), "text").where(held(F.col("document"))).join(
+        wanted, "document").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("own")).select(
+        "own.*", F.element_at("lines", line_of(F.col("own.at")) + 1).alias("text")).dropDuplicates(["hash"])
 
 
 def _earlier_neighbours(texts: DataFrame) -> DataFrame:
-    """(hash, words, text, source) for lines of ``texts`` that an equal variant ties to an earlier line, ``source``."""
-    def variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), LINES):
-                part = batch.iloc[start:start + LINES]
-                line, place, variant = _LineHashes(list(map(lowered_words, part["text"]))).without_each()
-                yield pd.DataFrame({"hash": part["hash"].to_numpy()[line], "words": part["words"].to_numpy()[line],
-                                    "place": place, "variant": variant})
-
-    emitted = staged(texts.select("hash", "words", "text").mapInPandas(
-        variants, "hash long, words int, place int, variant long").join(texts.drop("text"), ["hash", "words"]), "variants")
-    same = ["variant", "words", "place"]
-    changed = emitted.join(emitted.groupBy(*same).agg(F.min("at").alias("source")), same).where("source < at").select(
-        "hash", "words", "source")
+    """(hash, text, source) for lines of ``texts`` that an equal variant ties to an earlier line, ``source``."""
+    @F.pandas_udf("array<long>")
+    def variants(lines: pd.Series) -> pd.Series:
+        found = []
+        for start in range(0, len(lines), LINES):
+            line, _, variant = _LineHashes(list(map(lowered_words, lines.iloc[start:start + LINES]))).without_each()
+            found += np.split(variant, np.flatnonzero(np.diff(line)) + 1)
+        return pd.Series(found)
+
+    emitted = texts.select("hash", "words", "at", F.posexplode(variants("text")).alias("place", "variant"))
+    changed = emitted.select("hash", "at", F.xxhash64("variant", "place", "words").alias("key"))
+    first = changed.groupBy("key").agg(F.min("at").alias("source"), F.count("*").alias("lines")).where("lines > 1")
     shorter = texts.select(F.col("hash").alias("variant"), (F.col("words") + 1).alias("words"),
                            F.col("hash").alias("short_hash"), F.col("at").alias("short_at"))
-    added = emitted.join(shorter, ["variant", "words"])
-    links = changed.unionByName(added.where("short_at < at").select("hash", "words", F.col("short_at").alias("source"))).unionByName(
-        added.where("at < short_at").select(F.col("short_hash").alias("hash"), (F.col("words") - 1).alias("words"),
-                                            F.col("at").alias("source")))
-    return links.distinct().join(texts.select("hash", "words", "text"), ["hash", "words"])
+    added = staged(emitted.join(shorter, ["variant", "words"]).select("hash", "at", "short_hash", "short_at"), "added_words")
+    links = changed.join(first, "key").where("source < at").select("hash", "source").unionByName(
+        added.where("short_at < at").select("hash", F.col("short_at").alias("source"))).unionByName(
+        added.where("at < short_at").select(F.col("short_hash").alias("hash"), F.col("at").alias("source")))
+    return links.distinct().join(texts.select("hash", "text"), "hash")
 
 
 def _one_edit(one: str, two: str) -> Column:
@@ -178,17 +195,20 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
 
 
 def with_repeats(documents: DataFrame, repeats: str = "repeats") -> DataFrame:
-    """``documents`` with a column ``repeats``: structs (line, source) of its lines that repeat earlier ones, in order."""
-    own = repeated_lines(documents).groupBy(*PLACE).agg(
-        F.sort_array(F.collect_set(F.struct("line", "source"))).alias(repeats))  # no longer than the document
-    here, there = fresh(documents, "here"), fresh(documents, "there")
+    """``documents`` with a column ``repeats``: structs (line, source) of its lines that repeat earlier ones, or null.
 
-    def place(*hashes: Column) -> Column:
-        return F.struct(F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), *hashes)
-
-    right = own.select(place(F.col("text_1"), F.col("text_2")).alias(there), repeats)
-    left = documents.withColumn(here, place(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")))
-    return left.join(right, F.col(here) == F.col(there), "left").select(*documents.columns, repeats)
+    ``source`` is the doc_id of the document with the earlier line.  Only
+    documents that may have such lines are shuffled to join these.
+    """
+    own = staged(repeated_lines(documents).groupBy("document").agg(F.sort_array(F.collect_set(F.struct(
+        line_of(F.col("at")).alias("line"), doc_id_of(F.col("source")).alias("source")))).alias("found")), "repeats")
+    cut = possible_keys(own.select("document"))
+    key = fresh(documents, "key")
+    rows = documents.withColumn(key, document_key(documents))
+    joined = rows.where(cut(F.col(key))).join(own, F.col(key) == own["document"], "left").select(
+        *[rows[c] for c in documents.columns], own["found"].alias(repeats))
+    return joined.unionByName(rows.where(~cut(F.col(key))).select(
+        *documents.columns, F.lit(None).cast(own.schema["found"].dataType).alias(repeats)))
 
 
 def kept_text(text: str | Column, repeats: str | Column) -> Column:
@@ -212,5 +232,5 @@ def line_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return with_repeats(documents).select(
         "doc_id", F.coalesce(F.transform("repeats", lambda x: x["line"]), F.array().cast("array<int>")).alias("repeated_lines"),
-        F.coalesce(F.transform("repeats", lambda x: x["source"]["doc_id"]), F.array().cast("array<long>")).alias("source_doc_ids"),
+        F.coalesce(F.transform("repeats", lambda x: x["source"]), F.array().cast("array<long>")).alias("source_doc_ids"),
         kept_text("text", "repeats").alias("text"))
