@@ -23,8 +23,9 @@ from clinlake.streaming.runner import checkpointed, require_stream
 def deduplicated_records(records: DataFrame, delay: str = reg.WATERMARK_DELAY) -> DataFrame:
     """Records watermarked on their record time, repeated deliveries dropped.
 
-    The watermark set here carries through the decoded time columns of both
-    topics, so the join and the windows below share it.
+    The watermark set here carries through the decoded time columns.  Give it
+    one topic at a time: a shared one would follow the topic that runs ahead
+    and drop all that the other still has to deliver.
     """
     return require_stream(records).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(POSITION)
 
@@ -33,10 +34,9 @@ def registration_pairs(records: DataFrame, lower: str = reg.LOWER_BOUND,
                        upper: str = reg.UPPER_BOUND, deduplicate: bool = True) -> DataFrame:
     """Streaming registration pairs (person columns, then patient columns)."""
     if deduplicate:
-        # Only the two topics are kept in de-duplication state.
-        records = deduplicated_records(records.where(F.col("topic").isin(reg.PERSON_TOPIC, reg.PATIENT_TOPIC)))
-        persons = reg.person_changes(records, delay=None)
-        patients = reg.patient_changes(records, delay=None)
+        persons, patients = (
+            changes(deduplicated_records(records.where(F.col("topic") == topic)), delay=None)
+            for changes, topic in ((reg.person_changes, reg.PERSON_TOPIC), (reg.patient_changes, reg.PATIENT_TOPIC)))
     else:
         persons = reg.person_changes(records)
         patients = reg.patient_changes(records)

@@ -5,6 +5,7 @@ import time
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from clinlake.plans import capture, mirrors
@@ -51,6 +52,22 @@ def test_one_batch_stream_equals_batch_for_closed_windows(spark, sf001, tmp_path
     assert len(got) >= len(want) - 3
 
 
+def test_a_topic_that_lags_behind_is_not_dropped(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/change_records.parquet")
+    (tmp_path / "in").mkdir()
+    for i, topic in enumerate((reg.PATIENT_TOPIC, reg.PERSON_TOPIC)):
+        path = tmp_path / "in" / f"part-{i}.parquet"
+        pq.write_table(table.filter(pc.equal(table["topic"], topic)), path)
+        os.utime(path, (time.time() - 100 + i,) * 2)
+    run_hourly(spark, tmp_path / "in", tmp_path / "out", tmp_path / "ckpt")
+    split_records(sf001, tmp_path / "whole", parts=1)
+    run_hourly(spark, tmp_path / "whole", tmp_path / "out_whole", tmp_path / "ckpt_whole")
+    columns = ["eventWindow.start", "creator", "num_events", "minAge", "maxAge"]
+    got, want = (sorted(spark_rows(spark.read.parquet(str(tmp_path / out)).select(*columns)), key=str)
+                 for out in ("out", "out_whole"))
+    assert want and got == want
+
+
 def test_restart_neither_loses_nor_repeats_windows(spark, sf001, tmp_path):
     split_records(sf001, tmp_path / "all", parts=5)
     run_hourly(spark, tmp_path / "all", tmp_path / "out_all", tmp_path / "ckpt_all")
