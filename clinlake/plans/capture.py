@@ -254,7 +254,9 @@ def _image_value(field) -> Column:
 
 
 def _image(schema: StructType, side: str) -> Column:
-    return F.to_json(F.struct(*[_image_value(f).alias(f.name) for f in schema.fields]).alias(side))
+    """The whole row as JSON; null columns stay, so that a change to null is not lost."""
+    return F.to_json(F.struct(*[_image_value(f).alias(f.name) for f in schema.fields]).alias(side),
+                     {"ignoreNullFields": "false"})
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

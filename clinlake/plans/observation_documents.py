@@ -3,9 +3,10 @@
 Element: ``{uuid, obsDatetime, concept{uuid, name{display}}, value{type,
 value}, groupMembers}``.  The value's type is the first filled value column
 (coded, drug, numeric, datetime, text); a coded value is the JSON text of the
-answer concept ``{uuid, display}``, any other value its text.  Group members
-nest one level under their parent and are not listed again at the top; an
-observation whose group parent does not exist stays at the top level.
+answer concept ``{uuid, display}``, any other value its text.  Every
+observation is listed once, under its own encounter: nested under its group
+parent if that is a top-level observation of the same encounter, else at the
+top level itself.
 
 Concept names come from the (fixed-size) concept dictionary, joined by a
 size-checked broadcast; a concept's display name is its alphabetically first
@@ -68,6 +69,14 @@ def _element(members: Column | None = None) -> Column:
     return F.struct(*fields)
 
 
+def _top_level(obs: DataFrame) -> DataFrame:
+    """_top_id, _top_encounter of the observations without a group parent in their encounter."""
+    parents = obs.select(F.col("obs_id").alias("_pid"), F.col("encounter_id").alias("_parent_encounter"))
+    linked = left_lookup(obs.select("obs_id", "encounter_id", "obs_group_id"), "obs_group_id", parents, "_pid")
+    return linked.where(~F.col("_parent_encounter").eqNullSafe(F.col("encounter_id"))).select(
+        F.col("obs_id").alias("_top_id"), F.col("encounter_id").alias("_top_encounter"))
+
+
 def encounter_observations(obs: DataFrame, encounter: DataFrame, metadata_entry: DataFrame,
                            concept_name: DataFrame) -> DataFrame:
     """encounter_id, obs: the JSON list of the encounter's observations (sorted by element text)."""
@@ -75,13 +84,12 @@ def encounter_observations(obs: DataFrame, encounter: DataFrame, metadata_entry:
         encounter.select("encounter_id"), "encounter_id", "left_semi")
     labels = broadcast_if_small(concept_labels(metadata_entry, concept_name))
     rows = _labelled(in_encounters, labels)
-    members = (rows.where(F.col("obs_group_id").isNotNull())
+    rows = left_lookup(rows, "obs_group_id", _top_level(in_encounters), "_top_id")
+    nested = F.coalesce(F.col("_top_encounter") == F.col("encounter_id"), F.lit(False))
+    members = (rows.where(nested)
                .groupBy(F.col("obs_group_id").alias("_parent_id"))
                .agg(F.sort_array(F.collect_list(_element())).alias("_members")))
-    parents = obs.select(F.col("obs_id").alias("_pid"), F.lit(True).alias("_parent_exists"))
-    rows = left_lookup(rows, "obs_group_id", parents, "_pid")
-    top = rows.where(F.col("_parent_exists").isNull())
-    top = left_lookup(top, "obs_id", members, "_parent_id", split_nulls=False)
+    top = left_lookup(rows.where(~nested), "obs_id", members, "_parent_id", split_nulls=False)
     return nest_json_array(top, "encounter_id", _element(F.col("_members")), "obs")
 
 

@@ -149,54 +149,6 @@ def observation_group_members(obs: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB or Spark SQL over tables registered under their names) ------------
 
-ORDERS_FLAT_SQL = """
-SELECT o.order_id, o.concept_id, o.date_activated, o.voided, e.encounter_id, e.patient_id,
-       e.encounter_type, e.location_id, e.visit_id, e.encounter_datetime, p.gender, p.birthdate,
-       p.dead, p.death_date, p.uuid, v.visit_type_id
-FROM clinical_orders o
-JOIN encounter e ON e.encounter_id = o.encounter_id
-LEFT JOIN person p ON p.person_id = e.patient_id
-LEFT JOIN visit v ON v.visit_id = e.visit_id
-ORDER BY e.encounter_id, o.order_id
-"""
-
-OBSERVATIONS_LINKED_SQL = """
-SELECT o.obs_id, o.concept_id, o2.concept_id AS parent_concept_id, e.encounter_id, o.obs_datetime,
-       o.obs_group_id, o.value_coded, o.value_drug, o.value_datetime, o.value_numeric,
-       o.value_modifier, o.value_text, o.date_created, o.voided, o.person_id AS patient_id,
-       e.encounter_type, o.location_id, e.visit_id, e.encounter_datetime, p.gender, p.birthdate,
-       p.dead, p.death_date, p.uuid, v.visit_type_id
-FROM obs o
-JOIN encounter e ON e.encounter_id = o.encounter_id
-LEFT JOIN person p ON p.person_id = o.person_id
-LEFT JOIN visit v ON v.visit_id = e.visit_id
-LEFT JOIN obs o2 ON o.obs_group_id = o2.obs_id
-WHERE o.encounter_id IS NOT NULL
-"""
-
-OBSERVATIONS_STANDALONE_SQL = """
-SELECT o.obs_id, o.concept_id, o2.concept_id AS parent_concept_id, o.obs_datetime, o.obs_group_id,
-       o.value_coded, o.value_drug, o.value_datetime, o.value_numeric, o.value_modifier,
-       o.value_text, o.date_created, o.voided, o.person_id AS patient_id,
-       CAST(999 AS BIGINT) AS encounter_type, o.location_id, CAST(0 AS BIGINT) AS visit_id,
-       o.obs_datetime AS encounter_datetime, p.gender, p.birthdate, p.dead, p.death_date, p.uuid,
-       CAST(999 AS BIGINT) AS visit_type_id
-FROM obs o
-JOIN person p ON p.person_id = o.person_id
-LEFT JOIN obs o2 ON o.obs_group_id = o2.obs_id
-WHERE o.encounter_id IS NULL
-"""
-
-ALL_OBSERVATIONS_SQL = f"""
-SELECT * FROM ({OBSERVATIONS_LINKED_SQL}) linked
-UNION ALL
-SELECT obs_id, concept_id, parent_concept_id, CAST(NULL AS BIGINT) AS encounter_id, obs_datetime,
-       obs_group_id, value_coded, value_drug, value_datetime, value_numeric, value_modifier,
-       value_text, date_created, voided, patient_id, encounter_type, location_id, visit_id,
-       encounter_datetime, gender, birthdate, dead, death_date, uuid, visit_type_id
-FROM ({OBSERVATIONS_STANDALONE_SQL}) standalone
-"""
-
 OBSERVATIONS_UNCOVERED_SQL = """
 SELECT o.obs_id, 'unknown_encounter' AS reason FROM obs o
 WHERE o.encounter_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM encounter e WHERE e.encounter_id = o.encounter_id)

@@ -134,9 +134,9 @@ def test_snapshot_changes_against_brute_force(spark):
     got = {r.key_id: r for r in capture.snapshot_changes(
         spark.createDataFrame(old, schema), spark.createDataFrame(new, schema), "id").collect()}
     assert {k: r.op for k, r in got.items()} == {3: "u", 4: "d", 5: "c"}
-    assert json.loads(got[4].before_json) == {"id": 4, "name": "d", "born": -1, "score": 0.0}
+    assert json.loads(got[4].before_json) == {"id": 4, "name": "d", "born": -1, "seen": None, "score": 0.0}
     assert got[4].after_json is None and got[5].before_json is None
-    assert json.loads(got[3].after_json) == {"id": 3, "name": "C", "seen": 1704110400500, "score": 2.0}
+    assert json.loads(got[3].after_json) == {"id": 3, "name": "C", "born": None, "seen": 1704110400500, "score": 2.0}
     empty = spark.createDataFrame([], schema)
     assert {r.op for r in capture.snapshot_changes(empty, spark.createDataFrame(new, schema), "id").collect()} == {"c"}
 

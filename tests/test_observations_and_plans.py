@@ -4,7 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,29 +68,26 @@ def test_group_members_against_brute_force(spark, odd):
     assert got == want
 
 
-def test_encounter_observation_lists_hold_every_observation_once(spark, sf001):
-    rows = obs_rows(sf001)
-    encounters = {r["encounter_id"] for r in pq.read_table(f"{sf001}/encounter.parquet").to_pylist()}
-    in_encounters = [r for r in rows if r["encounter_id"] in encounters]
-    ids = {r["obs_id"] for r in rows}
-    counted = Counter()
-    for r in observation_documents.encounter_observations_query(spark, sf001).collect():
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_encounter_observation_lists_hold_every_observation_once(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    encounters = {r["encounter_id"] for r in pq.read_table(f"{root}/encounter.parquet").to_pylist()}
+    want = defaultdict(list)
+    for r in obs_rows(root):
+        if r["encounter_id"] is not None and r["encounter_id"] in encounters:
+            want[r["encounter_id"]].append(r["uuid"] or str(r["obs_id"]))
+    got = {}
+    for r in observation_documents.encounter_observations_query(spark, root).collect():
         elements = json.loads(r.obs)
-        texts = [json.dumps(e, separators=(",", ":"), ensure_ascii=False) for e in elements]
-        assert texts == sorted(texts) or len(texts) < 2
-        for e in elements:
-            counted[r.encounter_id] += 1 + len(e.get("groupMembers", []))
-    want = Counter()
-    for r in in_encounters:
-        parent = r["obs_group_id"]
-        nested = parent in ids and parent is not None
-        parent_in_same = nested and any(p["obs_id"] == parent for p in in_encounters)
-        # Members are counted under their parent's encounter.
-        key = next(p["encounter_id"] for p in in_encounters if p["obs_id"] == parent) if parent_in_same else (
-            None if nested else r["encounter_id"])
-        if key is not None:
-            want[key] += 1
-    assert counted == want
+        got[r.encounter_id] = sorted(e["uuid"] for top in elements for e in (top, *top.get("groupMembers", [])))
+    assert got == {encounter: sorted(uuids) for encounter, uuids in want.items()}
+
+
+def test_members_nest_under_a_top_level_parent_of_their_encounter_only(spark):
+    obs = spark.createDataFrame(
+        [(1, 7, None), (2, 7, 1), (3, 7, 2), (4, 8, 1), (5, 8, 99)], "obs_id long, encounter_id long, obs_group_id long")
+    top = {r["_top_id"]: r["_top_encounter"] for r in observation_documents._top_level(obs).collect()}
+    assert top == {1: 7, 4: 8, 5: 8}
 
 
 def plan_text(df) -> str:
