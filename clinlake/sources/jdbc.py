@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 # Rows fetched per round trip.
-DEFAULT_FETCH_SIZE = 4566
+# Rows per round trip: enough to hide the network's delay, a few MB of wide rows.
+DEFAULT_FETCH_SIZE = 10_000
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str,
