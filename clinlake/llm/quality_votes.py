@@ -88,8 +88,8 @@ def good_log_odds(voted: DataFrame, rules: list[str], rounds: int = 50) -> Colum
     rate for good and one for poor rows, and abstaining says nothing.  Only
     the counts of the distinct vote patterns, at most 3 ** len(rules), reach
     the driver.  The first guess is that a row with any vote against it is
-    poor; each rate starts from a few imaginary correct votes, which keeps it
-    off 0 and 1 and settles the case of no rows.
+    poor.  Imaginary votes, one each way for poor rows and nine to one for
+    good rows, keep the rates off 0 and 1 and settle the case of no rows.
     """
     assert len(rules) <= 9, "the vote patterns must stay few"
     counted = voted.groupBy(*rules).count().toPandas().sort_values(rules, na_position="last")
@@ -101,7 +101,7 @@ def good_log_odds(voted: DataFrame, rules: list[str], rounds: int = 50) -> Colum
         weights = np.stack([n * (1 - good), n * good])
         prior = (weights.sum(axis=1) + 1) / (n.sum() + 2)
         ups, downs = weights @ says_good, weights @ says_poor  # of poor rows, then of good rows
-        up = (ups + [[1], [9]]) / (ups + downs + 10)
+        up = (ups + [[1], [9]]) / (ups + downs + [[2], [10]])
         for_good, for_poor = np.log(up[1] / up[0]), np.log((1 - up[1]) / (1 - up[0]))
         start = np.log(prior[1] / prior[0])
         good = 1 / (1 + np.exp(-np.clip(start + says_good @ for_good + says_poor @ for_poor, -500, 500)))

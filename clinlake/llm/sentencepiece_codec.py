@@ -51,7 +51,8 @@ class Codec:
         self.ends = np.zeros(1, dtype=np.int64)  # word k has ids[ends[k]:ends[k + 1]]
 
     def _learn(self, new: list[str]) -> None:
-        ids = self.model.encode(new, num_threads=1)
+        ids = [[self.model.piece_to_id(MARK)] if word == MARK else own
+               for word, own in zip(new, self.model.encode(new, num_threads=1), strict=True)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, np.fromiter((i for own in ids for i in own), np.int32, int(sizes.sum()))])
@@ -87,11 +88,14 @@ class _Places(dict):
 
 
 def marked_words(text: str) -> list[str]:
-    """Cut ``text`` in front of each run of spaces; of each run, the space that the encoder adds is left off."""
+    """Cut ``text`` in front of each run of spaces; of each run, the space that the encoder adds is left off.
+
+    A single space at the very end leaves nothing then, and is given as MARK.
+    """
     text = text.replace(MARK, " ")
     if text[:1] != " " and text[-1:] != " " and "  " not in text:
         return text.split(" ")
-    return [word[1:] for word in re.findall(" +[^ ]*", f" {text}")]
+    return [word[1:] or MARK for word in re.findall(" +[^ ]*", f" {text}")]
 
 
 def codec(model: bytes) -> Codec:
