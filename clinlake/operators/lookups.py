@@ -7,25 +7,23 @@ from pyspark.sql import functions as F
 
 
 def left_lookup(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str,
-                split_nulls: bool = True) -> DataFrame:
-    """Left-join ``lookup`` onto ``rows`` where ``rows[key] = lookup[lookup_key]``.
+                spread_nulls: bool = True) -> DataFrame:
+    """Left-join ``lookup`` onto ``rows`` where ``rows[key] = lookup[lookup_key]`` (a whole number).
 
     Rows whose key is null can never match, yet a hash shuffle would send all
-    of them to a single reducer.  With ``split_nulls`` they are split off
-    before the shuffle and unioned back with null lookup columns, so the join
-    only moves rows that can match (the filters reach the scan, so each row is
-    read by one branch only).  Keys that are never null, and broadcast
-    lookups, which shuffle nothing, need no split.  ``lookup`` must not carry
-    a column named like one in ``rows`` except ``lookup_key``.
+    of them to a single reducer.  With ``spread_nulls`` a second join column
+    spreads them: a hash of the row where the key is null, else 0, against 0
+    on the other side.  That 0 is computed from the key, as a constant would
+    be dropped from the join's keys.  Keys that are never null, and broadcast
+    lookups, which shuffle nothing, need no spreading.  ``lookup`` must not
+    carry a column named like one in ``rows`` except ``lookup_key``.
     """
     extra = [c for c in lookup.columns if c != lookup_key]
-    if not split_nulls:
-        return rows.join(lookup, F.col(key) == lookup[lookup_key], "left").select(*rows.columns, *extra)
-    matched = rows.where(F.col(key).isNotNull()).join(
-        lookup, F.col(key) == lookup[lookup_key], "left").select(*rows.columns, *extra)
-    nulls = rows.where(F.col(key).isNull()).select(
-        *rows.columns, *[F.lit(None).cast(lookup.schema[c].dataType).alias(c) for c in extra])
-    return matched.unionByName(nulls)
+    match = F.col(key) == lookup[lookup_key]
+    if spread_nulls:
+        spread = F.when(F.col(key).isNull(), F.xxhash64(*rows.columns)).otherwise(F.lit(0))
+        match &= spread == lookup[lookup_key].cast("long") % 1
+    return rows.join(lookup, match, "left").select(*rows.columns, *extra)
 
 
 def parent_concepts(obs: DataFrame) -> DataFrame:
@@ -38,24 +36,24 @@ def with_parent_concept(rows: DataFrame, all_obs: DataFrame) -> DataFrame:
     return left_lookup(rows, "obs_group_id", parent_concepts(all_obs), "_parent_obs_id")
 
 
-# Largest lookup, in rows, that is broadcast to every task of a join.  A
-# dictionary of this many narrow rows stays well under a hundred megabytes.
-BROADCAST_ROW_LIMIT = 500_000
+# Largest lookup, in bytes of its rows as JSON text, that is broadcast to every task of a join.
+BROADCAST_BYTE_LIMIT = 64 * 2 ** 20
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``lookup`` for broadcasting after checking that it has at most ``max_rows`` rows.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``lookup`` for broadcasting after checking that its rows take at most ``max_bytes``.
 
     For lookups derived by joins or aggregations Spark cannot estimate the
     size before running, so without this the large side would be shuffled
-    first.  The check is one small counting job; a lookup over the limit (or
+    first.  The check is one small aggregation; a lookup over the limit (or
     a stream) is returned unchanged and joined by shuffling both sides.
     """
-    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup
 
 
-def fits_broadcast(frame: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``frame`` has at most ``max_rows`` rows (never true for a stream)."""
+def fits_broadcast(frame: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether the rows of ``frame``, as JSON text, take at most ``max_bytes`` (never true for a stream)."""
     if frame.isStreaming:
         return False
-    return frame.limit(max_rows + 1).count() <= max_rows
+    row = F.to_json(F.struct(*frame.columns), {"ignoreNullFields": "false"})
+    return (frame.agg(F.sum(F.octet_length(row))).first()[0] or 0) <= max_bytes

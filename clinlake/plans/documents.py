@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import orderer_label, provider_label, to_json_utc, visit_label
+from clinlake.operators.lookups import left_lookup
 from clinlake.operators.nesting import attach_arrays, nest_json_array
 from clinlake.plans import dimensions as dim
 from clinlake.session import shared_work_dir
@@ -100,16 +101,20 @@ def encounter_context(encounter: DataFrame, metadata_entry: DataFrame, visits: D
     visits = visits.withColumnRenamed("location_uuid", "visit_location_uuid").withColumnRenamed(
         "location_name", "visit_location_name")
     types = dim.encounter_type_lookup(metadata_entry)
-    return (
+    rows = (
         encounter.select("encounter_id", "uuid", "patient_id", "encounter_type", "form_id",
                          "location_id", "visit_id", "encounter_datetime")
         .join(_marked(dim.form_lookup(metadata_entry), "_has_form"), "form_id", how)
         .join(_marked(dim.location_lookup(metadata_entry), "_has_location"), "location_id", how)
         .join(_marked(types, "_has_encounter_type"),
               F.col("encounter_type") == types["encounter_type_id"], how)
-        .join(_marked(visits, "_has_visit"), "visit_id", how)
-        .join(_marked(patients, "_has_patient"), "patient_id", how)
     )
+    visits = _marked(visits, "_has_visit")
+    if keep_all:  # many encounters have no visit
+        rows = left_lookup(rows, "visit_id", visits.withColumnRenamed("visit_id", "_visit_id"), "_visit_id")
+    else:
+        rows = rows.join(visits, "visit_id")
+    return rows.join(_marked(patients, "_has_patient"), "patient_id", how)
 
 
 def assemble_documents(context: DataFrame, staffing: DataFrame, orders: DataFrame,

@@ -1,9 +1,8 @@
 """Copying the clinical database into columnar storage.
 
 Each table is read in parallel key ranges (``sources.jdbc`` for a live
-database; any DataFrame source works) and written as Parquet, clustered by
-key range so later key lookups and range scans skip files.  The copy report
-is computed from the written files, so it shows what actually landed.
+database; any DataFrame source works) and written as Parquet, one file per
+range, so later key lookups and range scans skip files.  The copy report is computed from the written files, so it shows what actually landed.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from clinlake.sources import jdbc
 from clinlake.sources.tables import CLINICAL_TABLES, TABLE_KEYS, read_table
 
 
-def copy_table(frame: DataFrame, key: str, path: str, ranges: int) -> None:
-    """Write ``frame`` as Parquet in ``ranges`` key-range files (a range-partitioned shuffle)."""
-    frame.repartitionByRange(ranges, F.col(key)).write.mode("errorifexists").parquet(path)
+def copy_table(frame: DataFrame, path: str) -> None:
+    """Write each partition of ``frame`` as it comes, so a live source is read once and nothing is shuffled."""
+    frame.write.mode("errorifexists").parquet(path)
 
 
 def copy_report(spark: SparkSession, dest: str, tables: list[str]) -> DataFrame:
@@ -41,30 +40,33 @@ def copy_report(spark: SparkSession, dest: str, tables: list[str]) -> DataFrame:
 
 
 def ingest(spark: SparkSession, read: Callable[[str], DataFrame], dest: str,
-           tables: list[str] = CLINICAL_TABLES, ranges: int = 8) -> DataFrame:
+           tables: list[str] = CLINICAL_TABLES) -> DataFrame:
     """Copy every table that ``read(name)`` yields to ``dest/<name>`` and report the copy."""
     for name in tables:
-        copy_table(read(name), TABLE_KEYS[name], f"{dest}/{name}", ranges)
+        copy_table(read(name), f"{dest}/{name}")
     return copy_report(spark, dest, tables)
 
 
 def ingest_from_database(spark: SparkSession, url: str, dest: str, properties: dict[str, str],
-                         partitions: dict[str, int] | None = None, tables: list[str] = CLINICAL_TABLES,
-                         ranges: int = 8) -> DataFrame:
-    """Copy the clinical tables of a live database, each read in parallel key ranges."""
+                         partitions: dict[str, int] | None = None,
+                         tables: list[str] = CLINICAL_TABLES) -> DataFrame:
+    """Copy the clinical tables of a live database, each read in parallel key ranges.
+
+    ``partitions`` sets the number of ranges by table; by default it follows the span of the keys.
+    """
     partitions = partitions or {}
 
     def read(name: str) -> DataFrame:
-        return jdbc.read_partitioned(spark, url, name, TABLE_KEYS[name], partitions.get(name, ranges),
+        return jdbc.read_partitioned(spark, url, name, TABLE_KEYS[name], partitions.get(name),
                                      properties)
 
-    return ingest(spark, read, dest, tables, ranges)
+    return ingest(spark, read, dest, tables)
 
 
-def ingest_from_export(spark: SparkSession, root: str, dest: str, tables: list[str] = CLINICAL_TABLES,
-                       ranges: int = 8) -> DataFrame:
+def ingest_from_export(spark: SparkSession, root: str, dest: str,
+                       tables: list[str] = CLINICAL_TABLES) -> DataFrame:
     """Copy the clinical tables of an exported Parquet folder."""
-    return ingest(spark, lambda name: read_table(spark, root, name), dest, tables, ranges)
+    return ingest(spark, lambda name: read_table(spark, root, name), dest, tables)
 
 
 def source_table_ingest_query(spark: SparkSession, root: str) -> DataFrame:

@@ -45,8 +45,8 @@ def _labelled(obs: DataFrame, labels: DataFrame) -> DataFrame:
     value, value_type = tag_value(obs)
     rows = obs.select("obs_id", "uuid", "encounter_id", "obs_group_id", "obs_datetime", "concept_id",
                       "value_coded", value.alias("_value"), value_type.alias("_value_type"))
-    rows = left_lookup(rows, "concept_id", question, "_q_id", split_nulls=False)
-    return left_lookup(rows, "value_coded", answer, "_a_id", split_nulls=False)
+    rows = left_lookup(rows, "concept_id", question, "_q_id", spread_nulls=False)
+    return left_lookup(rows, "value_coded", answer, "_a_id", spread_nulls=False)
 
 
 def _value() -> Column:
@@ -89,7 +89,7 @@ def encounter_observations(obs: DataFrame, encounter: DataFrame, metadata_entry:
     members = (rows.where(nested)
                .groupBy(F.col("obs_group_id").alias("_parent_id"))
                .agg(F.sort_array(F.collect_list(_element())).alias("_members")))
-    top = left_lookup(rows.where(~nested), "obs_id", members, "_parent_id", split_nulls=False)
+    top = left_lookup(rows.where(~nested), "obs_id", members, "_parent_id", spread_nulls=False)
     return nest_json_array(top, "encounter_id", _element(F.col("_members")), "obs")
 
 

@@ -54,7 +54,7 @@ def orders_flat(clinical_orders: DataFrame, encounter: DataFrame, person: DataFr
                 visit: DataFrame) -> DataFrame:
     """Every order of a known encounter with encounter, demographics and visit type, by encounter_id."""
     context = encounter_visit_context(encounter, visit)
-    context = left_lookup(context, "patient_id", person_demographics(person), "_person_id", split_nulls=False)
+    context = left_lookup(context, "patient_id", person_demographics(person), "_person_id", spread_nulls=False)
     orders = clinical_orders.select("order_id", "concept_id", "date_activated", "voided", "encounter_id")
     return orders.join(context, "encounter_id").select(
         "order_id", "concept_id", "date_activated", "voided", "encounter_id", "patient_id",
@@ -69,7 +69,7 @@ def observations_linked(obs: DataFrame, encounter: DataFrame, person: DataFrame,
         "encounter_datetime", "visit_type_id")
     rows = (observation_columns(obs).where(F.col("encounter_id").isNotNull())
             .join(context, F.col("encounter_id") == context["_encounter_id"]).drop("_encounter_id"))
-    rows = left_lookup(rows, "person_id", person_demographics(person), "_person_id", split_nulls=False)
+    rows = left_lookup(rows, "person_id", person_demographics(person), "_person_id", spread_nulls=False)
     rows = with_parent_concept(rows, obs)
     return rows.select(*[F.col("person_id").alias("patient_id") if c == "patient_id" else F.col(c)
                          for c in LINKED_COLUMNS])

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Rows fetched per round trip.
 # Rows per round trip: enough to hide the network's delay, a few MB of wide rows.
 DEFAULT_FETCH_SIZE = 10_000
+KEYS_PER_RANGE = 1_000_000  # one task's share: some hundred MB of wide rows at most
 
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str,
@@ -26,13 +26,21 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str,
     return int(row["lo"]), int(row["hi"])
 
 
-def read_partitioned(spark: SparkSession, url: str, table: str, key: str, num_partitions: int,
+def ranges_for(bounds: tuple[int, int]) -> int:
+    """The number of key ranges to read a table in, which grows with the span of its keys."""
+    return (bounds[1] - bounds[0]) // KEYS_PER_RANGE + 1
+
+
+def read_partitioned(spark: SparkSession, url: str, table: str, key: str, num_partitions: int | None = None,
                      properties: dict[str, str] | None = None, fetch_size: int = DEFAULT_FETCH_SIZE,
                      bounds: tuple[int, int] | None = None) -> DataFrame:
     """The whole table, read in parallel key ranges."""
     props = {"fetchsize": str(fetch_size), **(properties or {})}
     bounds = bounds or key_bounds(spark, url, table, key, props)
-    if bounds is None or num_partitions <= 1 or bounds[0] == bounds[1]:
+    if bounds is None:
+        return spark.read.jdbc(url, table, properties=props)
+    num_partitions = num_partitions or ranges_for(bounds)
+    if num_partitions == 1 or bounds[0] == bounds[1]:
         return spark.read.jdbc(url, table, properties=props)
     lower, upper = bounds
     return spark.read.jdbc(url, table, column=key, lowerBound=lower, upperBound=upper + 1,
