@@ -40,7 +40,14 @@ def text(col: str = "value") -> Column:
 def decode_after(image_ddl: str, value: Column | None = None) -> Column:
     """The typed ``payload.after`` struct; null value, malformed JSON or null after give nulls."""
     value = text() if value is None else value
-    return F.from_json(value, envelope_schema(image_ddl)).getField("payload").getField("after")
+    envelope = F.when(is_one_value(value), F.from_json(value, envelope_schema(image_ddl)))
+    return envelope.getField("payload").getField("after")
+
+
+def is_one_value(value: Column) -> Column:
+    """Whether a text is one JSON value with nothing behind it, which JSON functions would overlook."""
+    values = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(values) == 1, F.lit(False))
 
 
 def topic_parts(col: str = "topic") -> Column:

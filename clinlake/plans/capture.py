@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
-from clinlake.functions.changes import (GENERIC_PAYLOAD, OPERATIONS, database_of, is_table_topic,
+from clinlake.functions.changes import (GENERIC_PAYLOAD, OPERATIONS, database_of, is_one_value, is_table_topic,
                                         key_payload, server_of, table_of, text)
 from clinlake.operators.sequence import BLOCK_COLUMN, clustered_by_block, max_before, number_rows
 from clinlake.session import shared_work_dir
@@ -54,7 +54,7 @@ def _parsed(records: DataFrame) -> DataFrame:
         *RECORD_COLUMNS,
         value.alias("_text"),
         F.when(F.col("value").isNull(), F.lit(True)).otherwise(F.lit(False)).alias("_tombstone"),
-        (F.json_object_keys(value).isNotNull() & F.is_valid_utf8(value)).alias("_is_object"),
+        (F.json_object_keys(value).isNotNull() & is_one_value(value) & F.is_valid_utf8(value)).alias("_is_object"),
         F.json_object_keys(payload).isNotNull().alias("_has_payload"),
         F.from_json(payload, GENERIC_PAYLOAD).alias("_payload"),
     )
@@ -144,12 +144,6 @@ def state_as_of(events: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     return latest_images(events.where(F.col("record_time") <= F.lit(utc_time(as_of))))
 
 
-def typed_images(state: DataFrame, table: str, image_ddl: str) -> DataFrame:
-    """Latest live images of one table parsed into columns (missing fields null, extra ignored)."""
-    return (state.where(F.col("table_name") == table)
-            .select(F.from_json("after_json", image_ddl).alias("_image"), "offset").select("_image.*"))
-
-
 def topic_summary(records: DataFrame) -> DataFrame:
     """Per topic partition: rows, distinct positions, tombstone positions, offset and time range.
 
@@ -205,8 +199,8 @@ def route_records(records: DataFrame, allowed_databases: list[str]) -> DataFrame
 
 
 def write_routed(routed: DataFrame, path: str, mode: str = "append") -> None:
-    """One folder per table: ``path/database=<db>/table_name=<table>/``."""
-    routed.write.mode(mode).partitionBy("database", "table_name").parquet(path)
+    """One folder per table: ``path/server=<server>/database=<db>/table_name=<table>/``."""
+    routed.write.mode(mode).partitionBy("server", "database", "table_name").parquet(path)
 
 
 ROUTED_COLUMNS = ["topic", "partition", "offset", "server", "database", "table_name", "value"]
@@ -214,16 +208,14 @@ ROUTED_COLUMNS = ["topic", "partition", "offset", "server", "database", "table_n
 
 def read_routed(spark: SparkSession, path: str, database: str | None = None,
                 table: str | None = None) -> DataFrame:
-    """Routed records, optionally of one database and table (only that folder is listed and read)."""
-    reader = spark.read.option("basePath", path).schema(
-        "topic string, partition int, offset bigint, server string, value string, "
-        "database string, table_name string")
-    folder = path
+    """Routed records, optionally of one database and table (only their folders are read)."""
+    rows = spark.read.schema("topic string, partition int, offset bigint, value string, "
+                             "server string, database string, table_name string").parquet(path)
     if database:
-        folder += f"/database={database}"
-        if table:
-            folder += f"/table_name={table}"
-    return reader.parquet(folder).select(*ROUTED_COLUMNS)
+        rows = rows.where(F.col("database") == database)
+    if table:
+        rows = rows.where(F.col("table_name") == table)
+    return rows.select(*ROUTED_COLUMNS)
 
 
 def write_validated(records: DataFrame, events_path: str, quarantine_path: str) -> None:

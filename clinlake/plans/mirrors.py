@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.changes import epoch_days_to_date, epoch_millis_to_time, flag
 from clinlake.plans.capture import CURRENT_STATE_SQL, decoded_events, latest_changes
 from clinlake.sources import versioned
-from clinlake.sources.tables import read_table
+from clinlake.sources.topics import RECORD_SCHEMA
 
 OFFSET, DELETED = "_offset", "_deleted"
 
@@ -107,9 +107,10 @@ def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec,
 
 
 def read_mirror(spark: SparkSession, table_path: str, spec: MirrorSpec) -> DataFrame:
+    """The live rows of a mirror; none before its first change."""
     stored = versioned.read_buckets(spark, table_path)
     if stored is None:
-        raise FileNotFoundError(f"no committed mirror at {table_path}")
+        return mirror_from_records(spark.createDataFrame([], RECORD_SCHEMA), spec)
     return live_rows(stored, spec)
 
 
@@ -118,16 +119,6 @@ def mirror_from_records(records: DataFrame, spec: MirrorSpec) -> DataFrame:
     return live_rows(mirror_changes(decoded_events(records, deduplicate=False), spec), spec)
 
 
-# Queries over an exported table folder (a single full replay) -----------------------------
-
-def patient_mirror_query(spark: SparkSession, root: str) -> DataFrame:
-    return mirror_from_records(read_table(spark, root, "change_records"), PATIENT_MIRROR)
-
-
-def person_mirror_query(spark: SparkSession, root: str) -> DataFrame:
-    return mirror_from_records(read_table(spark, root, "change_records"), PERSON_MIRROR)
-
-
 # Reference SQL (DuckDB over tables registered under their names) -------------------------
 
 def _mirror_sql(table: str, key: str, columns: str) -> str:

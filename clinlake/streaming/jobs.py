@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.plans import mirrors
-from clinlake.plans.topics import CLINICAL_TOPICS, topic_records_raw
+from clinlake.plans import registrations as reg
+from clinlake.plans.change_documents import STATE_SCHEMA, documents_for
+from clinlake.plans.topics import CLINICAL_TOPICS, topic_records_raw, values_as_text
 from clinlake.session import shared_work_dir
 from clinlake.sources import versioned
 from clinlake.sources.tables import Tables
@@ -24,7 +26,7 @@ from clinlake.streaming import mirror as mirror_stream
 from clinlake.streaming import registrations as reg_stream
 from clinlake.streaming import relay
 from clinlake.streaming.documents import start_document_refresh
-from clinlake.streaming.runner import finish
+from clinlake.streaming.runner import checkpointed, finish
 
 RECORDS_FILE = "change_records.parquet"
 
@@ -37,6 +39,41 @@ def archived_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_archive(spark, root, streaming=True, file_glob=RECORDS_FILE)
 
 
+def appended(spark: SparkSession, job: str, stream: DataFrame) -> DataFrame:
+    """Run ``stream`` to the end of its input in append mode and return the rows it wrote."""
+    work = job_folder(spark, job)
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", f"{work}/table")
+    finish(checkpointed(writer, f"{work}/checkpoint", available_now=True).start())
+    return spark.read.schema(stream.schema).parquet(f"{work}/table")
+
+
+def patient_change_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the patient topic as a typed row with its record time."""
+    return appended(spark, "patient-changes", reg.patient_changes(archived_stream(spark, root)))
+
+
+def person_change_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the person topic as a typed row with its record time."""
+    return appended(spark, "person-changes", reg.person_changes(archived_stream(spark, root)))
+
+
+def registration_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Person changes with the patient changes of the same id in the ten minutes before."""
+    return appended(spark, "registrations", reg_stream.registration_pairs(archived_stream(spark, root), deduplicate=False))
+
+
+def hourly_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of these pairs per hour and creating user, written once the hour is closed."""
+    return appended(spark, "hourly-statistics",
+                    reg_stream.hourly_registrations(archived_stream(spark, root), deduplicate=False))
+
+
+def hourly_registration_ages_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The same by the person's age; distinct patients are estimated, as a stream can't count them exactly."""
+    pairs = reg_stream.registration_pairs(archived_stream(spark, root), deduplicate=False)
+    return appended(spark, "hourly-ages", reg.hourly_ages(pairs, exact=False))
+
+
 def hourly_registrations_restartable(spark: SparkSession, root: str) -> DataFrame:
     work = job_folder(spark, "hourly-registrations")
     finish(reg_stream.start_hourly_registrations(
@@ -70,6 +107,8 @@ def fan_out(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS) -> D
                                   available_now=True)
     for query in queries.values():
         finish(query)
+    relay.register_file_view(spark, raw, f"{work}/checkpoint/tables/raw", records.schema)
+    relay.register_file_view(spark, text, f"{work}/checkpoint/tables/text", values_as_text(records).schema)
     outputs = [
         ("raw", spark.table(raw)),
         ("text", spark.table(text)),
@@ -105,12 +144,17 @@ def topic_records_queryable(spark: SparkSession, root: str, pattern: str = CLINI
     records = topic_records_raw(archived_stream(spark, root), pattern)
     finish(relay.start_queryable_table(records, name, f"{work}/table", f"{work}/checkpoint",
                                        available_now=True))
+    relay.register_file_view(spark, name, f"{work}/table", records.schema)
     return spark.table(name)
 
 
 def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep a document table current from the change topics; return it after the last batch."""
     work = job_folder(spark, "document-refresh")
-    finish(start_document_refresh(archived_stream(spark, root), Tables(spark, root), f"{work}/state",
+    tables = Tables(spark, root)
+    finish(start_document_refresh(archived_stream(spark, root), tables, f"{work}/state",
                                   f"{work}/documents", f"{work}/checkpoint", available_now=True))
-    return versioned.read_buckets(spark, f"{work}/documents")
+    documents = versioned.read_buckets(spark, f"{work}/documents")
+    if documents is None:  # no change so far
+        return documents_for(tables, spark.createDataFrame([], STATE_SCHEMA), None)
+    return documents

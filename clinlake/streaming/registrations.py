@@ -55,10 +55,3 @@ def start_hourly_registrations(records: DataFrame, table_path: str, checkpoint:
     stats = hourly_registrations(records)
     writer = stats.writeStream.outputMode("append").format("parquet").option("path", table_path)
     return checkpointed(writer, checkpoint, name, available_now, processing_time).start()
-
-
-def start_registration_console(records: DataFrame, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Print matched pairs as they are found (for watching a live system)."""
-    writer = registration_pairs(records).writeStream.outputMode("append").format("console").option(
-        "truncate", "false")
-    return checkpointed(writer, checkpoint, name).start()

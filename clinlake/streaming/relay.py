@@ -1,4 +1,4 @@
-"""Raw change-record relays: queryable memory tables, Parquet archives, topic republishing,
+"""Raw change-record relays: queryable tables, Parquet archives, topic republishing,
 and fan-out of one subscription to several of them.
 
 Each output is its own streaming query with its own checkpoint, so each can
@@ -7,10 +7,11 @@ stop, restart and fall behind independently of the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.types import StructType
 
 from clinlake.plans.topics import keys_and_values_as_text, values_as_text
 from clinlake.streaming.runner import checkpointed, require_stream
@@ -32,43 +33,47 @@ def start_queryable_table(records: DataFrame, name: str, path: str, checkpoint:
     Records go to Parquet files through the file sink, whose commit log makes
     every query see whole micro-batches only; ``name`` is a view over the
     folder, re-listed by each query, so it grows as the stream runs.  Nothing
-    is held in driver memory.
+    is held in driver memory.  The call doesn't wait for records: until the
+    first have been written, ``name`` is an empty table.
     """
     frame = values_as_text(require_stream(records)) if text else require_stream(records)
     writer = frame.writeStream.outputMode("append").format("parquet").option("path", path)
-    query = checkpointed(writer, checkpoint, None, available_now, processing_time).start()
-    query.processAllAvailable()
-    register_file_view(frame.sparkSession, name, path, frame.schema)
-    return query
+    if not register_file_view(frame.sparkSession, name, path, frame.schema):
+        frame.sparkSession.streams.addListener(_ViewOfFirstFiles(frame.sparkSession, name, path, frame.schema))
+    return checkpointed(writer, checkpoint, None, available_now, processing_time).start()
 
 
-def register_file_view(spark, name: str, path: str, schema) -> None:
+class _ViewOfFirstFiles(StreamingQueryListener):
+    """Points a view at its folder as soon as a micro-batch has written files there."""
+
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType):
+        self.view, self.found = (spark, name, path, schema), False
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if not self.found:
+            self.found = register_file_view(*self.view)
+
+    def onQueryTerminated(self, event) -> None:
+        self.onQueryProgress(event)
+
+
+def register_file_view(spark: SparkSession, name: str, path: str, schema: StructType) -> bool:
     """A view over a file-sink folder that each query re-lists (it is SQL text, not a plan).
 
     Until the first micro-batch has committed files, the view is an empty
-    table with the right columns; call again to pick up the folder.
+    table with the right columns; call again to pick up the folder.  Returns
+    whether the folder has been picked up.
     """
     columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
     try:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} FROM parquet.`{path}`")
+        return True
     except AnalysisException:
         spark.createDataFrame([], schema).createOrReplaceTempView(name)
-
-
-def start_memory_table(records: DataFrame, name: str, checkpoint: str | None = None,
-                       text: bool = False, available_now: bool = False) -> StreamingQuery:
-    """Keep records (or their values as text) in an in-memory table ``name`` on the driver.
-
-    For inspecting small streams only: every row is collected to the driver.
-    ``start_queryable_table`` serves the same purpose at any volume.
-    """
-    frame = values_as_text(require_stream(records)) if text else require_stream(records)
-    writer = frame.writeStream.outputMode("append").format("memory").queryName(name)
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        return False
 
 
 def start_console(frame: DataFrame, checkpoint: str | None = None, output_mode: str = "append",

@@ -4,7 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,7 +103,7 @@ def encounter_documents_plan(spark, root):
 
 @pytest.mark.parametrize("query", [
     encounter_documents_plan, documents.dropped_orders_query, reporting.all_observations_query,
-    observation_documents.encounter_observations_query, reg.hourly_registrations_query,
+    observation_documents.encounter_observations_query, reg.hourly_registrations_exact_query,
     topics.typed_observation_stream_query,
 ], ids=lambda q: q.__name__)
 def test_plans_have_no_python_and_no_cartesian_product(spark, sf001, query):

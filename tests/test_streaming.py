@@ -110,6 +110,14 @@ def test_archive_keeps_every_record_once_across_restarts(spark, sf001, tmp_path)
     assert len(topics) == source.select("topic").distinct().count()
 
 
+def rows_by_name(spark, name: str, least: int) -> int:
+    """Rows of a named table, once it has ``least`` or half a minute has passed."""
+    end = time.time() + 30
+    while (rows := spark.sql(f"SELECT count(*) FROM {name}").first()[0]) < least and time.time() < end:
+        time.sleep(0.2)
+    return rows
+
+
 def test_fan_out_feeds_independent_outputs(spark, sf001, tmp_path):
     split_records(sf001, tmp_path / "in", parts=2)
     records = read_archive(spark, str(tmp_path / "in"), streaming=True)
@@ -119,8 +127,7 @@ def test_fan_out_feeds_independent_outputs(spark, sf001, tmp_path):
     for q in queries.values():
         q.processAllAvailable()
     total = spark.read.parquet(f"{sf001}/change_records.parquet").count()
-    assert spark.sql("SELECT count(*) FROM fan_raw").first()[0] == total
-    assert spark.sql("SELECT count(*) FROM fan_text").first()[0] == total
+    assert rows_by_name(spark, "fan_raw", total) == rows_by_name(spark, "fan_text", total) == total
     for q in queries.values():
         q.stop()
     assert spark.read.parquet(str(tmp_path / "archive")).count() == total
@@ -155,17 +162,18 @@ def test_unmatched_patients_stream_form_runs(spark, sf001, tmp_path):
 
 
 def test_queryable_table_grows_while_the_stream_runs(spark, sf001, tmp_path):
-    split_records(sf001, tmp_path / "in", parts=2, last=1)
+    (tmp_path / "in").mkdir()
     records = read_archive(spark, str(tmp_path / "in"), streaming=True)
     query = relay.start_queryable_table(records, "live_records", str(tmp_path / "table"), str(tmp_path / "ckpt"))
     try:
-        first = spark.sql("SELECT count(*) FROM live_records").first()[0]
+        assert spark.sql("SELECT count(*) FROM live_records").first()[0] == 0
+        total = spark.read.parquet(f"{sf001}/change_records.parquet").count()
+        split_records(sf001, tmp_path / "in", parts=2, last=1)
+        first = rows_by_name(spark, "live_records", 1)
         split_records(sf001, tmp_path / "in", parts=2, first=1)
-        query.processAllAvailable()
-        second = spark.sql("SELECT count(*) FROM live_records").first()[0]
+        second = rows_by_name(spark, "live_records", total)
     finally:
         query.stop()
-    total = spark.read.parquet(f"{sf001}/change_records.parquet").count()
     assert 0 < first < second == total
 
 
