@@ -38,26 +38,35 @@ def start_queryable_table(records: DataFrame, name: str, path: str, checkpoint:
     """
     frame = values_as_text(require_stream(records)) if text else require_stream(records)
     writer = frame.writeStream.outputMode("append").format("parquet").option("path", path)
+    listener = None
     if not register_file_view(frame.sparkSession, name, path, frame.schema):
-        frame.sparkSession.streams.addListener(_ViewOfFirstFiles(frame.sparkSession, name, path, frame.schema))
-    return checkpointed(writer, checkpoint, None, available_now, processing_time).start()
+        listener = _ViewOfFirstFiles(frame.sparkSession, name, path, frame.schema)
+        frame.sparkSession.streams.addListener(listener)
+    query = checkpointed(writer, checkpoint, None, available_now, processing_time).start()
+    if listener:
+        listener.query_id = str(query.id)
+    return query
 
 
 class _ViewOfFirstFiles(StreamingQueryListener):
-    """Points a view at its folder as soon as a micro-batch has written files there."""
+    """Points a view at its folder as soon as a micro-batch has written files there, then leaves."""
 
     def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType):
-        self.view, self.found = (spark, name, path, schema), False
+        self.spark, self.view, self.query_id, self.done = spark, (name, path, schema), None, False
 
     def onQueryStarted(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        if not self.found:
-            self.found = register_file_view(*self.view)
+        self._look(last=False)
 
     def onQueryTerminated(self, event) -> None:
-        self.onQueryProgress(event)
+        self._look(last=str(event.id) == self.query_id)
+
+    def _look(self, last: bool) -> None:
+        if not self.done and (register_file_view(self.spark, *self.view) or last):
+            self.done = True
+            self.spark.streams.removeListener(self)
 
 
 def register_file_view(spark: SparkSession, name: str, path: str, schema: StructType) -> bool:
