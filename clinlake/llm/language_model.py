@@ -12,8 +12,8 @@ over the texts.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -52,11 +52,15 @@ def word_counts(documents: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
-def _batches(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sequences of all texts, a bounded number at a time, and the place of each one's text in ``texts``."""
+def _tokens(text: str | None) -> list[bytes]:
+    return [*lowered_words(text), END]
+
+
+def _batches(texts: Iterable[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sequences of all texts (as tokens), a bounded number at a time, and the place of each one's text in ``texts``."""
     pieces, places, size = [], [], 0
     for place, text in enumerate(texts):
-        coded = b" " * DEPTH + b" ".join([*lowered_words(text), END])
+        coded = b" " * DEPTH + b" ".join(text)
         for start in range(0, len(coded) - DEPTH, PIECE):
             pieces.append(coded[start:start + PIECE + DEPTH])
             places.append(place)
@@ -82,6 +86,12 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=values[0] - 1)) if len(values) else np.zeros(0, dtype=np.int64)
 
 
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted ``values`` and how often each is there."""
+    starts = _run_starts(values)
+    return values[starts], np.diff(starts, append=len(values))
+
+
 def _summed(sequences: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     every, of = np.concatenate(sequences), np.concatenate(counts)
     order = np.argsort(every, kind="stable")  # merges runs that are sorted already
@@ -96,12 +106,12 @@ def sequence_counts(documents: DataFrame) -> DataFrame:
         sequences, counts, held = [], [], 0
         for batch in batches:
             for learn, texts in batch.groupby("learn")["text"]:
-                for found, _ in _batches(texts):
+                for found, _ in _batches(map(_tokens, texts)):
                     found.sort()
-                    starts = _run_starts(found)
-                    sequences.append(found[starts])
-                    counts.append(np.diff(starts, append=len(found)) * bool(learn))
-                    held += len(starts)
+                    distinct, times = _counted(found)
+                    sequences.append(distinct)
+                    counts.append(times * bool(learn))
+                    held += len(distinct)
                     if held > MOST_SEQUENCES:
                         one, two = _summed(sequences, counts)
                         if 2 * len(one) > MOST_SEQUENCES:
@@ -249,7 +259,7 @@ def scored_documents(documents: DataFrame, learn: Column) -> DataFrame:
     and sequences (tables of bounded size).  The rest are joined by word or
     sequence, and as none of them is frequent, no key of these joins is hot.
     """
-    own = documents.select("doc_id", "text", F.coalesce(learn, F.lit(True)).alias("learn"))
+    own = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(True)).alias("learn"))
     words = staged(word_counts(own), "word_counts")
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     words = words.withColumn("base", F.log((F.col("count") + 0.5) / (total + 0.5 * (distinct + 1))))
@@ -259,19 +269,20 @@ def scored_documents(documents: DataFrame, learn: Column) -> DataFrame:
         *_most_frequent(words.where(F.length("word") <= COMMON_BYTES), "word", F.col("base"), COMMON_WORDS),
         *_most_frequent(sequences, "sequence", F.col("score").cast("float"), COMMON_SEQUENCES)))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, base, known, scores = shared.value
         place = {name: k for k, name in enumerate(names.to_pylist())}
         known = known.to_numpy()
         order = np.argsort(known)
-        known, scores = known[order], scores[order]
+        known, scores, base = known[order], scores[order], np.append(base, 0.0)  # the last is for words not in place
         for batch in batches:
             for start in range(0, len(batch), 1000):
-                part = batch.iloc[start:start + 1000]
-                yield from _score_words(part, place, np.append(base, 0.0))
-                yield from _score_bytes(part, known, scores)
+                part = batch.slice(start, 1000)
+                texts = list(map(_tokens, part["text"].to_pylist()))
+                yield from _score_words(part, texts, place, base)
+                yield from _score_bytes(part["row"].to_numpy(), texts, known, scores)
 
-    parts = staged(own.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+    parts = staged(own.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         score, "row long, doc_id long, learn boolean, word binary, sequence long, times long, known long, base double, score double"), "scores")
     rare_words = parts.where("word is not null").select("row", "word", "times").join(words, "word", "left").select(
         "row", "times", F.when(F.col("count").isNull(), 0).otherwise(F.col("times")).alias("known"),
@@ -290,44 +301,54 @@ def scored_documents(documents: DataFrame, learn: Column) -> DataFrame:
         *[(F.col(c) / float(np.log(10))).alias(name) for c, name in (("base", "base_score"), ("score", "score"))])
 
 
-def _score_words(batch: pd.DataFrame, place: dict[bytes, int], base: np.ndarray) -> Iterator[pd.DataFrame]:
+def _score_words(batch: pa.RecordBatch, texts: list[list[bytes]], place: dict[bytes, int],
+                 base: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each text with what its common words add up to, and one for each of its other distinct words."""
-    texts = [[*lowered_words(text), END] for text in batch["text"]]
+    every = list(chain.from_iterable(texts))
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    at = np.fromiter((i for own in texts for i in map(place.get, own, repeat(-1))), np.int64, int(sizes.sum()))
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    at = np.fromiter(map(place.get, every, repeat(-1)), np.int64, len(every))
+    starts = np.cumsum(sizes) - sizes
     common = np.add.reduceat(at >= 0, starts, dtype=np.int64)
-    yield _part(batch["row"], doc_id=batch["doc_id"].to_numpy(), learn=batch["learn"].to_numpy(), times=common, known=common,
+    yield _part(row=batch["row"], doc_id=batch["doc_id"], learn=batch["learn"], times=common, known=common,
                 base=np.add.reduceat(base[at], starts))
-    rest = [(k, word, times) for k in np.flatnonzero(common < sizes)
-            for word, times in Counter(word for word in texts[k] if word not in place).items()]
-    if rest:
-        of, words, times = zip(*rest)
-        yield _part(batch["row"].iloc[list(of)], word=words, times=times)
+    rest = np.flatnonzero(at < 0)
+    rows = np.repeat(batch["row"].to_numpy(), sizes)[rest]
+    counted = Counter(zip(rows.tolist(), map(every.__getitem__, rest.tolist())))
+    if counted:
+        rows, words = zip(*counted)
+        yield _part(row=rows, word=words, times=list(counted.values()))
 
 
-def _score_bytes(batch: pd.DataFrame, known: np.ndarray, scores: np.ndarray) -> Iterator[pd.DataFrame]:
+def _score_bytes(rows: np.ndarray, texts: list[list[bytes]], known: np.ndarray,
+                 scores: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The same for byte sequences: sorted with their text's place behind them, each distinct one is looked up once."""
-    rows, total = batch["row"].to_numpy(), np.zeros(len(batch))
-    for sequences, places in _batches(batch["text"]):
+    total = np.zeros(len(rows))
+    for sequences, places in _batches(texts):
         keys = sequences.astype(np.uint64) << 16 | places.astype(np.uint64)
         keys.sort()
+        keys, times = _counted(keys)
         sequences, places = (keys >> 16).view(np.int64), (keys & 0xFFFF).view(np.int64)
         starts = _run_starts(sequences)
         distinct, sizes = sequences[starts], np.diff(starts, append=len(keys))
         at = np.minimum(np.searchsorted(known, distinct), max(0, len(known) - 1))
         found = known[at] == distinct if len(known) else np.zeros(len(distinct), dtype=bool)
         each = np.where(found, scores[at], 0.0) if len(known) else np.zeros(len(distinct))
-        total += np.bincount(places, weights=np.repeat(each, sizes), minlength=len(batch))
-        if not found.all():
-            keys, times = np.unique(keys[np.repeat(~found, sizes)], return_counts=True)
-            yield _part(rows[(keys & 0xFFFF).view(np.int64)], sequence=(keys >> 16).view(np.int64), times=times)
-    yield _part(rows, score=total)
+        total += np.bincount(places, weights=np.repeat(each, sizes) * times, minlength=len(rows))
+        rare = np.repeat(~found, sizes)
+        if rare.any():
+            yield _part(row=rows[places[rare]], sequence=sequences[rare], times=times[rare])
+    yield _part(row=rows, score=total)
+
+
+PARTS = pa.schema({"row": pa.int64(), "doc_id": pa.int64(), "learn": pa.bool_(), "word": pa.binary(), "sequence": pa.int64(),
+                   "times": pa.int64(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()})
 
 
-def _part(rows: np.ndarray | pd.Series, **values) -> pd.DataFrame:
-    empty = {"doc_id": None, "learn": None, "word": None, "sequence": None, "times": 0, "known": 0, "base": 0.0, "score": 0.0}
-    return pd.DataFrame({"row": np.asarray(rows), **empty, **values}).astype({"doc_id": "Int64", "sequence": "Int64"})
+def _part(row, **values) -> pa.RecordBatch:
+    """Rows of a score's parts; columns that aren't given are null."""
+    values = {"row": row, **values}
+    return pa.record_batch([pa.array(values[field.name], field.type) if field.name in values
+                            else pa.nulls(len(row), field.type) for field in PARTS], schema=PARTS)
 
 
 def held_out_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
