@@ -75,7 +75,7 @@ def mixing_plan(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), ca
 def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), cap: float = 3.0,
                     seed: int = 17) -> DataFrame:
     """The rows of ``documents`` as the mix takes them: left out, once or repeated; all columns stay."""
-    sources = documents.groupBy("source").agg(F.sum(word_count("text")).alias("source_size"))
+    sources = staged(documents.groupBy("source").agg(F.sum(word_count("text")).alias("source_size")), "source_sizes")
     rate, key, times = fresh(documents, "rate"), fresh(documents, "mixed_source"), fresh(documents, "times")
     targets = broadcast_if_small(source_targets(cycled_weights(sources, weights), cap).select(
         F.col("source").alias(key), F.col("rate").alias(rate)))
