@@ -274,16 +274,32 @@ def merge_documents(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
         if c == "build_date" else F.col(c) for c in DOCUMENT_COLUMNS])
 
 
-def upsert_documents(fresh: DataFrame, table_path: str) -> DataFrame:
-    """Merge a fresh build into the versioned document table at ``table_path``.
+def changed_documents(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """What turns the stored documents into the fresh ones: new and altered documents, and stored
+    ones that were not rebuilt, marked as deleted.  The build_date alone is no alteration."""
+    content = [c for c in DOCUMENT_COLUMNS if c not in ("encounter_id", "build_date")]
+    old = stored.select(F.col("encounter_id").alias("_stored_id"), F.struct(*content).alias("_stored"))
+    gone = F.col("encounter_id").isNull()
+    return fresh.join(old, fresh["encounter_id"] == old["_stored_id"], "full").where(
+        gone | F.col("_stored_id").isNull() | ~F.struct(*content).eqNullSafe(F.col("_stored"))).select(
+        F.coalesce("encounter_id", "_stored_id").alias("encounter_id"),
+        *[c for c in DOCUMENT_COLUMNS if c != "encounter_id"], gone.alias(versioned.DELETED))
+
 
-    The merged table is committed as one new version: readers see the old
-    table or the new one, never a mix.  Returns the committed table.
+def upsert_documents(fresh: DataFrame, table_path: str, compact_after: int = 50) -> DataFrame:
+    """Bring the versioned document table at ``table_path`` up to a fresh build.
+
+    Only documents that changed are written, in one atomic commit; the others
+    keep their build_date.  After ``compact_after`` such commits the whole
+    table is written as a new version.  Returns the current table.
     """
     spark = fresh.sparkSession
-    merged = merge_documents(fresh, versioned.read_latest(spark, table_path))
-    version = versioned.commit(merged, table_path)
-    return spark.read.parquet(versioned.version_path(table_path, version))
+    stored = versioned.read_current(spark, table_path, "encounter_id")
+    if stored is None:
+        versioned.commit(fresh.select(*DOCUMENT_COLUMNS), table_path)
+    elif versioned.commit_changes(changed_documents(fresh, stored), table_path) >= compact_after:
+        versioned.commit(versioned.read_current(spark, table_path, "encounter_id"), table_path)
+    return versioned.read_current(spark, table_path, "encounter_id")
 
 
 # Queries over an exported table folder -------------------------------------------------

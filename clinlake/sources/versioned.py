@@ -19,6 +19,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
@@ -79,6 +80,44 @@ def commit(df: DataFrame, table_path: str) -> int:
     return version
 
 
+# Changes -----------------------------------------------------------------------------------
+#
+# A run that alters a few rows of a large table commits just those, beside the
+# version they alter.  Readers take the newest row of each key.  A new whole
+# version starts without changes, so committing the current rows as one
+# compacts the table.
+
+DELETED = "deleted"
+
+
+def changes_path(table_path: str, version: int) -> str:
+    return f"{table_path.rstrip('/')}/changes-{version:012d}"
+
+
+def commit_changes(changes: DataFrame, table_path: str) -> int:
+    """Add new, altered and deleted rows (marked by the boolean column DELETED) to the newest
+    version; returns how many commits of changes it has now."""
+    version = latest_version(changes.sparkSession, table_path)
+    if version is None:
+        raise ValueError(f"no version of {table_path} to change")
+    return commit(changes, changes_path(table_path, version)) + 1
+
+
+def read_current(spark: SparkSession, table_path: str, key: str) -> DataFrame | None:
+    """The newest version with its changes applied, one row per ``key``; None before any commit."""
+    whole = read_latest(spark, table_path)
+    if whole is None:
+        return None
+    folder = changes_path(table_path, latest_version(spark, table_path))
+    paths = [version_path(folder, number) for number in committed_versions(spark, folder)]
+    if not paths:
+        return whole
+    changes = spark.read.option("basePath", folder).parquet(*paths)  # adds the commit's number as column v
+    newest = changes.groupBy(key).agg(F.max_by(F.struct(*whole.columns, DELETED), "v").alias("row")).select("row.*")
+    return whole.join(newest.select(key), key, "left_anti").select(*whole.columns).unionByName(
+        newest.where(~F.col(DELETED)).drop(DELETED))
+
+
 # Bucketed tables ---------------------------------------------------------------------------
 #
 # A bucketed table spreads its rows over a fixed number of key buckets.  Each
@@ -97,8 +136,6 @@ MANIFEST = "_buckets.json"
 
 def bucket_of(key, buckets: int = DEFAULT_BUCKETS):
     """The bucket of a key column: a hash of the key modulo ``buckets``."""
-    from pyspark.sql import functions as F
-
     key = F.col(key) if isinstance(key, str) else key
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 

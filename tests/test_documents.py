@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinlake.plans import documents as docs
+from clinlake.sources import versioned
 from clinlake.sources.tables import TABLE_SCHEMAS, Tables
 
 UTC = dt.timezone.utc
@@ -207,3 +208,31 @@ def test_merge_keeps_build_date_of_unchanged_documents(spark, tables):
     assert merged[100].build_date.replace(tzinfo=UTC) == earlier
     assert merged[105].build_date.replace(tzinfo=UTC) == BUILD
     assert merged[105].orders == "[]"
+
+
+def test_upsert_writes_only_changed_documents(spark, tables, tmp_path):
+    path = str(tmp_path / "documents")
+
+    def build(day):
+        return docs.encounter_documents(tables, build_date=F.lit(dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)))
+
+    def written():
+        folder = versioned.changes_path(path, 0)
+        return [spark.read.parquet(versioned.version_path(folder, v)).count()
+                for v in versioned.committed_versions(spark, folder)]
+
+    first = docs.upsert_documents(build(1), path).collect()
+    assert docs.upsert_documents(build(2), path).exceptAll(spark.createDataFrame(first, build(1).schema)).isEmpty()
+    assert written() == [0]
+
+    one = first[0].encounter_id
+    altered = build(3).withColumn("orders", F.when(F.col("encounter_id") == one, "[1]").otherwise(F.col("orders")))
+    rows = {r.encounter_id: r for r in docs.upsert_documents(altered, path).collect()}
+    assert len(rows) == len(first) and rows[one].orders == "[1]" and written() == [0, 1]
+
+    left = {r.encounter_id for r in docs.upsert_documents(altered.where(F.col("encounter_id") != one), path).collect()}
+    assert left == set(rows) - {one} and written() == [0, 1, 1]
+
+    back = {r.encounter_id: r for r in docs.upsert_documents(build(4), path, compact_after=4).collect()}
+    assert set(back) == set(rows) and back[one].orders == first[0].orders
+    assert versioned.committed_versions(spark, path) == [0, 1]
