@@ -68,16 +68,9 @@ def mirror_changes(events: DataFrame, spec: MirrorSpec) -> DataFrame:
         F.col("offset").alias(OFFSET), F.col("deleted").alias(DELETED))
 
 
-def merge_mirror(stored: DataFrame | None, changes: DataFrame, spec: MirrorSpec) -> DataFrame:
-    """Stored rows overlaid with changes of a higher offset (a full outer join on the key)."""
-    if stored is None:
-        return changes
-    new = changes.select(*[F.col(c).alias(f"_n_{c}") for c in changes.columns])
-    joined = stored.join(new, stored[spec.key] == new[f"_n_{spec.key}"], "full_outer")
-    take_new = F.col(f"_n_{OFFSET}").isNotNull() & (
-        F.col(OFFSET).isNull() | (F.col(f"_n_{OFFSET}") > F.col(OFFSET)))
-    return joined.select(*[F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c)
-                           for c in changes.columns])
+def newest_rows(log: DataFrame, spec: MirrorSpec) -> DataFrame:
+    """Of each key the row with the highest offset, deletes included."""
+    return log.groupBy(spec.key).agg(F.max_by(F.struct(*log.columns), OFFSET).alias("row")).select("row.*")
 
 
 def live_rows(mirror: DataFrame, spec: MirrorSpec) -> DataFrame:
@@ -85,33 +78,28 @@ def live_rows(mirror: DataFrame, spec: MirrorSpec) -> DataFrame:
     return mirror.where(~F.col(DELETED)).select(*spec.column_names)
 
 
-def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec,
-                 buckets: int = versioned.DEFAULT_BUCKETS) -> int:
-    """Merge one batch of change records into the bucketed mirror table; returns the version.
+def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec, compact_after: int = 50) -> None:
+    """Add one batch of change records to the mirror table at ``table_path``.
 
-    Only the key buckets the batch touches are read, merged and rewritten.
-    The touched bucket numbers (at most ``buckets`` small integers) are the
-    only values brought to the driver.
+    Only the latest change of each key in the batch is written, and nothing
+    stored is read.  Rows carry the offset of their change, so neither a
+    replayed batch nor one that comes late does harm.  After ``compact_after``
+    batches the newest row of each key is written as a new version.
     """
+    changes = mirror_changes(decoded_events(batch, deduplicate=False), spec)
     spark = batch.sparkSession
-    changes = mirror_changes(decoded_events(batch, deduplicate=False), spec).persist()
-    touched = [r[0] for r in changes.select(versioned.bucket_of(spec.key, buckets)).distinct().collect()]
-    if not touched:
-        changes.unpersist()
-        return -1
-    stored = versioned.read_buckets(spark, table_path, changes.schema, touched)
-    merged = merge_mirror(stored, changes, spec)
-    version = versioned.commit_buckets(merged, table_path, spec.key, buckets, replaces=touched)
-    changes.unpersist()
-    return version
+    if versioned.latest_version(spark, table_path) is None:
+        versioned.commit(changes, table_path)
+    elif versioned.commit_changes(changes, table_path) >= compact_after:
+        versioned.commit(newest_rows(versioned.read_log(spark, table_path), spec), table_path)
 
 
 def read_mirror(spark: SparkSession, table_path: str, spec: MirrorSpec) -> DataFrame:
     """The live rows of a mirror; none before its first change."""
-    stored = versioned.read_buckets(spark, table_path)
-    if stored is None:
+    log = versioned.read_log(spark, table_path)
+    if log is None:
         return mirror_from_records(spark.createDataFrame([], RECORD_SCHEMA), spec)
-    return live_rows(stored, spec)
+    return live_rows(newest_rows(log, spec), spec)
 
 
 def mirror_from_records(records: DataFrame, spec: MirrorSpec) -> DataFrame:

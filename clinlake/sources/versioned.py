@@ -103,6 +103,17 @@ def commit_changes(changes: DataFrame, table_path: str) -> int:
     return commit(changes, changes_path(table_path, version)) + 1
 
 
+def read_log(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest version's rows and all its changes, not merged, for tables whose rows tell
+    themselves which is newer; None before any commit."""
+    version = latest_version(spark, table_path)
+    if version is None:
+        return None
+    folder = changes_path(table_path, version)
+    return spark.read.parquet(version_path(table_path, version),
+                              *[version_path(folder, number) for number in committed_versions(spark, folder)])
+
+
 def read_current(spark: SparkSession, table_path: str, key: str) -> DataFrame | None:
     """The newest version with its changes applied, one row per ``key``; None before any commit."""
     whole = read_latest(spark, table_path)

@@ -1,10 +1,9 @@
 """Mirrors of captured tables kept current by a streaming job.
 
-Each micro-batch of change records is merged into the mirror's versioned
-table (``sources.versioned``) inside ``foreachBatch``: upserts and deletes of
-the batch's latest change per key, committed as one new version.  Merges are
-idempotent (rows carry the offset of their change), so the batch that was in
-flight when a job stopped can be replayed from the checkpoint safely.
+Each micro-batch of change records adds its latest change per key to the
+mirror's versioned table (``sources.versioned``) inside ``foreachBatch``, in
+one commit.  Readers keep the change with the highest offset, so the batch
+that was in flight when a job stopped can be replayed from the checkpoint.
 """
 
 from __future__ import annotations

@@ -292,3 +292,24 @@ def test_replaying_a_mirror_batch_changes_nothing(spark, sf001, tmp_path):
     plan_mirrors.upsert_batch(records, table, plan_mirrors.PATIENT_MIRROR)
     twice = Counter(spark_rows(plan_mirrors.read_mirror(spark, table, plan_mirrors.PATIENT_MIRROR)))
     assert once == twice and sum(once.values()) > 0
+
+
+def test_a_mirror_batch_writes_only_its_keys_in_any_order(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clinlake.plans import mirrors as plan_mirrors
+    from clinlake.sources import versioned
+
+    spec, table = plan_mirrors.PATIENT_MIRROR, str(tmp_path / "mirror")
+    records = spark.read.parquet(f"{sf001}/change_records.parquet").where(F.col("topic").endswith(".patient"))
+    want = Counter(spark_rows(plan_mirrors.mirror_from_records(records, spec)))
+    few = records.orderBy(F.desc("offset"), "partition").limit(10)
+    for batch in (records.where("offset % 3 = 2"), few, records.where("offset % 3 = 1")):
+        plan_mirrors.upsert_batch(batch, table, spec)
+    folder = versioned.changes_path(table, 0)
+    assert spark.read.parquet(versioned.version_path(folder, 0)).count() <= 10
+    plan_mirrors.upsert_batch(records.where("offset % 3 = 0"), table, spec, compact_after=3)
+    assert versioned.committed_versions(spark, table) == [0, 1]
+    assert Counter(spark_rows(plan_mirrors.read_mirror(spark, table, spec))) == want
+    plan_mirrors.upsert_batch(few, table, spec)
+    assert Counter(spark_rows(plan_mirrors.read_mirror(spark, table, spec))) == want
