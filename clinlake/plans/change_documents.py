@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clinlake.functions.changes import epoch_days_to_date, epoch_millis_to_time, flag
 from clinlake.operators.lookups import broadcast_if_small, fits_broadcast
 from clinlake.plans.capture import decoded_events, latest_changes
-from clinlake.plans.documents import encounter_documents, merge_documents
+from clinlake.plans.documents import encounter_documents, upsert_documents
 from clinlake.sources import versioned
 from clinlake.sources.tables import Tables, read_table
 
@@ -69,17 +69,6 @@ def change_state(events: DataFrame) -> DataFrame:
     return latest_changes(rows, ["table_name", "key"]).select(*STATE_COLUMNS)
 
 
-def merge_state(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Stored latest changes overlaid with newer ones (higher offset wins); idempotent."""
-    if stored is None:
-        return changes
-    new = changes.select(*[F.col(c).alias(f"_n_{c}") for c in STATE_COLUMNS])
-    joined = stored.join(new, (stored["table_name"] == new["_n_table_name"]) & (stored["key"] == new["_n_key"]),
-                         "full_outer")
-    take_new = F.col("_n_offset").isNotNull() & (F.col("offset").isNull() | (F.col("_n_offset") > F.col("offset")))
-    return joined.select(*[F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in STATE_COLUMNS])
-
-
 def overlay_changes(state: DataFrame, overlay: Overlay) -> DataFrame:
     """The change state of one table in the shape ``apply_changes`` takes."""
     return state.where(F.col("table_name") == overlay.table).select(
@@ -148,39 +137,21 @@ def batch_affected(t: Tables, state: DataFrame, changes: DataFrame) -> DataFrame
     return own.unionByName(exported).unionByName(relinked).distinct()
 
 
-def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path: str,
-                  buckets: int = versioned.DEFAULT_BUCKETS) -> None:
-    """Apply one batch of change records: merge it into the change state, rebuild the documents
-    of the affected encounters, and commit both (state first, so a replay rebuilds the same).
-
-    Both tables are bucketed by key; only the buckets the batch touches are
-    read, merged and rewritten.  The touched bucket numbers are the only
-    values brought to the driver.
-    """
-    spark = t.spark
+def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path: str) -> None:
+    """Apply one batch of change records: add it to the change state, rebuild the documents of
+    the affected encounters, and commit those that changed (state first, so a replay rebuilds
+    the same).  The first batch builds every document."""
     changes = change_state(decoded_events(batch, deduplicate=False)).persist()
-    touched = [r[0] for r in changes.select(versioned.bucket_of("key", buckets)).distinct().collect()]
-    if not touched:
-        changes.unpersist()
-        return
-    stored_state = versioned.read_buckets(spark, state_path, STATE_SCHEMA, touched)
-    versioned.commit_buckets(merge_state(stored_state, changes), state_path, "key", buckets, replaces=touched)
-    state = versioned.read_buckets(spark, state_path, STATE_SCHEMA)
-    if versioned.bucket_folders(spark, documents_path) is None:
-        versioned.commit_buckets(documents_for(t, state, None), documents_path, "encounter_id", buckets)
-        changes.unpersist()
-        return
-    affected = batch_affected(t, state, changes).persist()
-    doc_buckets = [r[0] for r in affected.select(versioned.bucket_of("encounter_id", buckets)).distinct().collect()]
-    rebuilt = documents_for(t, state, affected)
-    stored = versioned.read_buckets(spark, documents_path, buckets=doc_buckets)
-    if stored is None:
-        rows = merge_documents(rebuilt, None)
-    else:
-        rows = merge_documents(rebuilt, stored.join(affected, "encounter_id", "left_semi")).unionByName(
-            stored.join(affected, "encounter_id", "left_anti"))
-    versioned.commit_buckets(rows, documents_path, "encounter_id", buckets, replaces=doc_buckets)
-    affected.unpersist()
+    if not changes.isEmpty():
+        keys = ["table_name", "key"]
+        versioned.add_rows(changes, state_path, keys, "offset")
+        state = versioned.read_newest(t.spark, state_path, keys, "offset")
+        if versioned.latest_version(t.spark, documents_path) is None:
+            upsert_documents(documents_for(t, state, None), documents_path)
+        else:
+            affected = batch_affected(t, state, changes).persist()
+            upsert_documents(documents_for(t, state, affected), documents_path, affected)
+            affected.unpersist()
     changes.unpersist()
 
 

@@ -252,28 +252,6 @@ def dropped_orders(t: Tables) -> DataFrame:
     return checked.select("order_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def merge_documents(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The document table after merging a fresh build into the stored one.
-
-    Exactly the fresh rows; a document equal to its stored version in every
-    column but build_date keeps the stored build_date.  Stored documents that
-    were not rebuilt disappear.  One left join on encounter_id.
-    """
-    if stored is None:
-        return fresh.select(*DOCUMENT_COLUMNS)
-    content = [c for c in DOCUMENT_COLUMNS if c not in ("encounter_id", "build_date")]
-    old = stored.select(F.col("encounter_id").alias("_stored_id"),
-                        *[F.col(c).alias(f"_stored_{c}") for c in content],
-                        F.col("build_date").alias("_stored_build_date"))
-    joined = fresh.join(old, fresh["encounter_id"] == old["_stored_id"], "left")
-    same = F.col("_stored_id").isNotNull()
-    for c in content:
-        same = same & F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
-    return joined.select(*[
-        F.when(same, F.col("_stored_build_date")).otherwise(F.col("build_date")).alias("build_date")
-        if c == "build_date" else F.col(c) for c in DOCUMENT_COLUMNS])
-
-
 def changed_documents(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """What turns the stored documents into the fresh ones: new and altered documents, and stored
     ones that were not rebuilt, marked as deleted.  The build_date alone is no alteration."""
@@ -286,19 +264,25 @@ def changed_documents(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         *[c for c in DOCUMENT_COLUMNS if c != "encounter_id"], gone.alias(versioned.DELETED))
 
 
-def upsert_documents(fresh: DataFrame, table_path: str, compact_after: int = 50) -> DataFrame:
+def upsert_documents(fresh: DataFrame, table_path: str, rebuilt: DataFrame | None = None,
+                     compact_after: int = 50) -> DataFrame:
     """Bring the versioned document table at ``table_path`` up to a fresh build.
 
-    Only documents that changed are written, in one atomic commit; the others
-    keep their build_date.  After ``compact_after`` such commits the whole
-    table is written as a new version.  Returns the current table.
+    ``rebuilt`` holds the encounter_id of all encounters that the build looked
+    at; stored documents of others stay (None: it looked at all).  Only
+    documents that changed are written, in one atomic commit; the others keep
+    their build_date.  After ``compact_after`` such commits the whole table is
+    written as a new version.  Returns the current table.
     """
     spark = fresh.sparkSession
     stored = versioned.read_current(spark, table_path, "encounter_id")
     if stored is None:
         versioned.commit(fresh.select(*DOCUMENT_COLUMNS), table_path)
-    elif versioned.commit_changes(changed_documents(fresh, stored), table_path) >= compact_after:
-        versioned.commit(versioned.read_current(spark, table_path, "encounter_id"), table_path)
+    else:
+        if rebuilt is not None:
+            stored = stored.join(rebuilt, "encounter_id", "left_semi")
+        if versioned.commit_changes(changed_documents(fresh, stored), table_path) >= compact_after:
+            versioned.commit(versioned.read_current(spark, table_path, "encounter_id"), table_path)
     return versioned.read_current(spark, table_path, "encounter_id")
 
 

@@ -68,11 +68,6 @@ def mirror_changes(events: DataFrame, spec: MirrorSpec) -> DataFrame:
         F.col("offset").alias(OFFSET), F.col("deleted").alias(DELETED))
 
 
-def newest_rows(log: DataFrame, spec: MirrorSpec) -> DataFrame:
-    """Of each key the row with the highest offset, deletes included."""
-    return log.groupBy(spec.key).agg(F.max_by(F.struct(*log.columns), OFFSET).alias("row")).select("row.*")
-
-
 def live_rows(mirror: DataFrame, spec: MirrorSpec) -> DataFrame:
     """The mirror as users see it: live keys, typed columns only."""
     return mirror.where(~F.col(DELETED)).select(*spec.column_names)
@@ -87,19 +82,15 @@ def upsert_batch(batch: DataFrame, table_path: str, spec: MirrorSpec, compact_af
     batches the newest row of each key is written as a new version.
     """
     changes = mirror_changes(decoded_events(batch, deduplicate=False), spec)
-    spark = batch.sparkSession
-    if versioned.latest_version(spark, table_path) is None:
-        versioned.commit(changes, table_path)
-    elif versioned.commit_changes(changes, table_path) >= compact_after:
-        versioned.commit(newest_rows(versioned.read_log(spark, table_path), spec), table_path)
+    versioned.add_rows(changes, table_path, [spec.key], OFFSET, compact_after)
 
 
 def read_mirror(spark: SparkSession, table_path: str, spec: MirrorSpec) -> DataFrame:
     """The live rows of a mirror; none before its first change."""
-    log = versioned.read_log(spark, table_path)
-    if log is None:
+    stored = versioned.read_newest(spark, table_path, [spec.key], OFFSET)
+    if stored is None:
         return mirror_from_records(spark.createDataFrame([], RECORD_SCHEMA), spec)
-    return live_rows(newest_rows(log, spec), spec)
+    return live_rows(stored, spec)
 
 
 def mirror_from_records(records: DataFrame, spec: MirrorSpec) -> DataFrame:

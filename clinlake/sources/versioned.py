@@ -8,16 +8,13 @@ midway leaves an uncommitted folder that readers ignore; the next write takes
 a fresh number, so nothing is ever overwritten or deleted.
 
 This gives merge jobs an all-or-nothing commit on any Hadoop-compatible file
-system without a transactional table format.  Bucketed tables (below) apply
-the same commit to only the key buckets a merge changes.  Older versions are kept for
-audit and time travel; removing them is left to the owner's retention policy.
+system without a transactional table format.  Merges commit just the changed
+rows in the same way (below).  Older versions are kept for audit and time
+travel; removing them is left to the owner's retention policy.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,23 +92,36 @@ def changes_path(table_path: str, version: int) -> str:
 
 
 def commit_changes(changes: DataFrame, table_path: str) -> int:
-    """Add new, altered and deleted rows (marked by the boolean column DELETED) to the newest
-    version; returns how many commits of changes it has now."""
+    """Add changed rows to the newest version; returns how many commits of changes it has now.
+    For ``read_current`` the boolean column DELETED marks rows that are gone."""
     version = latest_version(changes.sparkSession, table_path)
     if version is None:
         raise ValueError(f"no version of {table_path} to change")
     return commit(changes, changes_path(table_path, version)) + 1
 
 
-def read_log(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest version's rows and all its changes, not merged, for tables whose rows tell
-    themselves which is newer; None before any commit."""
+def add_rows(rows: DataFrame, table_path: str, keys: list[str], order: str, compact_after: int = 50) -> None:
+    """Add rows to a table that keeps, of equal ``keys``, the one with the highest ``order``.
+
+    Adding the same or older rows again thus changes nothing.  After
+    ``compact_after`` commits the kept rows are written as a new version.
+    """
+    spark = rows.sparkSession
+    if latest_version(spark, table_path) is None:
+        commit(rows, table_path)
+    elif commit_changes(rows, table_path) >= compact_after:
+        commit(read_newest(spark, table_path, keys, order), table_path)
+
+
+def read_newest(spark: SparkSession, table_path: str, keys: list[str], order: str) -> DataFrame | None:
+    """The kept rows of a table written by ``add_rows``; None before any commit."""
     version = latest_version(spark, table_path)
     if version is None:
         return None
     folder = changes_path(table_path, version)
-    return spark.read.parquet(version_path(table_path, version),
+    rows = spark.read.parquet(version_path(table_path, version),
                               *[version_path(folder, number) for number in committed_versions(spark, folder)])
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
 
 
 def read_current(spark: SparkSession, table_path: str, key: str) -> DataFrame | None:
@@ -127,101 +137,3 @@ def read_current(spark: SparkSession, table_path: str, key: str) -> DataFrame |
     newest = changes.groupBy(key).agg(F.max_by(F.struct(*whole.columns, DELETED), "v").alias("row")).select("row.*")
     return whole.join(newest.select(key), key, "left_anti").select(*whole.columns).unionByName(
         newest.where(~F.col(DELETED)).drop(DELETED))
-
-
-# Bucketed tables ---------------------------------------------------------------------------
-#
-# A bucketed table spreads its rows over a fixed number of key buckets.  Each
-# commit writes only the buckets it replaces, as ``v=<n>/bucket=<b>/``, and
-# then a manifest ``v=<n>/_buckets.json`` mapping every bucket to the folder
-# that holds its current rows.  The manifest is written last, under a
-# temporary name and renamed into place, so a version without one was never
-# committed.  Readers open the manifest of the newest committed version: the
-# cost of finding the table does not grow with the number of commits, and a
-# merge that touches few keys rewrites few buckets.
-
-BUCKET_COLUMN = "bucket"
-DEFAULT_BUCKETS = 256
-MANIFEST = "_buckets.json"
-
-
-def bucket_of(key, buckets: int = DEFAULT_BUCKETS):
-    """The bucket of a key column: a hash of the key modulo ``buckets``."""
-    key = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    fs, hpath, jvm = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file so that it appears whole or not at all (write aside, then rename)."""
-    fs, hpath, jvm = _fs(spark, path)
-    aside = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(aside, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(aside, hpath):
-        raise OSError(f"could not commit {path}")
-
-
-def bucket_folders(spark: SparkSession, table_path: str) -> dict[int, str] | None:
-    """Bucket -> folder of the current rows, from the newest committed manifest; None before any."""
-    fs, root, jvm = _fs(spark, table_path)
-    if not fs.exists(root):
-        return None
-    for version in reversed(_versions(spark, table_path, committed_only=False)):
-        manifest = f"{version_path(table_path, version)}/{MANIFEST}"
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(manifest)):
-            return {int(b): path for b, path in json.loads(_read_text(spark, manifest)).items()}
-    return None
-
-
-def read_buckets(spark: SparkSession, table_path: str, schema=None,
-                 buckets: list[int] | None = None) -> DataFrame | None:
-    """The current rows of a bucketed table (only ``buckets`` when given); None before any commit.
-
-    Without ``schema`` the columns are taken from the Parquet files; with it,
-    a selection of buckets that holds no rows reads as an empty table.
-    """
-    folders = bucket_folders(spark, table_path)
-    if folders is None:
-        return None
-    wanted = None if buckets is None else set(buckets)
-    chosen = [path for b, path in sorted(folders.items()) if wanted is None or b in wanted]
-    if not chosen:
-        return spark.createDataFrame([], schema) if schema is not None else None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*chosen)
-
-
-def commit_buckets(df: DataFrame, table_path: str, key, buckets: int = DEFAULT_BUCKETS,
-                   replaces: list[int] | None = None) -> int:
-    """Commit the rows of ``df`` as the whole content of the buckets in ``replaces`` (all buckets
-    when None); other buckets keep their current rows.  Returns the version number."""
-    spark = df.sparkSession
-    previous = bucket_folders(spark, table_path) or {}
-    existing = _versions(spark, table_path, committed_only=False)
-    version = existing[-1] + 1 if existing else 0
-    folder = version_path(table_path, version)
-    staged = df.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-    staged.repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(folder)
-    fs, hfolder, _ = _fs(spark, folder)
-    written = {}
-    for status in fs.listStatus(hfolder):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{BUCKET_COLUMN}="):
-            written[int(name.split("=", 1)[1])] = status.getPath().toString()
-    replaced = set(range(buckets)) if replaces is None else set(replaces)
-    current = {b: p for b, p in previous.items() if b not in replaced}
-    current.update(written)
-    _write_text(spark, f"{folder}/{MANIFEST}", json.dumps({str(b): p for b, p in sorted(current.items())}))
-    return version

@@ -154,7 +154,7 @@ def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
     tables = Tables(spark, root)
     finish(start_document_refresh(archived_stream(spark, root), tables, f"{work}/state",
                                   f"{work}/documents", f"{work}/checkpoint", available_now=True))
-    documents = versioned.read_buckets(spark, f"{work}/documents")
+    documents = versioned.read_current(spark, f"{work}/documents", "encounter_id")
     if documents is None:  # no change so far
         return documents_for(tables, spark.createDataFrame([], STATE_SCHEMA), None)
     return documents

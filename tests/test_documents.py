@@ -196,14 +196,16 @@ def test_join_then_group_route_gives_the_same_documents(tables):
     assert direct == wide
 
 
-def test_merge_keeps_build_date_of_unchanged_documents(spark, tables):
+def test_merge_keeps_build_date_of_unchanged_documents(spark, tables, tmp_path):
     earlier = dt.datetime(2024, 1, 1, tzinfo=UTC)
     stored = docs.encounter_documents(tables, build_date=F.lit(earlier))
     stored = stored.withColumn("orders", F.when(F.col("encounter_id") == 105, F.lit("[stale]"))
                                .otherwise(F.col("orders")))
     stored = stored.unionByName(stored.where("encounter_id = 101").withColumn("encounter_id", F.lit(999).cast("bigint")))
-    merged = {r.encounter_id: r for r in docs.merge_documents(
-        docs.encounter_documents(tables, build_date=F.lit(BUILD)), stored).collect()}
+    path = str(tmp_path / "documents")
+    versioned.commit(stored, path)
+    merged = {r.encounter_id: r for r in docs.upsert_documents(
+        docs.encounter_documents(tables, build_date=F.lit(BUILD)), path).collect()}
     assert set(merged) == {100, 101, 105}
     assert merged[100].build_date.replace(tzinfo=UTC) == earlier
     assert merged[105].build_date.replace(tzinfo=UTC) == BUILD

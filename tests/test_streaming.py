@@ -191,7 +191,7 @@ def test_document_refresh_stream_equals_full_overlay(spark, sf001, tmp_path):
         finish(start_document_refresh(records, tables, str(tmp_path / "state"), str(tmp_path / "docs"),
                                       str(tmp_path / "ckpt"), available_now=True), 600)
     content = [c for c in DOCUMENT_COLUMNS if c != "build_date"]
-    got = Counter(spark_rows(versioned.read_buckets(spark, str(tmp_path / "docs")).select(*content)))
+    got = Counter(spark_rows(versioned.read_current(spark, str(tmp_path / "docs"), "encounter_id").select(*content)))
     all_records = spark.read.parquet(f"{sf001}/change_records.parquet")
     want = Counter(spark_rows(documents_for(tables, change_state(capture.decoded_events(all_records)),
                                             None).select(*content)))
