@@ -15,7 +15,7 @@ from clinlake.llm.bitmaps import possible_keys
 from clinlake.llm.staging import fresh, staged
 from clinlake.llm.text_words import lowered_words
 
-LEAST_CHARS = 20  # of a line that counts as a repeat; shorter ones recur by nature
+LEAST_CHARS = 20  # of a line that counts as a repeat wherever it stands; shorter ones recur by nature
 LEAST_WORDS = 10  # of a line that may differ in a word; in shorter ones a word matters more
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 LINES = 2_000  # whose words are held at once
@@ -80,26 +80,31 @@ class _LineHashes:
 
 
 def _line_hashes(documents: DataFrame) -> DataFrame:
-    """A row per line of LEAST_CHARS or more: document, at, words, hash, and hashes of its halves (null if it is short)."""
+    """A row per line with words: document, at, place, places, short, words, hash, and hashes of its halves.
+
+    ``place`` numbers the ``places`` lines with words of a document.  Lines of
+    few characters or words have null for halves.
+    """
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows, numbers, lines = [], [], []
+            places, lines = [], []
             for row, text in enumerate(batch["text"]):
-                for number, line in enumerate((text or "").split("\n")):
-                    if len(line) >= LEAST_CHARS and (own := lowered_words(line)):
-                        rows.append(row)
-                        numbers.append(number)
-                        lines.append(own)
+                own = [(number, len(line) < LEAST_CHARS, found) for number, line in enumerate((text or "").split("\n"))
+                       if (found := lowered_words(line))]
+                places += [(row, number, place, len(own), short) for place, (number, short, _) in enumerate(own)]
+                lines += [found for _, _, found in own]
                 if len(lines) > LINES:
-                    yield hashed(batch, rows, numbers, lines)
-                    rows, numbers, lines = [], [], []
+                    yield hashed(batch, places, lines)
+                    places, lines = [], []
             if lines:
-                yield hashed(batch, rows, numbers, lines)
+                yield hashed(batch, places, lines)
 
-    def hashed(batch: pd.DataFrame, rows: list[int], numbers: list[int], lines: list[list[bytes]]) -> pd.DataFrame:
+    def hashed(batch: pd.DataFrame, places: list[tuple], lines: list[list[bytes]]) -> pd.DataFrame:
         own = _LineHashes(lines)
         end = own.starts + own.sizes
-        found = batch[["doc_id", "document"]].iloc[rows].assign(line=numbers, words=own.sizes, hash=own.between(own.starts, end))
+        rows, numbers, place, of, short = zip(*places)
+        found = batch[["doc_id", "document"]].iloc[list(rows)].assign(
+            line=numbers, place=place, places=of, short=short, words=own.sizes, hash=own.between(own.starts, end))
         # One edit leaves the first or the last half as it is; the half is that of the shorter line of the two.
         for k, half in enumerate((own.sizes // 2, (own.sizes - 1) // 2)):
             found[f"first_{k}"] = own.between(own.starts, own.starts + half) + half
@@ -107,16 +112,19 @@ def _line_hashes(documents: DataFrame) -> DataFrame:
         return found
 
     return documents.select(F.col("doc_id").cast("long"), document_key(documents).alias("document"), "text").mapInPandas(
-        hashes, "doc_id long, document long, line int, words int, hash long, first_0 long, last_0 long, first_1 long, last_1 long"
-    ).select("document", _line_at(F.col("doc_id"), F.col("document"), F.col("line")).alias("at"), "words", "hash",
-             *[F.when(F.col("words") >= LEAST_WORDS, F.col(c)).alias(c) for c in HALVES])
+        hashes, "doc_id long, document long, line int, place int, places int, short boolean, words int, hash long, "
+                "first_0 long, last_0 long, first_1 long, last_1 long"
+    ).select("document", _line_at(F.col("doc_id"), F.col("document"), F.col("line")).alias("at"), "place", "places", "short",
+             "words", "hash", *[F.when(~F.col("short") & (F.col("words") >= LEAST_WORDS), F.col(c)).alias(c) for c in HALVES])
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Lines of ``documents`` (doc_id, text) that repeat an earlier one: document (its key), at, source (the earlier line's at).
+    """Lines of ``documents`` (doc_id, text) that repeat an earlier one.
 
-    Lines are compared by their lower-cased words.  Those of LEAST_WORDS or
-    more also count as repeats if one word is added, left out or changed.
+    Gives document (its key), at, source (the earlier line's at), place,
+    places and short.  Lines are compared by their lower-cased words.  Those
+    of LEAST_WORDS and LEAST_CHARS or more also count as repeats if one word
+    is added, left out or changed.
     Earlier means a smaller doc_id (null last), then a smaller document key,
     then a smaller line number.  Rows alike in both doc_id and text are cut
     alike; null and empty texts have no lines.
@@ -129,7 +137,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     before the shuffle; no pairs are listed.
     """
     lines = staged(_line_hashes(documents), "lines")
-    long = lines.where(F.col("words") >= LEAST_WORDS)
+    long = lines.where(~F.col("short") & (F.col("words") >= LEAST_WORDS))
     halves = long.select("hash", F.explode(F.array_distinct(F.array(*HALVES))).alias("half"))
     shared = possible_keys(halves.groupBy("half").agg(F.min("hash").alias("one"), F.max("hash").alias("two")).where(
         "one != two").select("half"))
@@ -144,8 +152,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     sources = staged(exact.select("hash", "source").unionByName(earlier).groupBy("hash").agg(F.min("source").alias("source")),
                      "line_sources")
     repeated = possible_keys(sources.select("hash"))
-    return lines.select("document", "at", "hash").where(repeated(F.col("hash"))).join(sources, "hash").where(
-        "source < at").select("document", "at", "source")
+    return lines.select("document", "at", "hash", "place", "places", "short").where(repeated(F.col("hash"))).join(
+        sources, "hash").where("source < at").select("document", "at", "source", "place", "places", "short")
+
+
+def _copied(repeats: Column, places: Column) -> Column:
+    """Those of a document's ``repeats`` (structs with place and short, sorted by place) that belong to copied text.
+
+    A short line may equal another by chance, as the last word of a paragraph
+    does.  It is a copy if only repeats lie between it and a longer repeat,
+    or if the document has nothing but repeats.
+    """
+    runs = F.transform(repeats, lambda x, k: F.struct(x.alias("own"), (x["place"] - k).alias("run")))  # alike in unbroken runs
+    long = F.array_distinct(F.transform(F.filter(runs, lambda x: ~x["own"]["short"]), lambda x: x["run"]))
+    kept = F.filter(runs, lambda x: (F.size(repeats) == places) | F.array_contains(long, x["run"]))
+    return F.transform(kept, lambda x: x["own"])
 
 
 def _line_texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -197,11 +218,15 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
 def with_repeats(documents: DataFrame, repeats: str = "repeats") -> DataFrame:
     """``documents`` with a column ``repeats``: structs (line, source) of its lines that repeat earlier ones, or null.
 
-    ``source`` is the doc_id of the document with the earlier line.  Only
-    documents that may have such lines are shuffled to join these.
+    ``source`` is the doc_id of the document with the earlier line.  A line
+    under LEAST_CHARS counts only within copied text.  Only documents that may
+    have such lines are shuffled to join these.
     """
-    own = staged(repeated_lines(documents).groupBy("document").agg(F.sort_array(F.collect_set(F.struct(
-        line_of(F.col("at")).alias("line"), doc_id_of(F.col("source")).alias("source")))).alias("found")), "repeats")
+    found = repeated_lines(documents).groupBy("document").agg(F.sort_array(F.collect_set(F.struct(
+        "place", line_of(F.col("at")).alias("line"), doc_id_of(F.col("source")).alias("source"), "short"))).alias("found"),
+        F.max("places").alias("places")).select("document", _copied(F.col("found"), F.col("places")).alias("found"))
+    own = staged(found.where(F.size("found") > 0).select("document", F.transform(
+        "found", lambda x: F.struct(x["line"].alias("line"), x["source"].alias("source"))).alias("found")), "repeats")
     cut = possible_keys(own.select("document"))
     key = fresh(documents, "key")
     rows = documents.withColumn(key, document_key(documents))

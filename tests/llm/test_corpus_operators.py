@@ -173,14 +173,23 @@ def test_line_repeats_and_near_repeats(spark, none):
              (None, base), (8, None), (9, ""), (3, base.replace("zeta", "other"))]
     frame = spark.createDataFrame(texts, "doc_id long, text string").withColumn("repeats", F.lit("clash"))
     got = {(r.doc_id, r.text): [(x.line, x.source) for x in r.found or []] for r in line_dedup.with_repeats(frame, "found").collect()}
-    assert [got[t] for t in texts] == [[], [(1, 1)], [(0, 1)], [(0, 1)], [(1, 1)], [], [(0, 1)], [], [], [(0, 1)]]
+    assert [got[t] for t in texts] == [[], [(1, 1)], [(0, 1)], [(0, 1)], [(0, 1), (1, 1)], [], [(0, 1)], [], [], [(0, 1)]]
     kept = line_dedup.without_repeated_lines(frame)
     assert kept.columns == frame.columns
     assert {(r.doc_id, r.text) for r in kept.collect()} == {
-        texts[0], (2, "new line that nobody else has written"), (5, "short"), texts[5], (8, None), (9, "")}
+        texts[0], (2, "new line that nobody else has written"), texts[5], (8, None), (9, "")}
     assert line_dedup.without_repeated_lines(none).count() == 0
 
 
+def test_short_lines_go_with_the_copied_text_around_them(spark):
+    texts = ["a first long line of a paragraph\nthat ends\n\nhere.", "A first long line of a paragraph\nthat ends\n\nhere.",
+             "some other paragraph that also ends\nhere.", "here.\nthat ends", "here.",
+             "nobody wrote this line before\nhere.\nthat ends\na first long line of a paragraph\nown\nhere."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_lines(frame).collect()} == {
+        0: texts[0], 2: texts[2], 5: "nobody wrote this line before\nown\nhere."}
+
+
 def test_vector_links_against_all_cosines(spark):
     draw = np.random.default_rng(4)
     centres = draw.standard_normal((150, 24))
