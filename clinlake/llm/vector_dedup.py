@@ -11,6 +11,7 @@ from clinlake.llm.components import connected_components
 from clinlake.llm.staging import staged
 
 CAPS_PER_VECTOR, CODES = 14, 4  # average caps that hold a vector, in each of several independent codes
+LEAST_CAPS = 8  # in each code, whatever the vector
 LEAST_DIRECTIONS, MOST_DIRECTIONS = 128, 2_048  # per block of a code
 VECTORS_PER_TASK = 50_000
 MOST_TOGETHER = 2_000  # vectors of a cap that one task compares; larger caps are compared in pairs of parts
@@ -22,33 +23,61 @@ class ProductCode:
     With ``d`` directions in each of ``m`` blocks there are d ** m caps, yet a
     vector's caps are found from d * m products.  A cap holds the vectors
     whose product with its direction reaches ``height``, which is set so that
-    a random unit vector is in CAPS_PER_VECTOR caps on average.
+    a random unit vector is in CAPS_PER_VECTOR caps on average.  Vectors are
+    rotated at random first, so that a few large components spread over all
+    blocks; one that still reaches few caps is in its best LEAST_CAPS.
     """
 
     def __init__(self, dimensions: int, vectors: int, seed: int):
         draw = np.random.default_rng(seed)
         blocks = 1 if dimensions < 4 else 2 if vectors < MOST_DIRECTIONS ** 2 else 3
         each = int(np.clip(np.ceil(vectors ** (1 / blocks)), LEAST_DIRECTIONS, MOST_DIRECTIONS))
-        self.parts = np.array_split(draw.permutation(dimensions), blocks)
+        self.rotation = np.linalg.qr(draw.standard_normal((dimensions, dimensions)))[0]
+        self.parts = np.array_split(np.arange(dimensions), blocks)
         self.directions = [_unit(draw.standard_normal((each, len(part)))) / np.sqrt(blocks) for part in self.parts]
         low, high, sample = 0.0, 1.0, _unit(draw.standard_normal((200, dimensions)))
         for _ in range(12):
             self.height = (low + high) / 2
-            crowded = len(self.caps(sample)[0]) > CAPS_PER_VECTOR * len(sample)
+            crowded = len(self._reached(self._products(sample))[0]) > CAPS_PER_VECTOR * len(sample)
             low, high = (self.height, high) if crowded else (low, self.height)
 
     def caps(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """List-decode unit ``vectors``: (place of the vector, number of the cap) for every cap that holds one.
+        """(place of the vector, number of the cap) for every cap that holds one of the unit ``vectors``."""
+        products = self._products(vectors)
+        place, cap = self._reached(products)
+        few = np.bincount(place, minlength=len(vectors)) < LEAST_CAPS
+        best = self._best([product[few] for product in products])
+        return (np.concatenate([place[~few[place]], np.repeat(np.flatnonzero(few), best.shape[1])]),
+                np.concatenate([cap[~few[place]], best.ravel()]))
+
+    def _products(self, vectors: np.ndarray) -> list[np.ndarray]:
+        rotated = vectors @ self.rotation
+        return [rotated[:, part] @ own.T for part, own in zip(self.parts, self.directions, strict=True)]
+
+    def _best(self, products: list[np.ndarray]) -> np.ndarray:
+        """The LEAST_CAPS caps nearest to each vector; they are made of each block's LEAST_CAPS best directions."""
+        rows = len(products[0])
+        sums, cap = np.zeros((rows, 1)), np.zeros((rows, 1), dtype=np.int64)
+        for product in products:
+            top = np.argpartition(-product, LEAST_CAPS - 1, axis=1)[:, :LEAST_CAPS]
+            sums = (sums[:, :, None] + np.take_along_axis(product, top, axis=1)[:, None]).reshape(rows, sums.shape[1] * LEAST_CAPS)
+            cap = (cap[:, :, None] * product.shape[1] + top[:, None]).reshape(sums.shape)
+            first = np.argpartition(-sums, LEAST_CAPS - 1, axis=1)[:, :LEAST_CAPS]
+            sums, cap = np.take_along_axis(sums, first, axis=1), np.take_along_axis(cap, first, axis=1)
+        return cap
+
+    def _reached(self, products: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """List-decode vectors from their ``products``: (place, cap) wherever one reaches the height.
 
         Block by block, a partial sum goes on only if the best directions of
         the blocks to come could still lift it to the height.
         """
-        products = [vectors[:, part] @ own.T for part, own in zip(self.parts, self.directions, strict=True)]
         best = [product.max(axis=1) for product in products]
-        place = np.arange(len(vectors))
-        sums, cap = np.zeros(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
+        rows = len(products[0])
+        place = np.arange(rows)
+        sums, cap = np.zeros(rows), np.zeros(rows, dtype=np.int64)
         for k, product in enumerate(products):
-            needed = self.height - sum(best[k + 1:], np.zeros(len(vectors)))
+            needed = self.height - sum(best[k + 1:], np.zeros(rows))
             found = [], [], []
             for start in range(0, len(place), 2_000):
                 part = slice(start, start + 2_000)
@@ -86,7 +115,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """
     lengths = vectors.groupBy(F.size("vector").alias("n")).count().collect()
     codes = {row.n: [ProductCode(row.n, row["count"], seed) for seed in range(CODES)] for row in lengths}
-    shared = vectors.sparkSession.sparkContext.broadcast(codes)  # 4 codes of 2,048 directions a block at most
+    shared = vectors.sparkSession.sparkContext.broadcast(codes)  # 4 codes of a rotation and 2,048 directions a block at most
 
     def caps(batches):
         for batch in batches:

@@ -204,6 +204,25 @@ def test_vector_links_against_all_cosines(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(len(made), len(made) + len(odd)))
 
 
+@pytest.mark.parametrize("vectors", [10_000, 1_000_000])
+@pytest.mark.parametrize("share", [0.0, 0.8, 0.95])
+def test_near_vectors_share_a_cap_whatever_dominates(vectors, share):
+    draw = np.random.default_rng(5)
+    one, other = draw.standard_normal((2, 500, 64))
+    one *= np.sqrt(1 - share) / np.linalg.norm(one, axis=1, keepdims=True)
+    one[:, 0] += np.sqrt(share) * draw.choice([-1, 1], 500)
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    two = 0.9 * one + np.sqrt(1 - 0.9 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    met = set()
+    for seed in range(vector_dedup.CODES):
+        code = vector_dedup.ProductCode(64, vectors, seed)
+        own, near = (list(zip(*map(np.ndarray.tolist, code.caps(x)))) for x in (one, two))
+        assert len(set(own)) == len(own) and min(Counter(k for k, _ in own).values()) >= vector_dedup.LEAST_CAPS
+        met |= {k for k, _ in set(own) & set(near)}
+    assert len(met) >= 0.99 * len(one)
+
+
 def test_shards_are_even_and_slots_gapless(docs, none):
     got = sharding.shard_documents(docs, shards=4).collect()
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == Counter(
