@@ -56,19 +56,24 @@ def repeated_words(own: list[bytes], window: int = 3) -> int:
 def quality_rules() -> dict[str, Column]:
     """The votes: true for good, false for poor, null to abstain (always for a text without words).
 
+    A rule whose measure the text doesn't have, as the share of capitals where
+    no letter is from A to Z, abstains too.
+
     Each common kind of junk should meet two rules or more, since agreement
     between rules is all that tells a reliable one from an unreliable one.
     """
-    per_word = {name: F.col(name) / F.col("n_words") for name in FEATURES}
-    upper = F.col("n_upper") / (F.col("n_upper") + F.col("n_lower"))
+    per_word = {name: F.try_divide(name, "n_words") for name in FEATURES}
+    upper = F.try_divide("n_upper", F.col("n_upper") + F.col("n_lower"))
 
     def vote(value: Column, good: Column, poor: Column) -> Column:
         return F.when(value.isNull(), None).when(good, True).when(poor, False)
 
     length, repeats = per_word["word_chars"], per_word["n_repeat_words"]
-    symbols, distinct = per_word["n_symbols"], per_word["n_distinct_words"]
-    duplicates = F.col("n_dup_lines") / F.col("n_lines")
-    punctuation = F.col("n_punctuation") / F.col("word_chars")
+    symbols = per_word["n_symbols"]
+    duplicates = F.try_divide("n_dup_lines", "n_lines")
+    punctuation = F.try_divide("n_punctuation", "word_chars")
+    # The share of distinct words falls with a text's length, the ratio of the logarithms hardly does.
+    variety = F.try_divide(F.ln("n_distinct_words"), F.ln("n_words"))
     rules = {
         "symbols": vote(symbols, symbols < 0.05, symbols > 0.15),
         "punctuation": vote(punctuation, punctuation < 0.08, punctuation > 0.12),
@@ -76,7 +81,7 @@ def quality_rules() -> dict[str, Column]:
         "repeats": vote(repeats, repeats < 0.2, repeats > 0.5),
         "duplicate_lines": vote(duplicates, duplicates < 0.1, duplicates > 0.4),
         "capitals": vote(upper, upper < 0.2, upper > 0.5),
-        "variety": vote(distinct, distinct > 0.3, (distinct < 0.1) & (F.col("n_words") < 5000)),
+        "variety": vote(variety, variety > 0.75, variety < 0.5),
     }
     return {name: F.when(F.col("n_words") > 0, rule) for name, rule in rules.items()}
 
@@ -128,7 +133,11 @@ def judged(features: DataFrame) -> DataFrame:
 
 
 def good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text passes; all their columns stay, whatever their names."""
+    """The rows of ``documents`` whose text passes; all their columns stay, whatever their names.
+
+    A null, empty or short text (under 50 words) never passes, rows that
+    repeat are judged one by one, and an empty table gives an empty one.
+    """
     whole = staged(documents.select(F.struct(*documents.columns).alias("row"), text_features("text").alias("f")), "features")
     return judged(whole.select("row", "f.*")).where("kept").select("row.*")
 

@@ -152,6 +152,11 @@ def test_quality_counts_and_verdicts(spark, docs, none):
     bad = [" ".join(w + "###$$$" for w in text.split()) for text in good[:12]]
     frame = spark.createDataFrame([(k, t) for k, t in enumerate(good + bad)], "doc_id long, text string")
     assert sorted(r.doc_id for r in quality_votes.good_documents(frame).collect()) == list(range(60))
+    # Texts without a letter from A to Z, made up for this test, are judged by the rules that apply to them.
+    other = [" ".join(f"{word}{draw.randint(0, 99)}" for word in draw.choices(alphabet, k=90))
+             for alphabet in (["река", "камень", "домой", "тихо"], ["日本の言葉", "山と川の間", "静かな道で"], ["1234", "57.12", "99801"])]
+    frame = frame.unionByName(spark.createDataFrame([*enumerate(other, 100), (200, None), (201, ""), (202, "¿ ¡")], frame.schema))
+    assert sorted(r.doc_id for r in quality_votes.good_documents(frame).collect()) == [*range(60), 100, 101, 102]
     assert quality_votes.good_documents(none).columns == none.columns
     assert quality_votes.good_documents(none).count() == 0
 
