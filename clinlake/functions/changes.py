@@ -75,8 +75,9 @@ def table_of(col: str = "topic") -> Column:
 
 
 def key_payload(col: str = "key") -> Column:
-    """The record key's payload object as compact JSON text."""
-    return F.get_json_object(text(col), "$.payload")
+    """The record key's payload object as compact JSON text; null for a key that has none."""
+    payload = F.get_json_object(text(col), "$.payload")
+    return F.when(F.json_object_keys(payload).isNotNull(), payload)
 
 
 def epoch_millis_to_time(col) -> Column:

@@ -115,10 +115,11 @@ def latest_changes(events: DataFrame, keys: list[str] | None = None) -> DataFram
 
     ``deleted`` is true for a delete or a tombstone.  ``max`` over a struct led
     by the offset is a partial aggregate, so each task reduces its keys before
-    the shuffle and a hot key costs no more than a cold one.
+    the shuffle and a hot key costs no more than a cold one.  Events without
+    a key (null in any of ``keys``) name no row and are left out.
     """
     keys = keys or ["table_name", "key_json"]
-    latest = events.groupBy(*keys).agg(F.max(F.struct("offset", "op", "after_json")).alias("_last"))
+    latest = events.dropna(subset=keys).groupBy(*keys).agg(F.max(F.struct("offset", "op", "after_json")).alias("_last"))
     return latest.select(
         *keys, F.col("_last.offset").alias("offset"), F.col("_last.op").alias("op"),
         F.col("_last.after_json").alias("after_json"),
@@ -408,7 +409,8 @@ SELECT table_name, key_json, after_json, "offset" FROM (
         FROM ({CHANGE_EVENTS_DECODED_SQL}) d
         JOIN (SELECT DISTINCT ON (topic, partition, "offset") * FROM change_records) c
           USING (topic, partition, "offset")
-        {time_filter}) events) ranked
+        {time_filter}) events
+  WHERE json_type(key_json) = 'OBJECT') ranked
 WHERE rn = 1 AND op IS NOT NULL AND op <> 'd'
 """
 

@@ -88,9 +88,25 @@ def test_age_in_whole_years(spark):
     born = (dt.date(2000, 2, 29) - dt.date(1970, 1, 1)).days
     df = spark.createDataFrame([(born, dt.datetime(2024, 2, 28, 23, 0, tzinfo=UTC)),
                                 (born, dt.datetime(2024, 2, 29, 0, 30, tzinfo=UTC)),
-                                (None, dt.datetime(2024, 2, 29, tzinfo=UTC))], "b bigint, t timestamp")
+                                (None, dt.datetime(2024, 2, 29, tzinfo=UTC)),
+                                # Births 17 and 5 months, and exactly 2 years, after the record.
+                                (born, dt.datetime(1998, 9, 29, tzinfo=UTC)),
+                                (born, dt.datetime(1999, 9, 30, tzinfo=UTC)),
+                                (born - 1, dt.datetime(1998, 2, 28, tzinfo=UTC))], "b bigint, t timestamp")
     ages = [r[0] for r in df.select(reg.age_in_years(F.col("b"), F.col("t"))).collect()]
-    assert ages == [23, 24, None]
+    assert ages == [23, 24, None, -1, 0, -2]
+
+
+def test_records_without_a_key_name_no_row(spark):
+    table = "ehrsrv7.clinicdb.person"
+    rows = [record(table, k, envelope({"person_id": k, "gender": "F"}), BASE, own)
+            for k, own in enumerate([None, b'{"payload": null}', b'{"payload": 3}', b"junk", key(person_id=4), key(person_id=5)])]
+    rows.append(record(table, 9, None, BASE, key(person_id=5)))  # a tombstone of a real key still deletes
+    events = capture.decoded_events(records_df(spark, rows)).persist()
+    assert [json.loads(r.key_json) for r in capture.latest_images(events).collect()] == [{"person_id": 4}]
+    assert [json.loads(r.key_json) for r in capture.state_as_of(events, BASE).collect()] == [{"person_id": 4}]
+    mirror = mirrors.mirror_from_records(records_df(spark, rows), mirrors.PERSON_MIRROR).collect()
+    assert [r.person_id for r in mirror] == [4]
 
 
 def test_quarantine_reasons_and_decoded_events(spark):
