@@ -1,147 +1,147 @@
 """Encounter documents refreshed from change records instead of full re-reads.
 
-The captured tables (encounter, patient, person) are brought up to date by
-overlaying the latest change of every key on the last full export: a deleted
-key disappears, a changed key takes the fields its change image carries and
-keeps the others, a new key is added.  Only the encounters a change can
-affect are rebuilt -- those whose own row changed, and those of a patient
-whose patient or person row changed -- so a refresh costs in proportion to
+Six captured tables go into a document.  They are brought up to date by
+overlaying the latest change of every row on the last full export: a deleted
+row disappears, a changed row takes the fields its change image carries and
+keeps the others, a new row is added.  Only the encounters a change can affect
+are rebuilt -- with staff links and orders that move, both the encounter they
+leave and the one they enter -- so a refresh shuffles work in proportion to
 the change volume, not to the table sizes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.functions.changes import epoch_days_to_date, epoch_millis_to_time, flag
+from clinlake.functions.images import image_fields, typed_field
 from clinlake.operators.lookups import broadcast_if_small, fits_broadcast
-from clinlake.plans.capture import decoded_events, latest_changes
+from clinlake.plans.capture import decoded_events
+from clinlake.plans.captured_tables import all_change_records, encounter_refresh_list, row_changes, rows_with_keys
 from clinlake.plans.documents import encounter_documents, upsert_documents
 from clinlake.sources import versioned
-from clinlake.sources.tables import Tables, read_table
+from clinlake.sources.staging import staged
+from clinlake.sources.tables import TABLE_KEYS, Tables
 
+# Captured tables that documents are built from, and those whose rows hang on an encounter and can move to another.
+CHILD_TABLES = ("encounter_provider", "clinical_orders")
+DOCUMENT_TABLES = ("encounter", "patient", "person", "visit", *CHILD_TABLES)
 
-def _same(col):
-    return col
-
-
-@dataclass(frozen=True)
-class Overlay:
-    """How the change images of one captured table map onto its exported columns."""
-
-    table: str
-    key: str
-    image_ddl: str
-    converters: tuple[tuple[str, object], ...]
-
+# Latest change of every captured row, kept between runs of the continuous refresh.
+STATE_SCHEMA = "table_name string, key bigint, offset bigint, deleted boolean, after_json string"
 
-OVERLAYS = (
-    Overlay("encounter", "encounter_id",
-            "encounter_id bigint, patient_id bigint, encounter_type bigint, form_id bigint, location_id bigint, "
-            "visit_id bigint, encounter_datetime bigint, creator bigint, voided int",
-            (("patient_id", _same), ("encounter_type", _same), ("form_id", _same), ("location_id", _same),
-             ("visit_id", _same), ("encounter_datetime", epoch_millis_to_time), ("creator", _same),
-             ("voided", flag))),
-    Overlay("patient", "patient_id",
-            "patient_id bigint, date_created bigint, allergy_status string, creator bigint, voided int",
-            (("date_created", epoch_millis_to_time), ("allergy_status", _same), ("creator", _same),
-             ("voided", flag))),
-    Overlay("person", "person_id",
-            "person_id bigint, gender string, birthdate bigint, dead int",
-            (("gender", _same), ("birthdate", epoch_days_to_date), ("dead", flag))),
-)
 
+def change_state(events: DataFrame) -> DataFrame:
+    """The latest change of every row of the tables that documents are built from."""
+    return row_changes(events, DOCUMENT_TABLES)
 
-# Latest change per captured key, kept between runs of the continuous refresh.
-STATE_COLUMNS = ["table_name", "key", "offset", "deleted", "after_json"]
 
+def _of_table(state: DataFrame, name: str) -> DataFrame:
+    return state.where(F.col("table_name") == name)
 
-def change_state(events: DataFrame) -> DataFrame:
-    """table_name, key, offset, deleted, after_json: the latest change of every captured key."""
-    tables = [o.table for o in OVERLAYS]
-    rows = events.where(F.col("table_name").isin(*tables)).withColumn(
-        "key", F.coalesce(*[F.when(F.col("table_name") == o.table,
-                                   F.get_json_object("key_json", f"$.{o.key}").try_cast("bigint"))
-                            for o in OVERLAYS]))
-    return latest_changes(rows, ["table_name", "key"]).select(*STATE_COLUMNS)
 
+def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """The exported table ``base`` with its latest ``changes`` overlaid (full outer join on its first column)."""
+    key = base.columns[0]
+    logged = changes.select(F.col("key").alias("_key"), F.col("deleted").alias("_deleted"),
+                            image_fields("after_json").alias("_fields"))
+    columns = [F.coalesce(key, "_key").alias(key)]
+    for field in base.schema.fields[1:]:
+        carried = F.map_contains_key("_fields", F.lit(field.name))
+        columns.append(F.when(carried, typed_field(F.col("_fields"), field)).otherwise(F.col(field.name)).alias(field.name))
+    return base.join(logged, base[key] == logged["_key"], "full_outer").where(
+        ~F.coalesce("_deleted", F.lit(False))).select(*columns)
 
-def overlay_changes(state: DataFrame, overlay: Overlay) -> DataFrame:
-    """The change state of one table in the shape ``apply_changes`` takes."""
-    return state.where(F.col("table_name") == overlay.table).select(
-        F.col("key").alias(overlay.key), "deleted", "after_json",
-        F.json_object_keys("after_json").alias("_fields"))
 
+def _with_keys(t: Tables, state: DataFrame, name: str, keys: DataFrame) -> DataFrame:
+    """One captured table cut to ``keys`` (a one-column frame of its key) and overlaid with ``state``."""
+    changes = _of_table(state, name).join(keys.toDF("key"), "key", "left_semi")
+    return apply_changes(getattr(t, name).join(keys, TABLE_KEYS[name], "left_semi"), changes)
 
-def affected_encounters(current_encounters: DataFrame, changes: DataFrame) -> DataFrame:
-    """encounter_id of encounters whose row, patient or person appears in ``changes`` (a change state)."""
-    people = changes.where(F.col("table_name").isin("patient", "person")).select(F.col("key").alias("_pid"))
-    own = changes.where(F.col("table_name") == "encounter").select(F.col("key").alias("encounter_id"))
-    return (current_encounters.join(people, F.col("patient_id") == F.col("_pid"), "left_semi")
-            .select("encounter_id").unionByName(own).distinct())
 
+def _children(t: Tables, state: DataFrame, name: str, encounter_ids: DataFrame) -> DataFrame:
+    """Rows of a child table that belong to ``encounter_ids`` once ``state`` is overlaid.
 
-def _restricted(t: Tables, state: DataFrame, overlay: Overlay, keys: DataFrame) -> DataFrame:
-    """One captured table cut to ``keys`` (a one-column frame of its key) and overlaid with ``state``."""
-    base = getattr(t, overlay.table).join(keys, overlay.key, "left_semi")
-    return apply_changes(base, overlay_changes(state, overlay).join(keys, overlay.key, "left_semi"), overlay)
+    One scan finds the exported rows of these encounters and those that a
+    change may bring to them.
+    """
+    key, changes = TABLE_KEYS[name], _of_table(state, name)
+    changed = broadcast_if_small(changes.select(F.col("key").alias(key), F.lit(True).alias("_changed")))
+    table = getattr(t, name)
+    rows = (table.join(encounter_ids.withColumn("_own", F.lit(True)), "encounter_id", "left")
+            .join(changed, key, "left").where("_own or _changed").select(*table.columns))
+    return apply_changes(rows, changes).join(encounter_ids, "encounter_id", "left_semi").select(*table.columns)
 
 
 def documents_for(t: Tables, state: DataFrame, encounter_ids: DataFrame | None, build_date=None) -> DataFrame:
     """Documents built from the export overlaid with ``state``, for ``encounter_ids`` (all when None).
 
     For a set of encounters every input is first cut to what those encounters
-    reference (their rows, patients, persons, visits, staff links and orders),
-    with the id sets broadcast after a size check, so a refresh shuffles work
-    in proportion to the number of changed encounters, not to the tables.
+    reference, with the id sets broadcast after a size check.
     """
-    encounter, patient, person = OVERLAYS
     if encounter_ids is None:
-        current = {o.table: apply_changes(getattr(t, o.table), overlay_changes(state, o), o) for o in OVERLAYS}
-        overlaid = t.with_overrides(**current)
-        return encounter_documents(overlaid, build_date=build_date)
+        current = {name: apply_changes(getattr(t, name), _of_table(state, name)) for name in DOCUMENT_TABLES}
+        return encounter_documents(t.with_overrides(**current), build_date=build_date)
     ids = encounter_ids.select("encounter_id").distinct()
     # An encounter has one patient and one visit, so the patient and visit id
     # sets are no larger than the encounter id set: one size check covers all.
     hint = F.broadcast if fits_broadcast(ids) else (lambda frame: frame)
     ids = hint(ids)
-    encounters = _restricted(t, state, encounter, ids)
-    pids = hint(encounters.select("patient_id").distinct())
-    visit_ids = hint(encounters.select("visit_id").distinct())
-    overlaid = t.with_overrides(
+    encounters = _with_keys(t, state, "encounter", ids)
+    patients = hint(encounters.select("patient_id").distinct())
+    visits = hint(encounters.select("visit_id").distinct())
+    return encounter_documents(t.with_overrides(
         encounter=encounters,
-        patient=_restricted(t, state, patient, pids),
-        person=_restricted(t, state, person, pids.withColumnRenamed("patient_id", "person_id")),
-        visit=t.visit.join(visit_ids, "visit_id", "left_semi"),
-        encounter_provider=t.encounter_provider.join(ids, "encounter_id", "left_semi"),
-        clinical_orders=t.clinical_orders.join(ids, "encounter_id", "left_semi"))
-    return encounter_documents(overlaid, build_date=build_date)
-
+        patient=_with_keys(t, state, "patient", patients),
+        person=_with_keys(t, state, "person", patients.withColumnRenamed("patient_id", "person_id")),
+        visit=_with_keys(t, state, "visit", visits),
+        **{name: _children(t, state, name, ids) for name in CHILD_TABLES}), build_date=build_date)
 
-STATE_SCHEMA = "table_name string, key bigint, offset bigint, deleted boolean, after_json string"
 
+def affected_encounters(t: Tables, events: DataFrame, state: DataFrame) -> DataFrame:
+    """encounter_id of every encounter whose document ``events`` may alter.
 
-def batch_affected(t: Tables, state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Encounters a batch of changes can affect: changed encounters, and encounters of changed
-    patients or persons, whether the export or an earlier change links them."""
-    people = broadcast_if_small(
-        changes.where(F.col("table_name").isin("patient", "person")).select(F.col("key").alias("_pid")).distinct())
-    own = changes.where(F.col("table_name") == "encounter").select(F.col("key").alias("encounter_id"))
-    exported = t.encounter.join(people, F.col("patient_id") == F.col("_pid"), "left_semi").select("encounter_id")
-    relinked = (overlay_changes(state, OVERLAYS[0]).where(~F.col("deleted"))
-                .select("encounter_id", F.get_json_object("after_json", "$.patient_id").try_cast("bigint").alias("_p"))
-                .join(people, F.col("_p") == F.col("_pid"), "left_semi").select("encounter_id"))
-    return own.unionByName(exported).unionByName(relinked).distinct()
+    These are the encounters that the events' images concern, and those that
+    the keys of changed rows lead to in the export or in ``state``: a row may be
+    known to be gone only from a tombstone, which has no image, and an earlier
+    change may have linked an encounter to another patient or visit.
+    """
+    changes = change_state(events)
+    concerned = [encounter_refresh_list(events, t.encounter).select("encounter_id"),
+                 _of_table(changes, "encounter").select(F.col("key").alias("encounter_id"))]
+    for name in CHILD_TABLES:
+        exported = getattr(t, name).select(TABLE_KEYS[name], "encounter_id")
+        concerned.append(rows_with_keys(exported, TABLE_KEYS[name], _of_table(changes, name).select("key")).select("encounter_id"))
+    fields = image_fields("after_json")
+    relinked = _of_table(state, "encounter").where(~F.col("deleted")).select(
+        F.col("key").alias("encounter_id"), *[fields[c].try_cast("bigint").alias(c) for c in ("visit_id", "patient_id")])
+    links = t.encounter.select(*relinked.columns).unionByName(relinked)
+    for column, tables in (("visit_id", ["visit"]), ("patient_id", ["patient", "person"])):
+        changed = changes.where(F.col("table_name").isin(*tables)).select("key").distinct()
+        concerned.append(rows_with_keys(links, column, changed).select("encounter_id"))
+    return reduce(DataFrame.unionByName, concerned).dropna().distinct()
+
+
+def refresh_documents(t: Tables, records: DataFrame, documents_path: str) -> DataFrame:
+    """Bring the stored documents at ``documents_path``, built from the export, up to date from ``records``.
+
+    Only documents that the changes alter are written, in one atomic commit;
+    the others keep their build_date.  Returns the current documents.
+    """
+    events = staged(decoded_events(records, deduplicate=False), "document-events")
+    state = staged(change_state(events), "document-changes", "table_name")
+    affected = staged(affected_encounters(t, events, state), "affected-encounters")
+    return upsert_documents(documents_for(t, state, affected), documents_path, affected)
 
 
 def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path: str) -> None:
     """Apply one batch of change records: add it to the change state, rebuild the documents of
     the affected encounters, and commit those that changed (state first, so a replay rebuilds
     the same).  The first batch builds every document."""
-    changes = change_state(decoded_events(batch, deduplicate=False)).persist()
+    events = decoded_events(batch, deduplicate=False).persist()
+    changes = change_state(events).persist()
     if not changes.isEmpty():
         keys = ["table_name", "key"]
         versioned.add_rows(changes, state_path, keys, "offset")
@@ -149,38 +149,20 @@ def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path:
         if versioned.latest_version(t.spark, documents_path) is None:
             upsert_documents(documents_for(t, state, None), documents_path)
         else:
-            affected = batch_affected(t, state, changes).persist()
+            affected = affected_encounters(t, events, state).persist()
             upsert_documents(documents_for(t, state, affected), documents_path, affected)
             affected.unpersist()
     changes.unpersist()
-
-
-def apply_changes(base: DataFrame, changes: DataFrame, overlay: Overlay) -> DataFrame:
-    """The exported table with the latest changes overlaid (full outer join on the key)."""
-    image = F.from_json("_c_after_json", overlay.image_ddl)
-    renamed = changes.select(*[F.col(c).alias(f"_c_{c}") for c in changes.columns])
-    joined = base.join(renamed, base[overlay.key] == renamed[f"_c_{overlay.key}"], "full_outer")
-    convert = dict(overlay.converters)
-    columns = []
-    for field in base.schema.fields:
-        name = field.name
-        if name == overlay.key:
-            columns.append(F.coalesce(F.col(name), F.col(f"_c_{name}")).alias(name))
-        elif name in convert:
-            carried = F.array_contains(F.col("_c__fields"), name)
-            changed = convert[name](image.getField(name)).cast(field.dataType)
-            columns.append(F.when(F.coalesce(carried, F.lit(False)), changed).otherwise(F.col(name)).alias(name))
-        else:
-            columns.append(F.col(name))
-    return joined.where(~F.coalesce(F.col("_c_deleted"), F.lit(False))).select(*columns)
+    events.unpersist()
 
 
 def refreshed_documents(t: Tables, records: DataFrame, build_date=None) -> DataFrame:
     """Documents of the encounters the change records can affect, built from the overlaid tables."""
-    state = change_state(decoded_events(records, deduplicate=False))
-    current_encounters = apply_changes(t.encounter, overlay_changes(state, OVERLAYS[0]), OVERLAYS[0])
-    return documents_for(t, state, affected_encounters(current_encounters, state), build_date)
+    events = staged(decoded_events(records, deduplicate=False), "document-events")
+    state = staged(change_state(events), "document-changes", "table_name")
+    return documents_for(t, state, staged(affected_encounters(t, events, state), "affected-encounters"), build_date)
 
 
 def encounter_documents_from_changes_query(spark: SparkSession, root: str) -> DataFrame:
-    return refreshed_documents(Tables(spark, root), read_table(spark, root, "change_records"))
+    t = Tables(spark, root)
+    return refreshed_documents(t, all_change_records(t))

@@ -59,7 +59,8 @@ TABLE_SCHEMAS: dict[str, str] = {
         "timestamp timestamp, timestampType int"
     ),
 }
-# A second log of the same form, with the changes of visits, staff links and orders.
+# A second log of the same form holds the changes of visits, staff links and orders.
+RECORD_LOGS = ("change_records", "care_change_records")
 TABLE_SCHEMAS["care_change_records"] = TABLE_SCHEMAS["change_records"]
 
 # The tables that a full copy of the clinical database consists of.

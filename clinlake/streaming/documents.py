@@ -1,7 +1,7 @@
 """Encounter documents kept current by a streaming job over the table change topics.
 
 Each micro-batch merges its changes into a change-state table (the latest
-change of every captured key), rebuilds the documents of the encounters the
+change of every captured row), rebuilds the documents of the encounters the
 batch touches from the last full export overlaid with that state, and commits
 the documents that changed.  The first batch builds every document.
 Both merges are idempotent, so a batch replayed after a stop changes nothing.

@@ -29,14 +29,15 @@ from clinlake.streaming.documents import start_document_refresh
 from clinlake.streaming.runner import checkpointed, finish
 
 RECORDS_FILE = "change_records.parquet"
+ALL_RECORDS_FILES = "*change_records.parquet"  # with the log of visits, staff links and orders
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark)}/clinlake-jobs/{job}-{uuid.uuid4().hex}"
 
 
-def archived_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_archive(spark, root, streaming=True, file_glob=RECORDS_FILE)
+def archived_stream(spark: SparkSession, root: str, files: str = RECORDS_FILE) -> DataFrame:
+    return read_archive(spark, root, streaming=True, file_glob=files)
 
 
 def appended(spark: SparkSession, job: str, stream: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep a document table current from the change topics; return it after the last batch."""
     work = job_folder(spark, "document-refresh")
     tables = Tables(spark, root)
-    finish(start_document_refresh(archived_stream(spark, root), tables, f"{work}/state",
+    finish(start_document_refresh(archived_stream(spark, root, ALL_RECORDS_FILES), tables, f"{work}/state",
                                   f"{work}/documents", f"{work}/checkpoint", available_now=True))
     documents = versioned.read_current(spark, f"{work}/documents", "encounter_id")
     if documents is None:  # no change so far
