@@ -15,7 +15,7 @@ from clinlake.llm.chunk_ids import read_tokenizer, spaced_word_table
 from clinlake.llm.sentencepiece_codec import codec, read_model
 from clinlake.llm.staging import staged
 
-BATCH_BYTES = 2_000_000  # of text that is aligned at once, or one longer text
+BATCH_BYTES = 2_000_000  # of texts that are aligned at once, on top of the first of them
 COMMON_PAIRS = 500_000  # pairs of ids, those in most documents, whose counts each task gets; the rest are joined
 
 ALIGNED = {"doc_id": pa.int64(), "row": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(),
@@ -117,7 +117,7 @@ def _ends(ids: pa.ListArray, table: pa.Array, name: str) -> pa.Table:
 
 
 def _portions(texts: pa.Array) -> Iterator[slice]:
-    """Cut ``texts`` into runs of about BATCH_BYTES."""
+    """Cut ``texts`` into runs that have at most BATCH_BYTES behind their first text."""
     upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 100)
     edges = np.unique(np.concatenate([[0], np.flatnonzero(np.diff(upto // BATCH_BYTES)) + 1, [len(texts)]]))
     yield from (slice(int(start), int(end)) for start, end in zip(edges[:-1], edges[1:]))

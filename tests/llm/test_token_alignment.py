@@ -74,7 +74,7 @@ def test_portions_cover_every_text_once():
     for sizes in ([], [0], [5_000_000], [1_500_000] * 5, [0, 3_000_000, 1, 1, 900_000, 1_200_000, 0]):
         parts = list(alignment._portions(pa.array(["x" * n for n in sizes], pa.string())))
         assert [k for part in parts for k in range(part.start, part.stop)] == list(range(len(sizes)))
-        assert all(part.stop - part.start == 1 or sum(sizes[part]) <= 3_500_000 for part in parts)
+        assert all(sum(sizes[part][1:]) <= alignment.BATCH_BYTES for part in parts)
 
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
