@@ -137,3 +137,32 @@ def read_current(spark: SparkSession, table_path: str, key: str) -> DataFrame |
     newest = changes.groupBy(key).agg(F.max_by(F.struct(*whole.columns, DELETED), "v").alias("row")).select("row.*")
     return whole.join(newest.select(key), key, "left_anti").select(*whole.columns).unionByName(
         newest.where(~F.col(DELETED)).drop(DELETED))
+
+
+# Batches -----------------------------------------------------------------------------------
+#
+# A streaming job that appends to a table writes a folder of its own for each
+# micro-batch.  A replayed batch finds what it has committed and leaves it.
+
+BATCH_PREFIX = "batch-"
+
+
+def _batch_path(table_path: str, batch_id: int) -> str:
+    return f"{table_path.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}"
+
+
+def commit_once(df: DataFrame, table_path: str, batch_id: int) -> None:
+    """Append ``df`` as batch ``batch_id``, unless that batch has been committed."""
+    path = _batch_path(table_path, batch_id)
+    if latest_version(df.sparkSession, path) is None:
+        commit(df, path)
+
+
+def read_batches(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """All rows appended by ``commit_once``; none before the first batch."""
+    fs, root, _ = _fs(spark, table_path)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    folders = [f"{table_path.rstrip('/')}/{name}" for name in sorted(names) if name.startswith(BATCH_PREFIX)]
+    paths = [version_path(folder, version) for folder in folders
+             if (version := latest_version(spark, folder)) is not None]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -22,6 +22,7 @@ from clinlake.session import shared_work_dir
 from clinlake.sources import versioned
 from clinlake.sources.tables import Tables
 from clinlake.sources.topics import read_archive
+from clinlake.streaming import activity, ledger
 from clinlake.streaming import mirror as mirror_stream
 from clinlake.streaming import registrations as reg_stream
 from clinlake.streaming import relay
@@ -159,3 +160,19 @@ def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
     if documents is None:  # no change so far
         return documents_for(tables, spark.createDataFrame([], STATE_SCHEMA), None)
     return documents
+
+
+def replay_proof_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every record of both logs once; return the runs of offsets that the archive holds."""
+    work = job_folder(spark, "replay-proof-archive")
+    finish(ledger.start_replay_proof_archive(archived_stream(spark, root, ALL_RECORDS_FILES), f"{work}/archive",
+                                             f"{work}/ledger", f"{work}/checkpoint", available_now=True))
+    return ledger.ledger_runs(ledger.read_ledger(spark, f"{work}/ledger"))
+
+
+def hourly_change_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Changes per table and hour of both logs, late records included, as last stated by the stream."""
+    work = job_folder(spark, "hourly-activity")
+    finish(activity.start_hourly_activity(archived_stream(spark, root, ALL_RECORDS_FILES), f"{work}/activity",
+                                          f"{work}/checkpoint", available_now=True))
+    return activity.read_activity(spark, f"{work}/activity")
