@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.llm.components import connected_components
+from clinlake.llm.hot_keys import spread_join
 from clinlake.llm.staging import staged
 from clinlake.llm.text_words import lowered_words
 
@@ -146,26 +147,36 @@ def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def with_components(prints: DataFrame, most_bits: int = 4) -> DataFrame:
-    """Add ``component`` to rows with a column ``print``: the same for all reachable by near links."""
-    linked = connected_components(near_fingerprints(prints.select("print").distinct(), most_bits))
+    """Add ``component``, the same for all reachable by near links, to rows with a column ``print`` that holds no value twice."""
+    linked = connected_components(near_fingerprints(prints.select("print"), most_bits))
     return prints.join(linked, prints["print"] == linked["node"], "left").select(
         *[prints[c] for c in prints.columns], F.coalesce("component", prints["print"]).alias("component"))
 
 
 def one_of_each_group(documents: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """``documents`` with one row per group of near duplicates: the smallest doc_id (null last), then the first row."""
+    """``documents`` with one row per group of near duplicates: the smallest doc_id (null last), then the first row.
+
+    Null and empty texts are alike, rows that repeat are near duplicates too,
+    and an empty table gives an empty one.
+    """
     whole = staged(documents.select(F.struct(*documents.columns).alias("row"), fingerprint("text", shingle).alias("print"),
                                     F.monotonically_increasing_id().alias("place")), "documents")
-    grouped = with_components(whole.select("print", "row.doc_id", "place"), most_bits)
-    first = grouped.groupBy("component").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "place")).alias("first")).select("first.place")
-    return whole.join(first, "place", "left_semi").select("row.*")
+    firsts = whole.groupBy("print").agg(F.min(F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "place")).alias("first"))
+    first = with_components(staged(firsts, "prints"), most_bits).groupBy("component").agg(F.min("first").alias("first"))
+    return whole.join(first.select("first.place"), "place", "left_semi").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document with its fingerprint and the smallest doc_id of its near-duplicate group."""
+    """Every document with its fingerprint and the smallest doc_id of its near-duplicate group.
+
+    A null text counts as one without words, and each row of a repeated
+    doc_id counts by itself; an empty table gives no rows.
+    """
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    prints = with_components(staged(documents.select("doc_id", fingerprint("text").alias("print")), "prints"))
-    smallest = prints.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return prints.join(smallest, "component").select(
+    prints = staged(documents.select("doc_id", fingerprint("text").alias("print")), "prints")
+    distinct = staged(prints.groupBy("print").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("rows")), "distinct_prints")
+    distinct = staged(with_components(distinct), "components")
+    groups = distinct.groupBy("component").agg(F.min("smallest").alias("component_id"), F.count("*").alias("component_rows"))
+    labels = staged(spread_join(distinct, groups, "component", "component_rows").select("print", "component_id", "rows"), "labels")
+    return spread_join(prints, labels, "print", "rows").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -12,7 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from clinlake.llm import (components, language_model, licenses, line_dedup, mixing, packing, quality_votes,
+from clinlake.llm import (components, hot_keys, language_model, licenses, line_dedup, mixing, packing, quality_votes,
                           sentencepiece_codec, sharding, simhash, vector_dedup)
 
 SCHEMA = "doc_id long, text string, source string, size int, row int, kept string"
@@ -115,6 +115,8 @@ def test_packing_loses_no_id_and_resets_positions(spark):
             back.setdefault(doc_id, {})[offset] = tokens[start:end].tolist()
     assert {k: sum((v for _, v in sorted(parts.items())), []) for k, parts in back.items()} == {k: v for k, v in ids.items() if v}
     assert len(packed) == 7
+    with pytest.raises(Exception, match="doesn't fit in 16 bits"):
+        packing.packed_rows(spark.createDataFrame([(1, [70_000])], "doc_id long, ids array<int>")).collect()
 
 
 def test_mix_targets_by_repeated_sharing(spark, docs, none):
@@ -252,6 +254,33 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark):
                    "a/y.py": ("Apache-2.0", "a/y.py"), "a/z.py": ("MIT", "a/LICENSE"), "q/w.py": (None, None), None: (None, None)}
 
 
+def test_groups_with_a_very_frequent_fingerprint(spark, tmp_path, monkeypatch):
+    """Most documents are one text, some are near it, and the last have nothing in common."""
+    monkeypatch.setattr(hot_keys, "MOST_FREQUENT", 20)
+    draw = random.Random(6)
+    long = [f"word{k}" for k in range(900)]
+    texts = [" ".join(long)] * 400 + [" ".join(long[:k] + ["other"] + long[k:]) for k in range(0, 900, 100)]
+    texts += [" ".join(draw.choices("abcdefgh", k=30)) for _ in range(60)] + [None, ""]
+    spark.createDataFrame([(1000 - k, t) for k, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicate_groups(spark, str(tmp_path)).collect()}
+    prints = {1000 - k: brute_fingerprint(t) for k, t in enumerate(texts)}
+    assert {k: own for k, (own, _) in got.items()} == {k: f"{own:016x}" for k, own in prints.items()}
+    component, changed = {k: k for k in prints}, True
+    while changed:
+        smallest = {p: min(component[k] for k, own in prints.items() if (own ^ p).bit_count() <= 4) for p in set(prints.values())}
+        new = {k: smallest[p] for k, p in prints.items()}
+        component, changed = new, new != component
+    assert {k: own for k, (_, own) in got.items()} == component
+
+
+def test_mostly_empty_texts_are_cut_into_many_pieces(spark, monkeypatch):
+    """Numbering is done per piece, so none may have most of the rows."""
+    pieces = []
+    monkeypatch.setattr(sharding, "_deal", lambda held, *rest, deal=sharding._deal: pieces.append(held["rows"].max()) or deal(held, *rest))
+    frame = spark.createDataFrame([(k, None if k % 10 else "text " * 2000 + str(k)) for k in range(4000)], "doc_id long, text string")
+    assert sharding.shard_documents(frame, shards=4).count() == 4000 and max(pieces) < 200
+
+
 def test_near_copies_leave_one_document(docs, none):
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
