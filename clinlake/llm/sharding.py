@@ -23,7 +23,7 @@ def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
     row's gapless position in its shard.  The key is a hash of the text, so
     equal texts stay in one key range.  Splitters are the quantiles of a key
     sample drawn in proportion to size.  A range that is still overfull,
-    because one text fills it, is subdivided by row.  Ranges are then dealt,
+    because one text fills it or very many short ones do, is subdivided by row.  Ranges are then dealt,
     largest first, each to the emptiest shard.  Null texts count as empty, null
     and repeated doc_ids are kept as they are, and an empty table gives no rows.
     """
@@ -36,10 +36,12 @@ def shard_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
     cut = _cut_at(_splitters(keyed, ranges, total))
     ranged = keyed.withColumn("range", cut("key"))
 
-    fair = max(1.0, total / ranges)
-    sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes")).toPandas()
+    sizes = ranged.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).toPandas()
     parts = np.ones(ranges + 1, dtype=np.int64)
-    parts[sizes["range"]] = np.where(sizes["bytes"] > 2 * fair, np.ceil(sizes["bytes"] / fair), 1)
+    for column, whole in (("bytes", total), ("rows", rows)):
+        fair = max(1.0, whole / ranges)
+        needed = np.where(sizes[column] > 2 * fair, np.ceil(sizes[column] / fair), 1).astype(np.int64)
+        parts[sizes["range"]] = np.maximum(parts[sizes["range"]], needed)
     spread = F.pmod(F.xxhash64("row"), _lookup(parts)("range"))
     pieces = staged(ranged.withColumn("piece", _lookup(np.concatenate([[0], np.cumsum(parts)[:-1]]))("range") + spread),
                     "pieces")
