@@ -24,7 +24,8 @@ def packed_rows(encoded: DataFrame, length: int = 2048, pad: int = 0) -> DataFra
     ``positions`` (uint16; they start again at 0 with each segment), and for
     each segment its doc_id and the offset of its first id in that document.
     A document longer than a row is cut into several segments, so no id is
-    lost; a null or empty one gives no segment.  Ids must be below 65,536.
+    lost; a null or empty one gives no segment.  Ids of 65,536 or more are an
+    error.
 
     Tasks pack what they read, in groups of a bounded number of ids, so that
     nothing is shuffled and no group outgrows a task; the price is at most a
@@ -40,7 +41,10 @@ def packed_rows(encoded: DataFrame, length: int = 2048, pad: int = 0) -> DataFra
                 if ids is None or not len(ids):
                     continue
                 for offset in range(0, len(ids), length):
-                    held.append((doc_id, offset, np.asarray(ids[offset:offset + length], dtype="<u2")))
+                    segment = np.asarray(ids[offset:offset + length])
+                    if segment.min() < 0 or segment.max() > 65_535:
+                        raise ValueError(f"an id of document {doc_id} doesn't fit in 16 bits")
+                    held.append((doc_id, offset, segment.astype("<u2")))
                     size += len(held[-1][2])
                     if size >= TOKENS_PER_GROUP:
                         yield _pack_group(held, length, pad)
@@ -103,11 +107,6 @@ def _pack_group(held: list[tuple], length: int, pad: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["ids", "cumulative_lengths", "positions", "doc_ids", "offsets"])
 
 
-def write_packed(packed: DataFrame, path: str) -> None:
-    """Write packed rows to a new folder ``path`` as Parquet, whose ``ids`` column read in a row is the id matrix."""
-    packed.write.parquet(path)
-
-
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as SentencePiece ids in rows of 2,048."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
