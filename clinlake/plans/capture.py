@@ -24,8 +24,10 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampT
 
 from clinlake.functions.changes import (GENERIC_PAYLOAD, OPERATIONS, database_of, is_one_value, is_table_topic,
                                         key_payload, server_of, table_of, text)
+from clinlake.operators.lookups import broadcast_if_small
 from clinlake.operators.sequence import BLOCK_COLUMN, clustered_by_block, max_before, number_rows
 from clinlake.session import shared_work_dir
+from clinlake.sources.staging import staged
 from clinlake.sources.tables import read_table
 from clinlake.sources.topics import RECORD_COLUMNS
 
@@ -276,6 +278,38 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         F.when(F.col("op") == "d", F.lit(None)).otherwise(F.col("after_json")).alias("after_json"))
 
 
+def differing_ranges(old: DataFrame, new: DataFrame, key: str, width: int) -> DataFrame:
+    """Numbers of the key ranges (``width`` whole numbers each) in which the snapshots differ.
+
+    Each snapshot is reduced to a row count and two sums of row hashes per
+    range, on the map side first, so whole tables are compared without moving
+    their rows.
+    """
+    columns = [c for c in new.columns if c != key]
+
+    def sums(frame: DataFrame) -> DataFrame:
+        hashes = [F.xxhash64(F.lit(seed), F.to_json(F.struct(key, *columns), {"ignoreNullFields": "false"})) for seed in (1, 2)]
+        return frame.groupBy(F.floor(F.col(key) / width).alias("range")).agg(F.struct(
+            F.count("*"), *[F.sum(h.cast("decimal(38,0)")) for h in hashes]).alias("sums"))
+
+    before, after = sums(old).withColumnRenamed("sums", "before"), sums(new).withColumnRenamed("sums", "after")
+    return before.join(after, "range", "full_outer").where(~F.col("before").eqNullSafe(F.col("after"))).select("range")
+
+
+def snapshot_changes_by_range(old: DataFrame, new: DataFrame, key: str, width: int = 1_000_000) -> DataFrame:
+    """``snapshot_changes`` for huge tables that hardly changed: only key ranges that differ are joined.
+
+    ``key`` is a whole number.  The ranges are found first; then each snapshot
+    is cut to them where it is read.
+    """
+    ranges = broadcast_if_small(staged(differing_ranges(old, new, key, width), "differing-ranges"))
+
+    def cut(frame: DataFrame) -> DataFrame:
+        return frame.join(ranges, F.floor(F.col(key) / width) == ranges["range"], "left_semi")
+
+    return snapshot_changes(cut(old), cut(new), key)
+
+
 # Queries over an exported table folder -------------------------------------------------
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

@@ -274,15 +274,17 @@ def upsert_documents(fresh: DataFrame, table_path: str, rebuilt: DataFrame | Non
     their build_date.  After ``compact_after`` such commits the whole table is
     written as a new version.  Returns the current table.
     """
-    spark = fresh.sparkSession
-    stored = versioned.read_current(spark, table_path, "encounter_id")
+    spark, keys = fresh.sparkSession, ["encounter_id"]
+    few = None if rebuilt is None else [r.encounter_id for r in rebuilt.select(*keys).limit(versioned.FEW_KEYS + 1).collect()]
+    is_few = few is not None and len(few) <= versioned.FEW_KEYS
+    stored = versioned.read_current(spark, table_path, "encounter_id", few if is_few else None)
     if stored is None:
-        versioned.commit(fresh.select(*DOCUMENT_COLUMNS), table_path)
+        versioned.commit(fresh.select(*DOCUMENT_COLUMNS), table_path, keys)
     else:
-        if rebuilt is not None:
+        if rebuilt is not None and not is_few:
             stored = stored.join(rebuilt, "encounter_id", "left_semi")
-        if versioned.commit_changes(changed_documents(fresh, stored), table_path) >= compact_after:
-            versioned.commit(versioned.read_current(spark, table_path, "encounter_id"), table_path)
+        if versioned.commit_changes(changed_documents(fresh, stored), table_path, keys) >= compact_after:
+            versioned.commit(versioned.read_current(spark, table_path, "encounter_id"), table_path, keys)
     return versioned.read_current(spark, table_path, "encounter_id")
 
 
@@ -292,7 +294,7 @@ def build_document_table(t: Tables, path: str, keep_all: bool = False) -> DataFr
     """Build the documents once (one build_date for the run), write them as a new version of
     the table at ``path`` and return the written table."""
     spark = t.spark
-    version = versioned.commit(encounter_documents(t, keep_all=keep_all), path)
+    version = versioned.commit(encounter_documents(t, keep_all=keep_all), path, ["encounter_id"])
     return spark.read.parquet(versioned.version_path(path, version))
 
 

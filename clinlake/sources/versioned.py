@@ -15,7 +15,10 @@ travel; removing them is left to the owner's retention policy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v="
@@ -65,15 +68,29 @@ def read_latest(spark: SparkSession, table_path: str, schema: str | None = None)
     return reader.parquet(version_path(table_path, version))
 
 
-def commit(df: DataFrame, table_path: str) -> int:
-    """Write ``df`` as the next version and return its number.
+# Keys that a reader looks up one by one; more are better joined.
+FEW_KEYS = 100
+
+
+def key_filters(*keys: str) -> dict[str, str]:
+    """Writer options for a Bloom filter per row group on each key, so that readers of a few keys skip most groups."""
+    return {"parquet.bloom.filter.adaptive.enabled": "true"} | {f"parquet.bloom.filter.enabled#{key}": "true" for key in keys}
+
+
+def is_one_of(key: str, values: Iterable) -> Column:
+    """Whether ``key`` is one of ``values``, written so that each is looked up in the Bloom filters."""
+    return reduce(lambda a, b: a | b, [F.col(key) == value for value in values], F.lit(False))
+
+
+def commit(df: DataFrame, table_path: str, keys: Iterable[str] = ()) -> int:
+    """Write ``df`` as the next version and return its number; ``keys`` get Bloom filters.
 
     The number is one past every version folder present, committed or not, so
     a folder left by an interrupted write is never reused.
     """
     existing = _versions(df.sparkSession, table_path, committed_only=False)
     version = existing[-1] + 1 if existing else 0
-    df.write.mode("errorifexists").parquet(version_path(table_path, version))
+    df.write.options(**key_filters(*keys)).mode("errorifexists").parquet(version_path(table_path, version))
     return version
 
 
@@ -91,13 +108,13 @@ def changes_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/changes-{version:012d}"
 
 
-def commit_changes(changes: DataFrame, table_path: str) -> int:
+def commit_changes(changes: DataFrame, table_path: str, keys: Iterable[str] = ()) -> int:
     """Add changed rows to the newest version; returns how many commits of changes it has now.
     For ``read_current`` the boolean column DELETED marks rows that are gone."""
     version = latest_version(changes.sparkSession, table_path)
     if version is None:
         raise ValueError(f"no version of {table_path} to change")
-    return commit(changes, changes_path(table_path, version)) + 1
+    return commit(changes, changes_path(table_path, version), keys) + 1
 
 
 def add_rows(rows: DataFrame, table_path: str, keys: list[str], order: str, compact_after: int = 50) -> None:
@@ -108,9 +125,9 @@ def add_rows(rows: DataFrame, table_path: str, keys: list[str], order: str, comp
     """
     spark = rows.sparkSession
     if latest_version(spark, table_path) is None:
-        commit(rows, table_path)
-    elif commit_changes(rows, table_path) >= compact_after:
-        commit(read_newest(spark, table_path, keys, order), table_path)
+        commit(rows, table_path, keys)
+    elif commit_changes(rows, table_path, keys) >= compact_after:
+        commit(read_newest(spark, table_path, keys, order), table_path, keys)
 
 
 def read_newest(spark: SparkSession, table_path: str, keys: list[str], order: str) -> DataFrame | None:
@@ -124,16 +141,23 @@ def read_newest(spark: SparkSession, table_path: str, keys: list[str], order: st
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
 
 
-def read_current(spark: SparkSession, table_path: str, key: str) -> DataFrame | None:
-    """The newest version with its changes applied, one row per ``key``; None before any commit."""
+def read_current(spark: SparkSession, table_path: str, key: str, only: Iterable | None = None) -> DataFrame | None:
+    """The newest version with its changes applied, one row per ``key``; None before any commit.
+
+    With ``only``, a few values of ``key``, the others are skipped where the files are read.
+    """
     whole = read_latest(spark, table_path)
     if whole is None:
         return None
+    if only is not None:
+        whole = whole.where(is_one_of(key, only))
     folder = changes_path(table_path, latest_version(spark, table_path))
     paths = [version_path(folder, number) for number in committed_versions(spark, folder)]
     if not paths:
         return whole
     changes = spark.read.option("basePath", folder).parquet(*paths)  # adds the commit's number as column v
+    if only is not None:
+        changes = changes.where(is_one_of(key, only))
     newest = changes.groupBy(key).agg(F.max_by(F.struct(*whole.columns, DELETED), "v").alias("row")).select("row.*")
     return whole.join(newest.select(key), key, "left_anti").select(*whole.columns).unionByName(
         newest.where(~F.col(DELETED)).drop(DELETED))
