@@ -2,26 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from clinlake.session import shared_work_dir
-
-
-def staged(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the shared work folder and return it reread.
+from clinlake.sources.staging import staged
 
-    Cuts the lineage: whatever reads the result again, or again after an
-    executor is lost, reads these files instead of computing ``frame`` anew.
-    The folder is deleted when the session's JVM ends.
-    """
-    spark = frame.sparkSession
-    path = f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(frame.schema).parquet(path)
+__all__ = ["fresh", "staged"]
 
 
 def fresh(frame: DataFrame, name: str) -> str:

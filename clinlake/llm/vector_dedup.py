@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm.components import connected_components
 from clinlake.llm.staging import staged
+from clinlake.operators.components import connected_components
 
 CAPS_PER_VECTOR, CODES = 14, 4  # average caps that hold a vector, in each of several independent codes
 LEAST_CAPS = 8  # in each code, whatever the vector
@@ -90,6 +92,12 @@ class ProductCode:
         return place, cap
 
 
+@lru_cache(maxsize=2 * CODES)
+def product_code(dimensions: int, vectors: int, seed: int) -> ProductCode:
+    """The code of a seed, made once in each worker: its rotation may be too large to send around."""
+    return ProductCode(dimensions, vectors, seed)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -113,16 +121,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     at the threshold is missed about once in a hundred times and closer ones
     less; every pair is verified in double precision.
     """
-    lengths = vectors.groupBy(F.size("vector").alias("n")).count().collect()
-    codes = {row.n: [ProductCode(row.n, row["count"], seed) for seed in range(CODES)] for row in lengths}
-    shared = vectors.sparkSession.sparkContext.broadcast(codes)  # 4 codes of a rotation and 2,048 directions a block at most
+    counts = dict(vectors.groupBy(F.size("vector").alias("n")).count().collect())
 
     def caps(batches):
         for batch in batches:
             for n, part in batch.groupby(batch["vector"].map(len)):
                 unit = _matrix(part["vector"])
-                for seed, code in enumerate(shared.value[n]):
-                    place, cap = code.caps(unit)
+                for seed in range(CODES):
+                    place, cap = product_code(n, counts[n], seed).caps(unit)
                     yield pd.DataFrame({"key": part["key"].to_numpy()[place], "vector": part["vector"].to_numpy()[place],
                                         "n": n, "code": seed, "cap": cap})
 

@@ -12,7 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
-from clinlake.llm import (components, hot_keys, language_model, licenses, line_dedup, mixing, packing, quality_votes,
+from clinlake.llm import (hot_keys, language_model, licenses, line_dedup, mixing, packing, quality_votes,
                           sentencepiece_codec, sharding, simhash, vector_dedup)
 
 SCHEMA = "doc_id long, text string, source string, size int, row int, kept string"
@@ -43,12 +43,6 @@ def words(text):
     return (text or "").encode().lower().split()
 
 
-def test_components_of_chains_stars_and_loops(spark):
-    links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 201), (201, 200), (None, 3)]
-    got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {k: 0 for k in range(31)} | {k: 100 for k in range(100, 140)} | {200: 200, 201: 200}
-
-
 def test_context_trees_give_a_distribution_and_plain_word_scores(spark, docs):
     learn = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
     got = language_model.scored_documents(docs, learn).collect()
