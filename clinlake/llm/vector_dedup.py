@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from clinlake.llm.staging import staged
 from clinlake.operators.components import connected_components
 
-CAPS_PER_VECTOR, CODES = 14, 4  # average caps that hold a vector, in each of several independent codes
-LEAST_CAPS = 8  # in each code, whatever the vector
-LEAST_DIRECTIONS, MOST_DIRECTIONS = 128, 2_048  # per block of a code
-VECTORS_PER_TASK = 50_000
-MOST_TOGETHER = 2_000  # vectors of a cap that one task compares; larger caps are compared in pairs of parts
+CAPS_PER_VECTOR, CODES = 5, 4  # average caps that hold a vector, in each of several independent codes
+LEAST_CAPS = 4  # in each code, whatever the vector
+VECTORS_PER_CAP = 1_000  # on average: few wide caps find as much as many narrow ones, and each vector travels less
+LEAST_DIRECTIONS, MOST_DIRECTIONS = 16, 4_096  # per block of a code
+MOST_TOGETHER = 2_000  # vectors of a cap that are compared at once; larger caps are compared in pairs of parts
 
 
 class ProductCode:
@@ -32,8 +32,9 @@ class ProductCode:
 
     def __init__(self, dimensions: int, vectors: int, seed: int):
         draw = np.random.default_rng(seed)
-        blocks = 1 if dimensions < 4 else 2 if vectors < MOST_DIRECTIONS ** 2 else 3
-        each = int(np.clip(np.ceil(vectors ** (1 / blocks)), LEAST_DIRECTIONS, MOST_DIRECTIONS))
+        caps = vectors * CAPS_PER_VECTOR / VECTORS_PER_CAP
+        blocks = 1 if dimensions < 4 else 2 if caps < MOST_DIRECTIONS ** 2 else 3
+        each = int(np.clip(np.ceil(caps ** (1 / blocks)), LEAST_DIRECTIONS, MOST_DIRECTIONS))
         self.rotation = np.linalg.qr(draw.standard_normal((dimensions, dimensions)))[0]
         self.parts = np.array_split(np.arange(dimensions), blocks)
         self.directions = [_unit(draw.standard_normal((each, len(part)))) / np.sqrt(blocks) for part in self.parts]
@@ -113,13 +114,20 @@ def usable(vector: str | Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
-    """Pairs (a, b), a < b, of ``vectors`` (key long, vector array) whose cosine is ``least`` or more, each once.
+def linked_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
+    """Links between ``vectors`` (key long, vector array, size long) whose cosine is ``least`` or more, summed up.
 
+    Gives rows (key, links, root): a vector's links are the sum of ``links``
+    over its rows, each linked vector counted ``size`` times, and the pairs
+    (key, root) connect all that links connect.  Pairs are not listed, so the
+    result grows with the vectors however many of them are near each other.
     Keys are distinct and vectors usable; those of unlike length are never
-    near.  Candidates meet in the caps of CODES independent codes, so a pair
-    at the threshold is missed about once in a hundred times and closer ones
-    less; every pair is verified in double precision.
+    near.
+
+    Vectors meet in the caps of CODES independent codes.  Each takes along the
+    numbers of all its caps, so that a pair counts only in the first cap that
+    both are in.  Of pairs at a cosine of 0.9, under one in a hundred meets
+    nowhere among a million vectors; every pair is verified in double precision.
     """
     counts = dict(vectors.groupBy(F.size("vector").alias("n")).count().collect())
 
@@ -127,37 +135,63 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         for batch in batches:
             for n, part in batch.groupby(batch["vector"].map(len)):
                 unit = _matrix(part["vector"])
-                for seed in range(CODES):
-                    place, cap = product_code(n, counts[n], seed).caps(unit)
-                    yield pd.DataFrame({"key": part["key"].to_numpy()[place], "vector": part["vector"].to_numpy()[place],
-                                        "n": n, "code": seed, "cap": cap})
+                found = [product_code(n, counts[n], seed).caps(unit) for seed in range(CODES)]
+                place = np.concatenate([own for own, _ in found])
+                cap = np.concatenate([own * CODES + seed for seed, (_, own) in enumerate(found)])
+                cap = cap[np.argsort(place, kind="stable")]
+                yield part.assign(n=n, caps=np.split(cap, np.cumsum(np.bincount(place, minlength=len(part)))[:-1]))
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    held = staged(vectors.select("key", "vector").mapInPandas(caps, f"key long, vector {kind}, n int, code int, cap long"), "caps")
-    cap = ["n", "code", "cap"]
-    sizes = held.groupBy(*cap).agg(F.count("*").alias("size")).where("size > 1")
-    parts = F.ceil(F.col("size") / MOST_TOGETHER).cast("int")
+    held = staged(vectors.select("key", "size", "vector").mapInPandas(
+        caps, f"key long, size long, vector {kind}, n int, caps array<long>"), "caps")
+    crowded = staged(held.select("n", F.explode("caps").alias("cap")).groupBy("n", "cap").agg(
+        F.ceil(F.count("*") / MOST_TOGETHER).cast("int").alias("parts")).where("parts > 1"), "crowded_caps")
+    parts = F.coalesce("parts", F.lit(1))
     own = F.pmod(F.xxhash64("key"), parts).cast("int")
-    # Each vector of a large cap meets its own part and all others; pair (i, j) of parts is one group.
-    met = held.join(sizes, cap).select("key", "vector", *cap, own.alias("own"), F.explode(
-        F.sequence(F.lit(0), parts - 1)).alias("other")).select(
-        "key", "vector", *cap, "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    tasks = max(1, round(held.count() / VECTORS_PER_TASK))
-    group = [*cap, "one", "two"]
-    return met.groupBy(F.pmod(F.xxhash64(*group), F.lit(tasks)).alias("task")).applyInPandas(
-        lambda rows: _near_in_groups(rows, group, least), "a long, b long").distinct()
-
-
-def _near_in_groups(rows: pd.DataFrame, group: list[str], least: float) -> pd.DataFrame:
-    found = [np.zeros((0, 2), dtype=np.int64)]
-    for _, together in rows.groupby(group):
-        keys, unit, own = together["key"].to_numpy(), _matrix(together["vector"]), together["own"].to_numpy()
-        one, two = together["one"].iloc[0], together["two"].iloc[0]
-        left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
-        a, b = np.nonzero(unit[left] @ unit[right].T >= least)
-        a, b = keys[left[a]], keys[right[b]]
-        found.append(np.column_stack([np.minimum(a, b), np.maximum(a, b)])[(a < b) if one == two else slice(None)])
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"]).drop_duplicates()
+    # Each vector of a crowded cap meets its own part and all others; pair (one, two) of parts is one group.
+    met = held.withColumn("cap", F.explode("caps")).join(crowded, ["n", "cap"], "left").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        "key", "size", "vector", "caps", "n", "cap", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    return met.groupBy("n", "cap", "one", "two").applyInPandas(
+        lambda group, rows: _links_in_group(rows, group[1], group[2] != group[3], least), "key long, links long, root long")
+
+
+def _links_in_group(rows: pd.DataFrame, cap: int, across: bool, least: float) -> pd.DataFrame:
+    """Sum up links between ``rows`` that share no cap before ``cap``; if ``across``, only those between its two parts."""
+    unit = _matrix(rows["vector"])
+    near = unit @ unit.T >= least
+    np.fill_diagonal(near, False)
+    if across:
+        part = rows["own"].to_numpy()
+        near &= part[:, None] != part
+    linked = near.any(axis=1)
+    rows, near = rows[linked], near[np.ix_(linked, linked)]
+    for together in _earlier_caps(rows["caps"], cap):
+        near[np.ix_(together, together)] = False
+    keys = rows["key"].to_numpy()
+    found = pd.DataFrame({"key": keys, "links": near @ rows["size"].to_numpy(), "root": keys[_roots(near)]})
+    return found[found["links"] > 0]
+
+
+def _earlier_caps(caps: pd.Series, cap: int) -> list[np.ndarray]:
+    """The places of the vectors in each cap before ``cap`` that holds several of them."""
+    if caps.empty:
+        return []
+    place, number = np.repeat(np.arange(len(caps)), caps.map(len)), np.concatenate(caps.to_list())
+    place, number = place[number < cap], number[number < cap]
+    order = np.argsort(number, kind="stable")
+    return [own for own in np.split(place[order], np.flatnonzero(np.diff(number[order])) + 1) if len(own) > 1]
+
+
+def _roots(near: np.ndarray) -> np.ndarray:
+    """For each place, the first place that links lead to; each row of ``near`` is read once."""
+    root = np.full(len(near), -1)
+    for start in range(len(near)):
+        reached = np.array([start]) if root[start] < 0 else np.zeros(0, dtype=np.int64)
+        while len(reached):
+            root[reached] = start
+            reached = np.flatnonzero(near[reached].any(axis=0) & (root < 0))
+    return root
 
 
 def vector_groups(vectors: DataFrame, key: str, vector: str, least: float = 0.9) -> DataFrame:
@@ -171,11 +205,9 @@ def vector_groups(vectors: DataFrame, key: str, vector: str, least: float = 0.9)
     rows = vectors.select(F.col(key).alias("key"), F.when(usable(vector), F.col(vector)).alias("vector"))
     distinct = staged(rows.where("vector is not null").groupBy("vector").agg(
         F.count("*").alias("size"), F.min("key").alias("first")).withColumn("class", F.monotonically_increasing_id()), "vectors")
-    links = staged(near_vectors(distinct.select(F.col("class").alias("key"), "vector"), least), "near_vectors")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(distinct.select(F.col("class").alias("b"), "size"), "b").groupBy(F.col("a").alias("class")).agg(
-        F.sum("size").alias("others"))
-    grouped = distinct.join(connected_components(links).withColumnRenamed("node", "class"), "class", "left").join(
+    links = staged(linked_vectors(distinct.select(F.col("class").alias("key"), "vector", "size"), least), "linked_vectors")
+    linked = links.groupBy(F.col("key").alias("class")).agg(F.sum("links").alias("others"))
+    grouped = distinct.join(connected_components(links.select("key", "root")).withColumnRenamed("node", "class"), "class", "left").join(
         linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     known = grouped.join(smallest, "component").select(

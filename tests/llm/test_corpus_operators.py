@@ -205,6 +205,22 @@ def test_vector_links_against_all_cosines(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(len(made), len(made) + len(odd)))
 
 
+@pytest.mark.parametrize("together", [2_000, 40])
+def test_links_of_crowded_caps_count_once(spark, monkeypatch, together):
+    monkeypatch.setattr(vector_dedup, "MOST_TOGETHER", together)
+    draw = np.random.default_rng(6)
+    one, other = draw.standard_normal((2, 32))
+    made = np.concatenate([one + 0.3 * draw.standard_normal((150, 32)), other + 0.1 * draw.standard_normal((60, 32)), [other] * 9])
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.9) & ~np.eye(len(made), dtype=bool)
+    frame = spark.createDataFrame(list(enumerate(made.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vector_dedup.vector_groups(frame, "vec_id", "embedding").collect()}
+    assert [got[k].n_links for k in range(len(made))] == near.sum(axis=1).tolist()
+    assert {got[k].component_id for k in range(150, len(made))} == {150} and min(near[:150].sum(axis=1)) > 0
+    distinct = spark.createDataFrame([(k, v, 1) for k, v in enumerate(made[:210].tolist())], "key long, vector array<double>, size long")
+    assert vector_dedup.linked_vectors(distinct).count() < near[:210].sum() / 2  # not a row for each pair
+
+
 @pytest.mark.parametrize("vectors", [10_000, 1_000_000])
 @pytest.mark.parametrize("share", [0.0, 0.8, 0.95])
 def test_near_vectors_share_a_cap_whatever_dominates(vectors, share):
