@@ -16,13 +16,13 @@ from clinlake.llm.staging import fresh, staged
 from clinlake.llm.text_words import lowered_words
 
 LEAST_CHARS = 20  # of a line that counts as a repeat wherever it stands; shorter ones recur by nature
-LEAST_WORDS = 10  # of a line that may differ in a word; in shorter ones a word matters more
+LEAST_WORDS = 5  # of a line that may differ in a word, so that four fifths of it are the same
+FIRM_WORDS = 10  # of one that may do so wherever it stands; in shorter ones a word matters more
 FACTOR = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
 LINES = 2_000  # whose words are held at once
 HALVES = ("first_0", "last_0", "first_1", "last_1")
 
 
-
 def document_key(documents: DataFrame) -> Column:
     """One number for a row's doc_id and text."""
     return F.xxhash64(documents["doc_id"].cast("long"), documents["text"])
@@ -122,9 +122,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines of ``documents`` (doc_id, text) that repeat an earlier one.
 
     Gives document (its key), at, source (the earlier line's at), place,
-    places and short.  Lines are compared by their lower-cased words.  Those
-    of LEAST_WORDS and LEAST_CHARS or more also count as repeats if one word
-    is added, left out or changed.
+    places, exact (the same words) and firm (a repeat wherever it stands).
+    Lines are compared by their lower-cased words.  Those of LEAST_WORDS and
+    LEAST_CHARS or more also count as repeats if one word is added, left out
+    or changed.  Firm are exact repeats of LEAST_CHARS and others of FIRM_WORDS.
     Earlier means a smaller doc_id (null last), then a smaller document key,
     then a smaller line number.  Rows alike in both doc_id and text are cut
     alike; null and empty texts have no lines.
@@ -149,23 +150,28 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         texts.select(F.col("at").alias("source"), F.col("text").alias("source_text")), "source").where(
         _one_edit("text", "source_text")).groupBy("hash").agg(F.min("source").alias("source"))
     exact = lines.groupBy("hash").agg(F.min("at").alias("source"), F.count("*").alias("lines")).where("lines > 1")
-    sources = staged(exact.select("hash", "source").unionByName(earlier).groupBy("hash").agg(F.min("source").alias("source")),
-                     "line_sources")
+    sources = staged(exact.select("hash", "source", F.col("source").alias("same")).unionByName(
+        earlier, allowMissingColumns=True).groupBy("hash").agg(F.min("source").alias("source"), F.min("same").alias("same")),
+        "line_sources")
     repeated = possible_keys(sources.select("hash"))
-    return lines.select("document", "at", "hash", "place", "places", "short").where(repeated(F.col("hash"))).join(
-        sources, "hash").where("source < at").select("document", "at", "source", "place", "places", "short")
+    is_exact = F.coalesce(F.col("same") < F.col("at"), F.lit(False))
+    return lines.select("document", "at", "hash", "place", "places", "short", "words").where(repeated(F.col("hash"))).join(
+        sources, "hash").where("source < at").select(
+        "document", "at", "source", "place", "places", is_exact.alias("exact"),
+        (~F.col("short") & (is_exact | (F.col("words") >= FIRM_WORDS))).alias("firm"))
 
 
 def _copied(repeats: Column, places: Column) -> Column:
-    """Those of a document's ``repeats`` (structs with place and short, sorted by place) that belong to copied text.
+    """Those of a document's ``repeats`` (structs with place, exact and firm, sorted by place) that belong to copied text.
 
     A short line may equal another by chance, as the last word of a paragraph
-    does.  It is a copy if only repeats lie between it and a longer repeat,
-    or if the document has nothing but repeats.
+    does, and one of few words may be near another.  Such a line is a copy if
+    only repeats lie between it and a firm one.  Exact repeats also are if the
+    document has nothing but repeats.
     """
     runs = F.transform(repeats, lambda x, k: F.struct(x.alias("own"), (x["place"] - k).alias("run")))  # alike in unbroken runs
-    long = F.array_distinct(F.transform(F.filter(runs, lambda x: ~x["own"]["short"]), lambda x: x["run"]))
-    kept = F.filter(runs, lambda x: (F.size(repeats) == places) | F.array_contains(long, x["run"]))
+    firm = F.array_distinct(F.transform(F.filter(runs, lambda x: x["own"]["firm"]), lambda x: x["run"]))
+    kept = F.filter(runs, lambda x: ((F.size(repeats) == places) & x["own"]["exact"]) | F.array_contains(firm, x["run"]))
     return F.transform(kept, lambda x: x["own"])
 
 
@@ -218,12 +224,12 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
 def with_repeats(documents: DataFrame, repeats: str = "repeats") -> DataFrame:
     """``documents`` with a column ``repeats``: structs (line, source) of its lines that repeat earlier ones, or null.
 
-    ``source`` is the doc_id of the document with the earlier line.  A line
-    under LEAST_CHARS counts only within copied text.  Only documents that may
+    ``source`` is the doc_id of the document with the earlier line.  Repeats
+    that aren't firm count only within copied text.  Only documents that may
     have such lines are shuffled to join these.
     """
     found = repeated_lines(documents).groupBy("document").agg(F.sort_array(F.collect_set(F.struct(
-        "place", line_of(F.col("at")).alias("line"), doc_id_of(F.col("source")).alias("source"), "short"))).alias("found"),
+        "place", line_of(F.col("at")).alias("line"), doc_id_of(F.col("source")).alias("source"), "exact", "firm"))).alias("found"),
         F.max("places").alias("places")).select("document", _copied(F.col("found"), F.col("places")).alias("found"))
     own = staged(found.where(F.size("found") > 0).select("document", F.transform(
         "found", lambda x: F.struct(x["line"].alias("line"), x["source"].alias("source"))).alias("found")), "repeats")

@@ -191,6 +191,45 @@ def test_short_lines_go_with_the_copied_text_around_them(spark):
         0: texts[0], 2: texts[2], 5: "nobody wrote this line before\nown\nhere."}
 
 
+def test_lines_of_every_length_against_all_earlier_lines(spark):
+    draw = random.Random(8)
+    words = ["Alpha", "bravo", "char", "deltas", "echo"]
+    known = [[draw.choice(words) for _ in range(n)] for n in range(1, 15) for _ in range(3)]
+    texts = []
+    for _ in range(120):
+        lines = []
+        for line in draw.choices(known, k=draw.randint(1, 5)):
+            line = list(line)
+            if draw.random() < 0.5:
+                line[draw.randrange(len(line))] = draw.choice([*words, "two more", "", f"new{draw.randrange(10 ** 6)}"])
+            lines.append(" ".join(filter(None, line)))
+        texts.append("\n".join(lines))
+
+    earlier, wanted = [], {}
+    for doc_id, text in enumerate(texts):
+        repeats, places = {}, 0
+        for number, line in enumerate(text.split("\n")):
+            own = line.lower().encode().split()
+            if not own:
+                continue
+            exact = any(own == other for other, _ in earlier)
+            near = len(own) >= 5 and len(line) >= 20 and any(
+                len(other) >= 5 and size >= 20 and line_dedup.within_one_edit(own, other) for other, size in earlier)
+            if exact or near:
+                repeats[places] = number, exact, len(line) >= 20 and (exact or len(own) >= 10)
+            places += 1
+            earlier.append((own, len(line)))
+        cut = {place for place, (_, _, firm) in repeats.items() if firm}
+        for place in [*range(places), *reversed(range(places))]:  # spreads over neighbouring repeats, both ways
+            if place in repeats and {place - 1, place + 1} & cut:
+                cut.add(place)
+        if len(repeats) == places:
+            cut |= {place for place, (_, exact, _) in repeats.items() if exact}
+        wanted[doc_id] = sorted(repeats[place][0] for place in cut)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: [x.line for x in r.repeats or []] for r in line_dedup.with_repeats(frame).collect()} == wanted
+
+
 def test_vector_links_against_all_cosines(spark):
     draw = np.random.default_rng(4)
     centres = draw.standard_normal((150, 24))
