@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.llm.batches import short_arrays
 from clinlake.llm.staging import fresh
 
 MARK = "▁"  # stands for a space in pieces
-MOST_WORDS = 600_000  # of a worker's table, after which it starts anew
-BATCH = 500  # texts whose ids are held at once
+MOST_WORDS = 300_000  # of a worker's table, after which it starts anew
+BATCH = 200  # texts whose ids are held at once
 
 _codecs: dict[bytes, Codec] = {}
 
@@ -112,18 +114,18 @@ def pieces(text: str | Column, model: bytes) -> Column:
     There are no begin or end ids, and a null text counts as empty.
     """
     @F.arrow_udf("ids array<int>, decoded string")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_pieces(codec(model), texts[start:start + BATCH].to_pylist())
-                                 for start in range(0, len(texts), BATCH)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in short_arrays(batches, BATCH):
+            yield _pieces(codec(model), texts.to_pylist())
     return encode(text)
 
 
 def piece_ids(text: str | Column, model: bytes) -> Column:
     """The ids alone."""
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_id_lists(*codec(model).encode(texts[start:start + BATCH].to_pylist()))
-                                 for start in range(0, len(texts), BATCH)])
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in short_arrays(batches, BATCH):
+            yield _id_lists(*codec(model).encode(texts.to_pylist()))
     return encode(text)
 
 
@@ -140,10 +142,10 @@ def _pieces(own: Codec, texts: list[str | None]) -> pa.StructArray:
 def piece_text(ids: str | Column, model: bytes) -> Column:
     """The text that array<int> ``ids`` stand for; null for null."""
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
-        return pa.array((None if ids is None else own.decode(ids) for start in range(0, len(lists), BATCH)
-                         for ids in lists[start:start + BATCH].to_pylist()), pa.string())
+        for lists in short_arrays(batches, BATCH):
+            yield pa.array([None if ids is None else own.decode(ids) for ids in lists.to_pylist()], pa.string())
     return decode(ids)
 
 
