@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.llm.batches import short_arrays
 from clinlake.llm.chunk_ids import read_tokenizer, word_table
 
 HELD_TOKENS = 1_000_000  # from which a task chooses when it fills a window
@@ -153,15 +154,13 @@ def pack_into_windows(encoded: DataFrame, capacity: int = 4096) -> DataFrame:
 def word_ids(text: str | Column, tokenizer: str, end: int) -> Column:
     """The ids of each text and then ``end``, as binary; a null text counts as empty."""
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = []
-        for first in range(0, len(texts), BATCH):
-            ids, starts = word_table(tokenizer).encode(texts[first:first + BATCH].to_pylist())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in short_arrays(batches, BATCH):
+            ids, starts = word_table(tokenizer).encode(texts.to_pylist())
             ids = np.insert(ids, starts[1:], end).astype("<u4")
             starts = starts + np.arange(len(starts))
-            parts.append(pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [
-                None, pa.py_buffer(starts * ID_BYTES), pa.py_buffer(ids)]).cast(pa.binary()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+            yield pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [
+                None, pa.py_buffer(starts * ID_BYTES), pa.py_buffer(ids)]).cast(pa.binary())
     return encode(text)
 
 
