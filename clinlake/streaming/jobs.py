@@ -10,6 +10,7 @@ checkpoint folders are made fresh under the session's shared work folder
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from clinlake.plans import mirrors
 from clinlake.plans import registrations as reg
 from clinlake.plans.change_documents import STATE_SCHEMA, documents_for
-from clinlake.plans.topics import CLINICAL_TOPICS, topic_records_raw, values_as_text
+from clinlake.plans.topics import CLINICAL_TOPICS, keys_and_values_as_text, topic_records_raw, values_as_text
 from clinlake.session import shared_work_dir
 from clinlake.sources import versioned
-from clinlake.sources.tables import Tables
+from clinlake.sources.tables import RECORD_LOGS, Tables, table_path
 from clinlake.sources.topics import read_archive
 from clinlake.streaming import activity, ledger
 from clinlake.streaming import mirror as mirror_stream
@@ -29,16 +30,19 @@ from clinlake.streaming import relay
 from clinlake.streaming.documents import start_document_refresh
 from clinlake.streaming.runner import checkpointed, finish
 
-RECORDS_FILE = "change_records.parquet"
-ALL_RECORDS_FILES = "*change_records.parquet"  # with the log of visits, staff links and orders
+CHANGE_LOG = ("change_records",)
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_work_dir(spark)}/clinlake-jobs/{job}-{uuid.uuid4().hex}"
 
 
-def archived_stream(spark: SparkSession, root: str, files: str = RECORDS_FILE) -> DataFrame:
-    return read_archive(spark, root, streaming=True, file_glob=files)
+def archived_stream(spark: SparkSession, root: str, logs: Iterable[str] = CHANGE_LOG) -> DataFrame:
+    """The records of the named logs, each a Parquet file or a folder of them.
+
+    The path is a pattern even for one log, as a file stream takes no path of a single file.
+    """
+    return read_archive(spark, table_path(root, f"{{{','.join(logs)}}}"), streaming=True)
 
 
 def appended(spark: SparkSession, job: str, stream: DataFrame) -> DataFrame:
@@ -114,8 +118,8 @@ def fan_out(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS) -> D
     outputs = [
         ("raw", spark.table(raw)),
         ("text", spark.table(text)),
-        ("archive", spark.read.parquet(f"{work}/archive")),
-        ("relay", spark.read.parquet(f"{work}/relay")),
+        ("archive", spark.read.schema(relay.archive_frame(records).schema).parquet(f"{work}/archive")),
+        ("relay", spark.read.schema(keys_and_values_as_text(records).schema).parquet(f"{work}/relay")),
     ]
     summary = None
     for name, frame in outputs:
@@ -154,7 +158,7 @@ def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep a document table current from the change topics; return it after the last batch."""
     work = job_folder(spark, "document-refresh")
     tables = Tables(spark, root)
-    finish(start_document_refresh(archived_stream(spark, root, ALL_RECORDS_FILES), tables, f"{work}/state",
+    finish(start_document_refresh(archived_stream(spark, root, RECORD_LOGS), tables, f"{work}/state",
                                   f"{work}/documents", f"{work}/checkpoint", available_now=True))
     documents = versioned.read_current(spark, f"{work}/documents", "encounter_id")
     if documents is None:  # no change so far
@@ -165,7 +169,7 @@ def encounter_document_stream(spark: SparkSession, root: str) -> DataFrame:
 def replay_proof_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every record of both logs once; return the runs of offsets that the archive holds."""
     work = job_folder(spark, "replay-proof-archive")
-    finish(ledger.start_replay_proof_archive(archived_stream(spark, root, ALL_RECORDS_FILES), f"{work}/archive",
+    finish(ledger.start_replay_proof_archive(archived_stream(spark, root, RECORD_LOGS), f"{work}/archive",
                                              f"{work}/ledger", f"{work}/checkpoint", available_now=True))
     return ledger.ledger_runs(ledger.read_ledger(spark, f"{work}/ledger"))
 
@@ -173,6 +177,6 @@ def replay_proof_archive(spark: SparkSession, root: str) -> DataFrame:
 def hourly_change_activity(spark: SparkSession, root: str) -> DataFrame:
     """Changes per table and hour of both logs, late records included, as last stated by the stream."""
     work = job_folder(spark, "hourly-activity")
-    finish(activity.start_hourly_activity(archived_stream(spark, root, ALL_RECORDS_FILES), f"{work}/activity",
+    finish(activity.start_hourly_activity(archived_stream(spark, root, RECORD_LOGS), f"{work}/activity",
                                           f"{work}/checkpoint", available_now=True))
     return activity.read_activity(spark, f"{work}/activity")

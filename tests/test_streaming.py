@@ -1,5 +1,7 @@
 """Streaming jobs replayed from files: stop/restart, exactly-once outputs, stream equals batch."""
 
+import datetime as dt
+import json
 import os
 import time
 from collections import Counter
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from clinlake.plans import capture, mirrors
 from clinlake.plans import registrations as reg
 from clinlake.sources.topics import read_archive
+from clinlake.streaming import jobs
 from clinlake.streaming import mirror as mirror_stream
 from clinlake.streaming import registrations as reg_stream
 from clinlake.streaming import relay
@@ -249,10 +252,32 @@ def _records_file(path: Path, rows, stamp_offset: int) -> None:
     os.utime(path, (stamp, stamp))
 
 
-def test_records_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
-    import datetime as dt
-    import json
+def _registrations_log(path: Path, files: int) -> int:
+    """A change log (made up for the test) of two registrations an hour, as a folder of files; its number of records."""
+    path.mkdir(parents=True)
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    for i in range(files):
+        rows = []
+        for n in range(12 * i, 12 * (i + 1)):
+            for topic, image, delay in ((reg.PATIENT_TOPIC, {"patient_id": n, "date_created": 0, "creator": 1}, 0),
+                                        (reg.PERSON_TOPIC, {"person_id": n, "gender": "F", "birthdate": 0}, 1)):
+                value = json.dumps({"payload": {"before": None, "after": image, "op": "c"}}).encode()
+                rows.append({"key": b"{}", "value": value, "topic": topic, "partition": 0, "offset": n,
+                             "timestamp": start + dt.timedelta(minutes=30 * n + delay), "timestampType": 0})
+        _records_file(path / f"part-{i}.parquet", rows, i)
+    return 24 * files
+
+
+def test_fan_out_reads_a_log_of_several_files(spark, tmp_path):
+    total = _registrations_log(tmp_path / "full" / "change_records.parquet", files=3)
+    rows = dict(spark_rows(jobs.fan_out(spark, str(tmp_path / "full"))))
+    assert rows == dict.fromkeys(("raw", "text", "archive", "relay"), total)
+    _registrations_log(tmp_path / "empty" / "change_records.parquet", files=0)
+    rows = dict(spark_rows(jobs.fan_out(spark, str(tmp_path / "empty"))))
+    assert rows == dict.fromkeys(("raw", "text", "archive", "relay"), 0)
 
+
+def test_records_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
     def rec(topic, offset, after, at):
         value = json.dumps({"payload": {"before": None, "after": after, "op": "c"}}).encode()
         return {"key": b"{}", "value": value, "topic": topic, "partition": 0, "offset": offset,
