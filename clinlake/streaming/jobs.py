@@ -82,9 +82,9 @@ def hourly_registration_ages_stream(spark: SparkSession, root: str) -> DataFrame
 
 def hourly_registrations_restartable(spark: SparkSession, root: str) -> DataFrame:
     work = job_folder(spark, "hourly-registrations")
-    finish(reg_stream.start_hourly_registrations(
-        archived_stream(spark, root), f"{work}/table", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/table")
+    records = archived_stream(spark, root)
+    finish(reg_stream.start_hourly_registrations(records, f"{work}/table", f"{work}/checkpoint", available_now=True))
+    return spark.read.schema(reg_stream.hourly_registrations(records).schema).parquet(f"{work}/table")
 
 
 def topic_archive(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS) -> DataFrame:

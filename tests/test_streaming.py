@@ -277,6 +277,16 @@ def test_fan_out_reads_a_log_of_several_files(spark, tmp_path):
     assert rows == dict.fromkeys(("raw", "text", "archive", "relay"), 0)
 
 
+def test_restartable_registrations_read_a_log_of_several_files(spark, tmp_path):
+    _registrations_log(tmp_path / "full" / "change_records.parquet", files=3)
+    rows = jobs.hourly_registrations_restartable(spark, str(tmp_path / "full")).orderBy("eventWindow")
+    rows = rows.select("eventWindow.start", "num_events", "minAge", "maxAge").collect()
+    assert len(rows) >= 17  # of 18 hours, the last may be open
+    assert [tuple(r)[1:] for r in rows] == [(2, 2 * hour, 2 * hour + 1) for hour in range(len(rows))]
+    _registrations_log(tmp_path / "empty" / "change_records.parquet", files=0)
+    assert jobs.hourly_registrations_restartable(spark, str(tmp_path / "empty")).isEmpty()
+
+
 def test_records_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
     def rec(topic, offset, after, at):
         value = json.dumps({"payload": {"before": None, "after": after, "op": "c"}}).encode()
