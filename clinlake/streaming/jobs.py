@@ -91,7 +91,7 @@ def topic_archive(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS
     work = job_folder(spark, "topic-archive")
     records = topic_records_raw(archived_stream(spark, root), pattern)
     finish(relay.start_archive(records, f"{work}/archive", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/archive").select(*relay.ARCHIVE_COLUMNS)
+    return spark.read.schema(relay.archive_frame(records).schema).parquet(f"{work}/archive").select(*relay.ARCHIVE_COLUMNS)
 
 
 def topic_relay(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS) -> DataFrame:
