@@ -99,7 +99,7 @@ def topic_relay(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS)
     work = job_folder(spark, "topic-relay")
     records = topic_records_raw(archived_stream(spark, root), pattern)
     finish(relay.start_text_relay_to_files(records, f"{work}/relay", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/relay")
+    return spark.read.schema(keys_and_values_as_text(records).schema).parquet(f"{work}/relay")
 
 
 def fan_out(spark: SparkSession, root: str, pattern: str = CLINICAL_TOPICS) -> DataFrame:

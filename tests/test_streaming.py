@@ -296,6 +296,15 @@ def test_topic_archive_reads_a_log_of_several_files(spark, tmp_path):
     assert jobs.topic_archive(spark, str(tmp_path / "empty")).isEmpty()
 
 
+def test_topic_relay_reads_a_log_of_several_files(spark, tmp_path):
+    log = tmp_path / "full" / "change_records.parquet"
+    _registrations_log(log, files=3)
+    want = spark.read.parquet(str(log)).selectExpr("string(key)", "string(value)")
+    assert Counter(spark_rows(jobs.topic_relay(spark, str(tmp_path / "full")))) == Counter(spark_rows(want))
+    _registrations_log(tmp_path / "empty" / "change_records.parquet", files=0)
+    assert jobs.topic_relay(spark, str(tmp_path / "empty")).isEmpty()
+
+
 def test_records_behind_the_watermark_are_dropped_and_counted(spark, tmp_path):
     def rec(topic, offset, after, at):
         value = json.dumps({"payload": {"before": None, "after": after, "op": "c"}}).encode()
