@@ -34,6 +34,20 @@ def test_ids_of_chunks_are_those_of_the_whole_text(name, table, special):
     assert starts[-1] == starts[-2] == len(ids)
 
 
+def test_latin_words_are_put_together_from_their_parts():
+    content = chunk_ids.read_tokenizer("word_bpe_49k.json")
+    library, draw = Tokenizer.from_str(content), random.Random(5)
+    letters = [*map(chr, [*range(0x21, 0x7F), *range(0xC0, 0x180)]), *"'ssttrvmldeaeo", "'LL", "<|endoftext|>", "\u0301"]
+    texts = ["".join(draw.choices(letters, k=draw.randint(1, 12))) for _ in range(20_000)]
+    table = chunk_ids.WordTable(content)
+    ids, starts = table.encode(texts)
+    for k, text in enumerate(texts):
+        assert ids[starts[k]:starts[k + 1]].tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    table.parts.clear()
+    table.encode(["Madeup", "madeup,", "(MADEUP)"])
+    assert set(table.parts) == {"madeup", ",", "(", ")"}  # three words, but their letters are encoded once
+
+
 def test_best_fill_is_the_best_of_all_choices():
     draw = random.Random(2)
     for _ in range(300):
