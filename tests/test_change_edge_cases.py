@@ -179,3 +179,9 @@ def test_start_positions(spark):
     assert from_position(records, "latest").count() == 0
     picked = from_position(records, {"t": {0: 3, 1: "latest"}}).collect()
     assert sorted((r.partition, r.offset) for r in picked) == [(0, 3), (0, 4)]
+
+
+def test_a_payload_is_parsed_once(spark):
+    events = capture.decoded_events(records_df(spark, [record("ehrsrv7.clinicdb.person", 0, envelope({"person_id": 1}), BASE)]))
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(before") == 1
