@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from clinlake.functions.images import image_fields, typed_field
 from clinlake.operators.lookups import broadcast_if_small, fits_broadcast
 from clinlake.plans.capture import decoded_events
-from clinlake.plans.captured_tables import all_change_records, encounter_refresh_list, row_changes, rows_with_keys
+from clinlake.plans.captured_tables import (all_change_records, encounter_links, encounter_refresh_list, row_changes,
+                                            rows_with_keys)
 from clinlake.plans.documents import encounter_documents, upsert_documents
 from clinlake.sources import versioned
 from clinlake.sources.staging import staged
@@ -79,7 +80,8 @@ def documents_for(t: Tables, state: DataFrame, encounter_ids: DataFrame | None,
     """Documents built from the export overlaid with ``state``, for ``encounter_ids`` (all when None).
 
     For a set of encounters every input is first cut to what those encounters
-    reference, with the id sets broadcast after a size check.
+    reference, with the id sets broadcast after a size check.  The encounters
+    are staged, as their patients and visits are looked up by them too.
     """
     if encounter_ids is None:
         current = {name: apply_changes(getattr(t, name), _of_table(state, name)) for name in DOCUMENT_TABLES}
@@ -89,7 +91,7 @@ def documents_for(t: Tables, state: DataFrame, encounter_ids: DataFrame | None,
     # sets are no larger than the encounter id set: one size check covers all.
     hint = F.broadcast if fits_broadcast(ids) else (lambda frame: frame)
     ids = hint(ids)
-    encounters = _with_keys(t, state, "encounter", ids)
+    encounters = staged(_with_keys(t, state, "encounter", ids), "refreshed-encounters")
     patients = hint(encounters.select("patient_id").distinct())
     visits = hint(encounters.select("visit_id").distinct())
     return encounter_documents(t.with_overrides(
@@ -100,15 +102,14 @@ def documents_for(t: Tables, state: DataFrame, encounter_ids: DataFrame | None,
         **{name: _children(t, state, name, ids) for name in CHILD_TABLES}), build_date=build_date)
 
 
-def affected_encounters(t: Tables, events: DataFrame, state: DataFrame) -> DataFrame:
-    """encounter_id of every encounter whose document ``events`` may alter.
+def affected_encounters(t: Tables, events: DataFrame, changes: DataFrame, state: DataFrame) -> DataFrame:
+    """encounter_id of every encounter whose document ``events`` may alter; ``changes`` is their ``change_state``.
 
     These are the encounters that the events' images concern, and those that
     the keys of changed rows lead to in the export or in ``state``: a row may be
     known to be gone only from a tombstone, which has no image, and an earlier
     change may have linked an encounter to another patient or visit.
     """
-    changes = change_state(events)
     concerned = [encounter_refresh_list(events, t.encounter).select("encounter_id"),
                  _of_table(changes, "encounter").select(F.col("key").alias("encounter_id"))]
     for name in CHILD_TABLES:
@@ -118,9 +119,10 @@ def affected_encounters(t: Tables, events: DataFrame, state: DataFrame) -> DataF
     relinked = _of_table(state, "encounter").where(~F.col("deleted")).select(
         F.col("key").alias("encounter_id"), *[fields[c].try_cast("bigint").alias(c) for c in ("visit_id", "patient_id")])
     links = t.encounter.select(*relinked.columns).unionByName(relinked)
-    for column, tables in (("visit_id", ["visit"]), ("patient_id", ["patient", "person"])):
-        changed = changes.where(F.col("table_name").isin(*tables)).select("key").distinct()
-        concerned.append(rows_with_keys(links, column, changed).select("encounter_id"))
+    changed = changes.where(F.col("table_name").isin("visit", "patient", "person")).select(
+        F.when(F.col("table_name") == "visit", "visit_id").otherwise("patient_id").alias("link"), F.col("key").alias("id"))
+    concerned.append(encounter_links(links).join(broadcast_if_small(changed.distinct()), ["link", "id"], "left_semi").select(
+        "encounter_id"))
     return reduce(DataFrame.unionByName, concerned).dropna().distinct()
 
 
@@ -132,7 +134,7 @@ def refresh_documents(t: Tables, records: DataFrame, documents_path: str) -> Dat
     """
     events = staged(decoded_events(records, deduplicate=False), "document-events")
     state = staged(change_state(events), "document-changes", "table_name")
-    affected = staged(affected_encounters(t, events, state), "affected-encounters")
+    affected = staged(affected_encounters(t, events, state, state), "affected-encounters")
     return upsert_documents(documents_for(t, state, affected), documents_path, affected)
 
 
@@ -149,7 +151,7 @@ def refresh_batch(t: Tables, batch: DataFrame, state_path: str, documents_path:
         if versioned.latest_version(t.spark, documents_path) is None:
             upsert_documents(documents_for(t, state, None), documents_path)
         else:
-            affected = affected_encounters(t, events, state).persist()
+            affected = affected_encounters(t, events, changes, state).persist()
             upsert_documents(documents_for(t, state, affected), documents_path, affected)
             affected.unpersist()
     changes.unpersist()
@@ -160,7 +162,7 @@ def refreshed_documents(t: Tables, records: DataFrame, build_date=None) -> DataF
     """Documents of the encounters the change records can affect, built from the overlaid tables."""
     events = staged(decoded_events(records, deduplicate=False), "document-events")
     state = staged(change_state(events), "document-changes", "table_name")
-    return documents_for(t, state, staged(affected_encounters(t, events, state), "affected-encounters"), build_date)
+    return documents_for(t, state, staged(affected_encounters(t, events, state, state), "affected-encounters"), build_date)
 
 
 def encounter_documents_from_changes_query(spark: SparkSession, root: str) -> DataFrame:

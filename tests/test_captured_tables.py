@@ -171,3 +171,20 @@ def test_charts_hold_all_events_in_order(spark, root):
             for p in load(root, "person") if p["person_id"] in patients}
     got = {r[0]: r[1:] for r in spark_rows(patient_charts_query(spark, root))}
     assert got == want and any(not chart[3] for chart in want.values())
+
+
+def test_encounters_are_read_once_for_their_visits_and_patients(spark, odd):
+    t = Tables(spark, odd)
+    events = decoded_events(captured.all_change_records(t), deduplicate=False)
+    plan = captured.encounter_refresh_list(events, t.encounter)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [encounter_id") == 1
+
+
+def test_links_of_encounters_without_a_visit_or_patient(spark):
+    encounter = spark.createDataFrame([(1, 7, None), (2, None, 8), (2, None, 8), (None, 7, 8)],
+                                      "encounter_id long, visit_id long, patient_id long")
+    events = spark.createDataFrame(
+        [("clinicdb", table, None, json.dumps({f"{table}_id": key})) for table, key in (("visit", 7), ("person", 8), ("visit", None))],
+        "db string, table_name string, before_json string, after_json string")
+    got = {(r.encounter_id, *r.causes) for r in captured.encounter_refresh_list(events, encounter).collect()}
+    assert got == {(1, "visit"), (2, "person"), (None, "person", "visit")}
