Hourly change activity: decode and move each new record once

Symptom: hourly_change_activity used 3240 CPU seconds a GB over 0.01 GB, most of it in two stages that did the same decoding.
Evidence: The counts of a micro-batch were worked out twice, to find the hours they restate and to add them up; whole records were shuffled once to drop repeats and again to find late ones; late records were joined back to the events they came from.
Fix: New counts are joined to the stored hours in one pass, the events keep their lateness, repeats are dropped where the search for late records needs the rows anyway, and the latest time of each block of offsets is staged instead of computed twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 889 -> 514 s, shuffle 0.69 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 11.87 -> 8.35 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 176 -> 137 MB; at 6 GB of input CPU 3403 -> 1192 s, shuffle 4.04 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 71.51 -> 50.48 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 386 -> 370 MB; with hot keys, at 1 GB of input CPU 940 -> 502 s, shuffle 0.69 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 11.78 -> 8.35 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 176 -> 137 MB.

@@ -58,7 +58,7 @@ def _parsed(records: DataFrame) -> DataFrame:
     value = text("value")
     payload = F.get_json_object(value, "$.payload")
     checked = records.where(is_table_topic()).select(
-        *RECORD_COLUMNS,
+        *records.columns,
         value.alias("_text"),
         F.col("value").isNull().alias("_tombstone"),
         (F.json_object_keys(value).isNotNull() & is_one_value(value) & F.is_valid_utf8(value)).alias("_is_object"),
@@ -98,9 +98,10 @@ def quarantined_records(records: DataFrame) -> DataFrame:
 
 
 def decoded_events(records: DataFrame, validated: DataFrame | None = None,
-                   deduplicate: bool = True) -> DataFrame:
+                   deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """The generic change-event table: one row per valid distinct table-topic record
-    (per valid record, copies included, when ``deduplicate`` is false)."""
+    (per valid record, copies included, when ``deduplicate`` is false).  ``keep`` names
+    further columns of ``records`` that the events keep."""
     validated = validated_records(records, deduplicate) if validated is None else validated
     return validated.where(F.col("_reason").isNull()).select(
         *POSITION,
@@ -112,6 +113,7 @@ def decoded_events(records: DataFrame, validated: DataFrame | None = None,
         F.col("_payload.after").alias("after_json"),
         F.col("_payload.ts_ms").alias("source_ts_ms"),
         key_payload("key").alias("key_json"),
+        *keep,
     )
 
 

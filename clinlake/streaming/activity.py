@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clinlake.operators.lookups import broadcast_if_small
-from clinlake.operators.sequence import max_before
+from clinlake.operators.sequence import BLOCK_COLUMN, clustered_by_block, max_before
 from clinlake.plans.capture import LATENESS_ALLOWANCE_MS, POSITION, decoded_events
 from clinlake.sources import versioned
 from clinlake.streaming.ledger import add_to_ledger, read_ledger, unseen_records
@@ -36,17 +36,18 @@ def with_lateness(records: DataFrame, latest: DataFrame) -> DataFrame:
     timed = max_before(records.withColumn("_ms", F.unix_millis("timestamp")), ["topic", "partition"], "offset", "_ms", "_prior")
     carried = broadcast_if_small(latest.select("topic", "partition", "latest_ms"))
     return timed.join(carried, ["topic", "partition"], "left").select(
-        *records.columns, (F.greatest("_prior", "latest_ms") - F.col("_ms")).alias("lateness_ms"))
+        *[c for c in records.columns if c != BLOCK_COLUMN], (F.greatest("_prior", "latest_ms") - F.col("_ms")).alias("lateness_ms"))
 
 
 def hourly_activity(records: DataFrame) -> DataFrame:
     """Inserts, updates, deletes and late ones among them, per database, table and UTC hour of distinct ``records``."""
-    late = records.where(F.col("lateness_ms") > LATENESS_ALLOWANCE_MS).select(*POSITION, F.lit(1).alias("_late"))
-    events = decoded_events(records.drop("lateness_ms"), deduplicate=False).where(F.col("op").isNotNull())
+    events = decoded_events(records, deduplicate=False, keep=("lateness_ms",)).where(F.col("op").isNotNull())
+    # A record without a partition or an offset has no place in which it could be late.
+    late = (F.col("lateness_ms") > LATENESS_ALLOWANCE_MS) & F.col("partition").isNotNull() & F.col("offset").isNotNull()
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("record_time") / 3600) * 3600)
-    return events.join(late, POSITION, "left").groupBy("db", "table_name", hour.alias("window_start")).agg(
+    return events.groupBy("db", "table_name", hour.alias("window_start")).agg(
         F.count(F.when(F.col("op").isin("c", "r"), 1)).alias("inserts"), F.count(F.when(F.col("op") == "u", 1)).alias("updates"),
-        F.count(F.when(F.col("op") == "d", 1)).alias("deletes"), F.count("_late").alias("late"))
+        F.count(F.when(F.col("op") == "d", 1)).alias("deletes"), F.count(F.when(late, 1)).alias("late"))
 
 
 def _stored(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
@@ -63,15 +64,16 @@ def count_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch = batch.persist()
     times = _stored(spark, f"{path}/times", keys, TIMES_SCHEMA)
     if times.where(F.col("batch") >= batch_id).isEmpty():
-        new = with_lateness(unseen_records(batch, read_ledger(spark, f"{path}/ledger")), times).persist()
+        clustered = clustered_by_block(batch, keys, "offset")  # as both steps below need it, so records move once
+        new = with_lateness(unseen_records(clustered, read_ledger(spark, f"{path}/ledger")), times).persist()
         late = new.where(F.col("lateness_ms") > LATENESS_ALLOWANCE_MS)
         versioned.commit_once(late.select(*POSITION, "timestamp", "lateness_ms"), f"{path}/late", batch_id)
 
         hours = _stored(spark, f"{path}/hours", HOUR, f"{ACTIVITY_SCHEMA}, batch bigint")
         if hours.where(F.col("batch") >= batch_id).isEmpty():
-            counted = hourly_activity(new)
-            before = hours.join(counted.select(*HOUR), HOUR, "left_semi").select(*HOUR, *COUNTS)
-            restated = before.unionByName(counted).groupBy(*HOUR).agg(*[F.sum(c).alias(c) for c in COUNTS])
+            before = hours.select(*HOUR, *[F.col(c).alias(f"_{c}") for c in COUNTS])
+            restated = hourly_activity(new).join(before, HOUR, "left").select(
+                *HOUR, *[(F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in COUNTS])
             versioned.add_rows(restated.withColumn("batch", F.lit(batch_id).cast("bigint")), f"{path}/hours", HOUR, "batch")
 
         latest = new.groupBy(*keys).agg(F.max(F.unix_millis("timestamp")).alias("latest_ms")).unionByName(

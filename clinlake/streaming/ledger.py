@@ -59,7 +59,7 @@ def _runs_of(ledger: DataFrame) -> DataFrame:
 
 def unseen_records(records: DataFrame, ledger: DataFrame) -> DataFrame:
     """One record per position that the ledger doesn't hold."""
-    rows = with_block(records.dropDuplicates(POSITION), "offset").join(ledger.select(*BLOCK, "runs"), BLOCK, "left")
+    rows = with_block(records, "offset").dropDuplicates([*BLOCK, "offset"]).join(ledger.select(*BLOCK, "runs"), BLOCK, "left")
     held = F.exists("runs", lambda run: F.col("offset").between(run["first_offset"], run["last_offset"]))
     return rows.where(~F.coalesce(held, F.lit(False))).select(*records.columns)
 

@@ -112,3 +112,15 @@ def test_a_batch_cut_short_is_done_once(spark, odd, tmp_path, monkeypatch):
     logged = sum(body is not None for (topic, *_), (_, body, _) in logged_events(odd).items()
                  if topic.split(".")[2] not in ("visit", "encounter_provider", "clinical_orders"))
     assert results == [(positions, 0)] * 2 + [(positions, logged)] * 2
+
+
+def test_changes_of_an_hour_are_counted_in_one_pass(spark):
+    """Records made up for this test; one without a partition and one without an offset have no place to be late in."""
+    value = b'{"payload": {"before": null, "after": {"person_id": 1}, "op": "c", "ts_ms": 1}}'
+    time = dt.datetime(2024, 1, 1, 5, 30, tzinfo=dt.timezone.utc)
+    rows = [(None, value, "a.b.person", partition, offset, time, 0, lateness)
+            for partition, offset, lateness in ((0, 1, None), (0, 2, 10_000), (0, 3, 10_001), (None, 4, 20_000), (0, None, 20_000))]
+    records = spark.createDataFrame(rows, f"{ledger.RECORD_SCHEMA}, lateness_ms bigint")
+    counted = activity.hourly_activity(records)
+    assert spark_rows(counted) == [("b", "person", norm(time.replace(minute=0)), 5, 0, 0, 1)]
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
