@@ -252,14 +252,26 @@ def dropped_orders(t: Tables) -> DataFrame:
     return checked.select("order_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def content_digest() -> Column:
+    """SHA-256 of all that a document says; its key and build_date are left out."""
+    content = [c for c in DOCUMENT_COLUMNS if c not in ("encounter_id", "encounterdatetime", "build_date")]
+    time = F.unix_micros("encounterdatetime").alias("encounterdatetime")  # JSON would cut it to milliseconds
+    return F.unhex(F.sha2(F.to_json(F.struct(time, *content), {"ignoreNullFields": "false"}), 256))
+
+
+def document_digests(documents: DataFrame) -> DataFrame:
+    """encounter_id and digest: what a merge must know of stored documents, without moving their texts."""
+    return documents.select("encounter_id", content_digest().alias("digest"))
+
+
 def changed_documents(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """What turns the stored documents into the fresh ones: new and altered documents, and stored
-    ones that were not rebuilt, marked as deleted.  The build_date alone is no alteration."""
-    content = [c for c in DOCUMENT_COLUMNS if c not in ("encounter_id", "build_date")]
-    old = stored.select(F.col("encounter_id").alias("_stored_id"), F.struct(*content).alias("_stored"))
+    """What turns the stored documents, given as ``document_digests``, into the fresh ones: new and
+    altered documents, and stored ones that were not rebuilt, marked as deleted.  The build_date
+    alone is no alteration."""
+    old = stored.select(F.col("encounter_id").alias("_stored_id"), "digest")
     gone = F.col("encounter_id").isNull()
     return fresh.join(old, fresh["encounter_id"] == old["_stored_id"], "full").where(
-        gone | F.col("_stored_id").isNull() | ~F.struct(*content).eqNullSafe(F.col("_stored"))).select(
+        gone | F.col("_stored_id").isNull() | (content_digest() != F.col("digest"))).select(
         F.coalesce("encounter_id", "_stored_id").alias("encounter_id"),
         *[c for c in DOCUMENT_COLUMNS if c != "encounter_id"], gone.alias(versioned.DELETED))
 
@@ -281,6 +293,7 @@ def upsert_documents(fresh: DataFrame, table_path: str, rebuilt: DataFrame | Non
     if stored is None:
         versioned.commit(fresh.select(*DOCUMENT_COLUMNS), table_path, keys)
     else:
+        stored = document_digests(stored)
         if rebuilt is not None and not is_few:
             stored = stored.join(rebuilt, "encounter_id", "left_semi")
         if versioned.commit_changes(changed_documents(fresh, stored), table_path, keys) >= compact_after:

@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.operators.lookups import broadcast_if_small
+
 VERSION_PREFIX = "v="
 COMMIT_MARKER = "_SUCCESS"
 
@@ -158,8 +160,9 @@ def read_current(spark: SparkSession, table_path: str, key: str, only: Iterable
     changes = spark.read.option("basePath", folder).parquet(*paths)  # adds the commit's number as column v
     if only is not None:
         changes = changes.where(is_one_of(key, only))
+    changed = broadcast_if_small(changes.select(key))  # so that the whole version isn't shuffled for a few changes
     newest = changes.groupBy(key).agg(F.max_by(F.struct(*whole.columns, DELETED), "v").alias("row")).select("row.*")
-    return whole.join(newest.select(key), key, "left_anti").select(*whole.columns).unionByName(
+    return whole.join(changed, key, "left_anti").select(*whole.columns).unionByName(
         newest.where(~F.col(DELETED)).drop(DELETED))
 
 

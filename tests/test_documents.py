@@ -238,3 +238,18 @@ def test_upsert_writes_only_changed_documents(spark, tables, tmp_path):
     back = {r.encounter_id: r for r in docs.upsert_documents(build(4), path, compact_after=4).collect()}
     assert set(back) == set(rows) and back[one].orders == first[0].orders
     assert versioned.committed_versions(spark, path) == [0, 1]
+
+
+def test_digests_tell_documents_apart(spark, tables):
+    """A microsecond, a null for a text and a null for an empty text are changes; another build_date is none."""
+    stored = docs.encounter_documents(tables, build_date=F.lit(BUILD))
+    digests = docs.document_digests(stored)
+    assert digests.columns == ["encounter_id", "digest"]
+    assert docs.changed_documents(stored.withColumn("build_date", F.lit(T1)), digests).isEmpty()
+    later = F.timestamp_micros(F.unix_micros("encounterdatetime") + 1)
+    nameless = F.struct(F.lit(None).cast("string").alias("display"), F.col("location.uuid").alias("uuid"))
+    for column, value in (("encounterdatetime", later), ("location", nameless), ("visit", F.lit(None).cast("string"))):
+        altered = stored.withColumn(column, value)
+        assert docs.changed_documents(altered, digests).count() == stored.count()
+    empty, none = (stored.withColumn("person_uuid", F.lit(v).cast("string")) for v in ("", None))
+    assert docs.changed_documents(empty, docs.document_digests(none)).count() == stored.count()

@@ -48,3 +48,22 @@ def test_only_ranges_that_differ_are_joined(spark, odd, width):
     assert set(spark_rows(got)) == set(spark_rows(snapshot_changes(old, new, "person_id"))) and got.count() == 3
     assert snapshot_changes_by_range(new, new, "person_id", width).count() == 0
     assert snapshot_changes_by_range(new.limit(0), new, "person_id", width).count() == new.count()
+
+
+def test_a_table_with_few_changes_is_read_without_a_shuffle_of_all(spark, tmp_path):
+    path = str(tmp_path / "table")
+    versioned.commit(spark.range(1000).select(F.col("id").alias("key"), F.lit("a").alias("value")), path)
+    versioned.commit(spark.createDataFrame([(None, "none"), (7, "b"), (7, "b")], "key long, value string").unionByName(
+        spark.read.parquet(versioned.version_path(path, 0))), path)  # a null key and repeated keys
+    versioned.commit_changes(spark.createDataFrame([(7, "c", False), (8, None, True), (None, "new", False)],
+                                                   "key long, value string, deleted boolean"), path)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        current = versioned.read_current(spark, path, "key")
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        got = spark_rows(current.where("value <> 'a'"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(got, key=str) == [(7, "c"), (None, "new"), (None, "none")] and current.count() == 1001
