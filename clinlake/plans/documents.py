@@ -254,7 +254,9 @@ def dropped_orders(t: Tables) -> DataFrame:
 
 def content_digest() -> Column:
     """SHA-256 of all that a document says; its key and build_date are left out."""
-    content = [c for c in DOCUMENT_COLUMNS if c not in ("encounter_id", "encounterdatetime", "build_date")]
+    long = ("encounterproviders", "visit", "orders")  # hashed as they are, which is cheaper than writing them as JSON
+    content = [F.sha2(c, 256).alias(c) if c in long else F.col(c)
+               for c in DOCUMENT_COLUMNS if c not in ("encounter_id", "encounterdatetime", "build_date")]
     time = F.unix_micros("encounterdatetime").alias("encounterdatetime")  # JSON would cut it to milliseconds
     return F.unhex(F.sha2(F.to_json(F.struct(time, *content), {"ignoreNullFields": "false"}), 256))
 
